@@ -31,3 +31,13 @@ def distinct_customers_approx(sessions: DataFrame, rsd: float = 0.01) -> DataFra
         F.count(F.lit(1)).alias("sessions"),
         F.approx_count_distinct("customer_uid", rsd).cast("double").alias("customers_approx"),
     )
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+BOOKINGS_WINDOW_SQL = """
+SELECT uid, created, chargedAt FROM (SELECT DISTINCT uid, created, chargedAt FROM bookings)
+WHERE chargedAt >= TIMESTAMP '2024-06-01 00:00:00' AND chargedAt < TIMESTAMP '2024-12-31 00:00:00'
+ORDER BY created DESC, uid DESC
+LIMIT 300000
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetlens.config import DEFAULT, FleetConfig
 from fleetlens.functions import columns as C
 from fleetlens.operators.core import best_and_worst, share_within, sorted_distinct, weekday_calendar
+from fleetlens.plans.sqltext import T15_SQL, over_sessions
 
 
 def _subscribed(sessions: DataFrame) -> DataFrame:
@@ -91,3 +92,60 @@ def customer_summary(sessions: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("canceled"), F.lit(False))).alias("canceled"),
         F.avg("kwh").alias("mean_kwh"), sorted_distinct("city").alias("cities"),
     )
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+_SUB = ", s AS (SELECT *, replace(subscription, '-', '') AS type FROM session_fact WHERE subscription IS NOT NULL)\n"
+
+SUBSCRIPTION_MIX_SQL = over_sessions(_SUB + """
+, c AS (SELECT type, count(*) AS n FROM s GROUP BY type)
+SELECT type, n, round_even(100.0 * n / sum(n) OVER (), 2) AS pct FROM c
+""")
+
+SUBSCRIPTION_MIX_BY_CITY_SQL = over_sessions(_SUB + """
+, c AS (SELECT city, type, count(*) AS n FROM s GROUP BY city, type)
+SELECT city, type, n, round_even(100.0 * n / sum(n) OVER (PARTITION BY city), 2) AS pct FROM c
+""")
+
+SUBSCRIPTION_BY_WEEKDAY_SQL = over_sessions(_SUB + """
+, c AS (SELECT CAST(isodow(actual_date) AS INTEGER) AS dow, dayname(min(actual_date)) AS day, type, count(*) AS n
+        FROM s GROUP BY isodow(actual_date), type)
+SELECT dow, day, type, n, round_even(100.0 * n / sum(n) OVER (PARTITION BY dow), 2) AS pct FROM c
+""")
+
+SUBSCRIPTION_KWH_SQL = over_sessions(_SUB + """
+SELECT type, count(*) AS sessions, round_even(avg(kwh), 1) AS mean_kwh FROM s WHERE kwh IS NOT NULL GROUP BY type
+""")
+
+SUBSCRIPTION_KWH_BY_CITY_SQL = over_sessions(_SUB + """
+SELECT city, type, count(*) AS sessions, round_even(avg(kwh), 1) AS mean_kwh
+FROM s WHERE kwh IS NOT NULL GROUP BY city, type
+""")
+
+GEO_TYPE_EXTREMES_SQL = over_sessions(_SUB + """
+, c AS (SELECT type, count(*) AS n FROM s GROUP BY type)
+SELECT 'most' AS role, type, n FROM (SELECT * FROM c ORDER BY n DESC, type LIMIT 1)
+UNION ALL
+SELECT 'least', type, n FROM (SELECT * FROM c ORDER BY n ASC, type LIMIT 1)
+""")
+
+GEO_POINTS_SQL = over_sessions(f"""
+, g AS (SELECT customer, replace(subscription, '-', '') AS type, round_even(lat, 5) AS lat5, round_even(lon, 5) AS lon5,
+               export_row, epod, operator_uid, {T15_SQL} AS t15 FROM session_fact)
+SELECT customer, type, lat5, lon5, count(*) AS sessions, arg_min(epod, export_row) AS epod,
+       arg_min(operator_uid, export_row) AS operator_uid, arg_min(t15, export_row) AS t15
+FROM g GROUP BY customer, type, lat5, lon5
+""")
+
+GEO_CENTRE_SQL = over_sessions("""
+SELECT avg(lat) AS lat, avg(lon) AS lon, count(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL) AS points
+FROM session_fact
+""")
+
+CUSTOMER_SUMMARY_SQL = over_sessions("""
+SELECT customer_uid, arg_min_null(customer, export_row) AS customer, count(*) AS sessions,
+       count(DISTINCT actual_date) AS active_days, min(actual_date) AS first_date, max(actual_date) AS last_date,
+       count(*) FILTER (WHERE canceled) AS canceled, avg(kwh) AS mean_kwh, list_sort(list(DISTINCT city)) AS cities
+FROM session_fact GROUP BY customer_uid
+""")

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from fleetlens.config import DEFAULT, FleetConfig
 from fleetlens.functions import columns as C
 from fleetlens.operators.core import first_by, require_rows, sized_broadcast
+from fleetlens.plans.sqltext import over_sessions, parse_ts_sql, sql_text
 from fleetlens.sources.tables import Feeds
 
 SESSION_COLUMNS = [
@@ -298,3 +299,76 @@ def plate_fix_audit(plate_fixes: DataFrame, vehicles: DataFrame, shifts: DataFra
             F.coalesce(F.col("rows_fixed"), F.lit(0)).cast("bigint").alias("rows_fixed"),
         )
     )
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+SESSION_FACT_SQL = over_sessions("SELECT * FROM session_fact")
+
+REJECTS_UNKNOWN_VEHICLE_SQL = sql_text("session_fact").split("session_fact AS (")[0].rstrip().rstrip(",") + """
+SELECT p.exportRow AS export_row, p.bookingUid AS booking_uid, p.licensePlate AS raw_plate, p.plate,
+       CASE p.state WHEN 'Haryana' THEN 'Gurugram' WHEN 'Uttar Pradesh' THEN 'Noida' WHEN 'Delhi' THEN 'Delhi' END AS city,
+       CAST(p.actual_ts AS DATE) AS actual_date
+FROM plated p
+WHERE p.state IN ('Haryana', 'Uttar Pradesh', 'Delhi')
+  AND (p.plate IS NULL OR p.plate NOT IN (SELECT license_plate FROM vehicles))
+"""
+
+VMODE_FACT_SQL = f"""
+WITH v AS (
+    SELECT exportRow AS export_row, shiftUid AS shift_uid, driverUid AS operator_uid,
+           regexp_replace(upper(licensePlate), '_R$', '') AS norm_plate,
+           {parse_ts_sql("selfChargeStart")} AS actual_ts,
+           TRY_CAST(calcSelfChargeDuration AS DOUBLE) AS self_charge_min,
+           coalesce(selfChargeStationName, 'Unknown') AS station
+    FROM driver_shifts WHERE donorVMode = 'TRUE'
+)
+SELECT v.export_row, v.shift_uid, v.operator_uid, coalesce(f.fixed_plate, v.norm_plate) AS plate, v.actual_ts,
+       CAST(v.actual_ts AS DATE) AS actual_date, v.self_charge_min, v.station,
+       CASE WHEN starts_with(v.station, 'WU_') THEN 'Wall Unit' ELSE 'CPO' END AS station_type,
+       coalesce(v.self_charge_min >= 15, false) AS real_charge
+FROM v LEFT JOIN plate_fixes f ON f.raw_plate = v.norm_plate
+WHERE v.actual_ts IS NOT NULL
+"""
+
+OPERATOR_NAMES_SQL = """
+SELECT driverUid AS operator_uid,
+       arg_min(driverFirstName || ' ' || driverLastName, exportRow) AS operator,
+       count(*) AS rows,
+       count(DISTINCT driverFirstName || ' ' || driverLastName) AS name_variants
+FROM driver_shifts GROUP BY driverUid
+"""
+
+PLATE_NORMALISE_SQL = """
+WITH r AS (
+    SELECT licensePlate AS raw_plate, regexp_replace(upper(licensePlate), '_R$', '') AS norm, count(*) AS rows
+    FROM driver_shifts WHERE licensePlate IS NOT NULL GROUP BY licensePlate
+)
+SELECT r.raw_plate, coalesce(f.fixed_plate, r.norm) AS plate, f.raw_plate IS NOT NULL AS fixed,
+       v.epod_name AS epod, r.rows
+FROM r LEFT JOIN plate_fixes f ON f.raw_plate = r.norm
+LEFT JOIN vehicles v ON v.license_plate = coalesce(f.fixed_plate, r.norm)
+"""
+
+PLATE_FIX_AUDIT_SQL = """
+SELECT f.raw_plate, f.fixed_plate, f.raw_plate = f.fixed_plate AS identity,
+       f.fixed_plate IN (SELECT license_plate FROM vehicles) AS target_known,
+       (SELECT count(*) FROM driver_shifts s
+        WHERE regexp_replace(upper(s.licensePlate), '_R$', '') = f.raw_plate) AS rows_fixed
+FROM plate_fixes f
+"""
+
+SESSION_FUNNEL_SQL = sql_text("session_fact").split("session_fact AS (")[0].rstrip().rstrip(",") + """
+, counts AS (
+    SELECT 1 AS stage_no, 'all' AS stage, (SELECT count(*) FROM driver_shifts) AS rows
+    UNION ALL SELECT 2, 'completed', (SELECT count(*) FROM acts)
+    UNION ALL SELECT 3, 'with_booking', (SELECT count(*) FROM acts a WHERE a.bookingUid IN (SELECT uid FROM bookings))
+    UNION ALL SELECT 4, 'dated', (SELECT count(*) FROM joined)
+    UNION ALL SELECT 5, 'deduplicated', (SELECT count(*) FROM deduped)
+    UNION ALL SELECT 6, 'nonzero_kwh', (SELECT count(*) FROM plated)
+    UNION ALL SELECT 7, 'known_vehicle', (SELECT count(*) FROM plated WHERE plate IN (SELECT license_plate FROM vehicles))
+    UNION ALL SELECT 8, 'in_city', (SELECT count(*) FROM plated WHERE plate IN (SELECT license_plate FROM vehicles)
+                                    AND state IN ('Haryana', 'Uttar Pradesh', 'Delhi'))
+)
+SELECT stage_no, stage, rows, coalesce(lag(rows) OVER (ORDER BY stage_no) - rows, 0) AS dropped FROM counts
+"""

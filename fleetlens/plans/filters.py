@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.plans.sqltext import over_sessions
+
 
 @dataclass(frozen=True)
 class SessionFilter:
@@ -53,3 +55,20 @@ def filter_options(sessions: DataFrame) -> DataFrame:
         F.coalesce(lists["epod"], F.array().cast("array<string>")).alias("epods"),
         F.coalesce(lists["city"], F.array().cast("array<string>")).alias("cities"),
     )
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+FILTER_OPTIONS_SQL = over_sessions("""
+SELECT min(actual_date) AS min_date, max(actual_date) AS max_date,
+       coalesce(list_sort(list(DISTINCT customer) FILTER (WHERE customer IS NOT NULL)), []) AS customers,
+       coalesce(list_sort(list(DISTINCT subscription) FILTER (WHERE subscription IS NOT NULL)), []) AS subscriptions,
+       coalesce(list_sort(list(DISTINCT epod) FILTER (WHERE epod IS NOT NULL)), []) AS epods,
+       coalesce(list_sort(list(DISTINCT city) FILTER (WHERE city IS NOT NULL)), []) AS cities
+FROM session_fact
+""")
+
+FILTER_SESSIONS_SQL = over_sessions("""
+SELECT export_row, actual_date, customer, subscription, epod, city FROM session_fact
+WHERE actual_date BETWEEN DATE '2024-06-01' AND DATE '2024-12-31'
+""")

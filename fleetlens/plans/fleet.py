@@ -15,6 +15,8 @@ from pyspark.sql.window import Window
 from fleetlens.config import DEFAULT, FleetConfig
 from fleetlens.functions import columns as C
 from fleetlens.operators.core import best_and_worst, flag_counts
+from fleetlens.plans.km import KM_LONG_SQL
+from fleetlens.plans.sqltext import T15_SQL, over_sessions
 
 
 def with_soc(sessions: DataFrame) -> DataFrame:
@@ -164,3 +166,90 @@ def vehicle_scorecard(vehicles: DataFrame, sessions: DataFrame, km_long: DataFra
         km_total.alias("km"),
         F.try_divide(km_total, sessions_n).alias("km_per_session"),
     )
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+# Repaired state of charge in SQL (see columns.soc_repair).
+def _soc_sql(c: str) -> str:
+    num = f"TRY_CAST({c} AS DOUBLE)"
+    return (f"CASE WHEN {num} > 100 THEN CAST(left(CAST(CAST({num} AS DECIMAL(38, 8)) AS VARCHAR), 2) AS DOUBLE) "
+            f"ELSE {num} END")
+
+
+_SOC = f", s AS (SELECT *, {_soc_sql('soc_start_raw')} AS soc_start, {_soc_sql('soc_end_raw')} AS soc_end FROM session_fact)\n"
+
+_SOC_STATS = """
+SELECT {key}, max(soc_start) AS start_max, min(soc_start) AS start_min, avg(soc_start) AS start_mean,
+       median(soc_start) AS start_median, max(soc_end) AS end_max, min(soc_end) AS end_min,
+       avg(soc_end) AS end_mean, median(soc_end) AS end_median
+FROM s GROUP BY {key}
+"""
+
+SOC_BY_VEHICLE_SQL = over_sessions(_SOC + _SOC_STATS.format(key="epod"))
+SOC_BY_CITY_SQL = over_sessions(_SOC + _SOC_STATS.format(key="city"))
+
+SOC_OVERALL_SQL = over_sessions(_SOC + ", v AS (" + _SOC_STATS.format(key="epod") + """)
+SELECT 'start' AS measure, max(start_max) AS max, min(start_min) AS min, avg(start_mean) AS mean,
+       median(start_median) AS median FROM v
+UNION ALL
+SELECT 'end', max(end_max), min(end_min), avg(end_mean), median(end_median) FROM v
+""")
+
+VEHICLE_KWH_SQL = over_sessions("""
+, v AS (SELECT epod, count(*) AS sessions, round_even(avg(kwh), 1) AS mean_kwh
+        FROM session_fact WHERE kwh IS NOT NULL GROUP BY epod)
+SELECT epod, sessions, mean_kwh, round_even(avg(mean_kwh) OVER (), 2) AS fleet_mean_kwh FROM v
+""")
+
+_PER_DAY = """
+, v AS (SELECT epod, count(*) AS sessions, count(DISTINCT actual_date) AS active_days,
+               count(*) / count(DISTINCT actual_date) AS per_day
+        FROM session_fact GROUP BY epod)
+"""
+
+VEHICLE_UTILISATION_SQL = over_sessions(_PER_DAY + """
+, f AS (SELECT *, avg(per_day) OVER () AS fleet FROM v)
+SELECT epod, sessions, active_days, round_even(per_day, 2) AS per_day, round_even(fleet, 2) AS fleet_per_day,
+       per_day > fleet AS above,
+       round_even(100.0 * count(*) FILTER (WHERE per_day > fleet) OVER () / count(*) OVER (), 2) AS above_pct
+FROM f
+""")
+
+VEHICLE_MIN_MAX_SQL = over_sessions(_PER_DAY + """
+SELECT 'most' AS role, epod, round_even(per_day, 2) AS per_day FROM (SELECT * FROM v ORDER BY per_day DESC, epod LIMIT 1)
+UNION ALL
+SELECT 'fewest', epod, round_even(per_day, 2) FROM (SELECT * FROM v ORDER BY per_day ASC, epod LIMIT 1)
+""")
+
+VEHICLE_PUNCTUALITY_SQL = over_sessions(f"""
+, c AS (SELECT epod, count(*) FILTER (WHERE {T15_SQL} = 0) AS n0, count(*) FILTER (WHERE {T15_SQL} = 1) AS n1,
+               count(*) FILTER (WHERE {T15_SQL} = 2) AS n2, count(*) AS total
+        FROM session_fact GROUP BY epod)
+SELECT epod, n0, n1, n2, total, round_even(100.0 * n0 / total, 2) AS pct0, round_even(100.0 * n1 / total, 2) AS pct1,
+       round_even(100.0 * n2 / total, 2) AS pct2, round_even(100.0 * n0 / total + 100.0 * n1 / total, 2) AS sla_pct
+FROM c
+""")
+
+VEHICLE_WEEKLY_SQL = over_sessions("""
+SELECT epod, CAST(isoyear(actual_date) AS INTEGER) AS iso_year, CAST(week(actual_date) AS INTEGER) AS iso_week,
+       count(*) AS sessions, avg(kwh) AS mean_kwh
+FROM session_fact GROUP BY ALL
+""")
+
+VEHICLE_MONTHLY_SQL = over_sessions("""
+SELECT epod, CAST(year(actual_date) AS INTEGER) AS year, CAST(month(actual_date) AS INTEGER) AS month,
+       monthname(min(actual_date)) AS month_name, count(*) AS sessions, avg(kwh) AS mean_kwh
+FROM session_fact GROUP BY epod, year(actual_date), month(actual_date)
+""")
+
+VEHICLE_SCORECARD_SQL = over_sessions(f"""
+, s AS (SELECT epod, count(*) AS sessions, count(DISTINCT actual_date) AS active_days, avg(kwh) AS mean_kwh,
+               count(*) FILTER (WHERE {T15_SQL} IN (0, 1)) AS on_time
+        FROM session_fact GROUP BY epod)
+, k AS (SELECT epod_name AS epod, sum(km) AS km FROM ({KM_LONG_SQL}) GROUP BY epod_name)
+SELECT v.epod_name AS epod, coalesce(s.sessions, 0) AS sessions, coalesce(s.active_days, 0) AS active_days,
+       s.mean_kwh, 100.0 * s.on_time / nullif(s.sessions, 0) AS sla_pct, coalesce(k.km, 0.0) AS km,
+       coalesce(k.km, 0.0) / nullif(coalesce(s.sessions, 0), 0) AS km_per_session
+FROM vehicles v LEFT JOIN s ON s.epod = v.epod_name LEFT JOIN k ON k.epod = v.epod_name
+""")

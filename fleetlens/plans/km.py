@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.config import DEFAULT, FleetConfig
 from fleetlens.functions import columns as C
+from fleetlens.plans.sqltext import over_sessions
 
 # A day header: day and month of one or two digits each, '/' between.
 DAY_HEADER_PATTERN = r"^\d{1,2}/\d{1,2}$"
@@ -135,3 +136,76 @@ def km_efficiency(km: DataFrame, sessions: DataFrame) -> DataFrame:
         "epod", "km", "sessions", "km_per_session", fleet_mean.alias("fleet_mean"),
         (F.col("epod") == most).alias("most_efficient"), (F.col("epod") == least).alias("least_efficient"),
     )
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+KM_LONG_SQL = """
+WITH e AS (
+    SELECT sheet_id, row_no, name AS epod_name, number AS plate, unnest(days) AS d
+    FROM km_sheets WHERE lower(name) IS DISTINCT FROM 'total'
+), p AS (
+    SELECT sheet_id, row_no, epod_name, plate,
+           CASE WHEN regexp_full_match(trim(d.header), '[0-9]{1,2}/[0-9]{1,2}')
+                THEN CAST(try_strptime(trim(d.header) || '/2024', '%d/%m/%Y') AS DATE) END AS km_date,
+           CASE WHEN trim(d.km) = '-' THEN 0.0 ELSE TRY_CAST(d.km AS DOUBLE) END AS km
+    FROM e
+)
+SELECT sheet_id, row_no, epod_name, plate, km_date, sum(km) AS km
+FROM p WHERE km_date IS NOT NULL AND km IS NOT NULL
+GROUP BY sheet_id, row_no, epod_name, plate, km_date
+"""
+
+KM_VEHICLE_DAY_SQL = over_sessions(f"""
+, k AS (SELECT epod_name AS epod, km_date AS date, sum(km) AS km FROM ({KM_LONG_SQL})
+        WHERE epod_name IS NOT NULL GROUP BY ALL)
+, s AS (SELECT epod, actual_date AS date, count(*) AS sessions FROM session_fact GROUP BY ALL)
+, vd AS (SELECT k.epod, k.date, k.km, s.sessions, k.km / s.sessions AS km_per_session
+         FROM k JOIN s ON s.epod = k.epod AND s.date = k.date)
+""")
+
+KM_BY_DATE_SQL = KM_VEHICLE_DAY_SQL + """
+SELECT date, sum(km) AS total_km, sum(sessions) AS total_sessions, sum(km) / sum(sessions) AS km_per_session
+FROM vd GROUP BY date
+"""
+
+KM_VEHICLE_DAY_SQL = KM_VEHICLE_DAY_SQL + "SELECT * FROM vd"
+
+KM_EFFICIENCY_SQL = over_sessions(f"""
+, k AS (SELECT epod_name AS epod, sum(km) AS km FROM ({KM_LONG_SQL}) GROUP BY ALL)
+, s AS (SELECT epod, count(*) AS sessions FROM session_fact GROUP BY ALL)
+, v AS (SELECT k.epod, k.km, s.sessions, k.km / s.sessions AS km_per_session FROM k JOIN s ON s.epod = k.epod)
+SELECT epod, km, sessions, km_per_session, avg(km_per_session) OVER () AS fleet_mean,
+       epod = (SELECT epod FROM v ORDER BY km_per_session ASC, epod LIMIT 1) AS most_efficient,
+       epod = (SELECT epod FROM v ORDER BY km_per_session DESC, epod LIMIT 1) AS least_efficient
+FROM v
+""")
+
+KM_SHEET_AUDIT_SQL = """
+WITH e AS (
+    SELECT sheet_id, name, unnest(days) AS d FROM km_sheets
+), c AS (
+    SELECT sheet_id, name, trim(d.header) AS h,
+           CASE WHEN regexp_full_match(trim(d.header), '[0-9]{1,2}/[0-9]{1,2}')
+                THEN try_strptime(trim(d.header) || '/2024', '%d/%m/%Y') END AS dt,
+           d.km AS km_text
+    FROM e
+), cells AS (
+    SELECT sheet_id,
+           count(DISTINCT h) FILTER (WHERE dt IS NULL) AS bad_headers,
+           count(*) FILTER (WHERE trim(km_text) = '-') AS dash_cells,
+           count(*) FILTER (WHERE lower(name) IS DISTINCT FROM 'total' AND dt IS NOT NULL
+                            AND (km_text IS NULL OR (trim(km_text) <> '-' AND TRY_CAST(km_text AS DOUBLE) IS NULL)))
+               AS dropped_cells
+    FROM c GROUP BY sheet_id
+), r AS (
+    SELECT sheet_id, min(sheet_name) AS sheet_name, count(*) AS rows,
+           count(*) FILTER (WHERE lower(name) = 'total') AS summary_rows,
+           count(*) FILTER (WHERE name IS NULL) AS unnamed_rows,
+           bool_or(total IS NOT NULL) AS has_total_column
+    FROM km_sheets GROUP BY sheet_id
+)
+SELECT r.sheet_id, r.sheet_name, r.rows, r.summary_rows, r.unnamed_rows, coalesce(cells.bad_headers, 0) AS bad_headers,
+       coalesce(cells.dash_cells, 0) AS dash_cells, coalesce(cells.dropped_cells, 0) AS dropped_cells, r.has_total_column
+FROM r LEFT JOIN cells ON cells.sheet_id = r.sheet_id
+"""

@@ -15,6 +15,8 @@ from pyspark.sql.window import Window
 from fleetlens.config import DEFAULT, FleetConfig
 from fleetlens.functions import columns as C
 from fleetlens.operators.core import to_long
+from fleetlens.plans.facts import VMODE_FACT_SQL
+from fleetlens.plans.sqltext import T15_SQL, over_sessions, parse_ts_sql
 
 STAT_METRICS = [
     "total_sessions", "d_days", "avg_sessions", "delays", "v_sessions", "v_days", "displayed_v",
@@ -122,3 +124,125 @@ def operator_daily(sessions: DataFrame, vmode: DataFrame, cfg: FleetConfig = DEF
     return s.unionByName(v).groupBy("operator_uid", "actual_date").agg(
         F.sum("s").cast("bigint").alias("sessions"), F.sum("late").cast("bigint").alias("late"),
         F.sum("v").cast("bigint").alias("v_sessions"))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+_NAMES = """
+, names AS (SELECT driverUid AS operator_uid, arg_min_null(driverFirstName || ' ' || driverLastName, exportRow) AS operator
+            FROM driver_shifts GROUP BY driverUid)
+"""
+
+OPERATOR_CITY_MATRIX_SQL = over_sessions(_NAMES + """
+, m AS (SELECT operator_uid, count(*) FILTER (WHERE city = 'Gurugram') AS gurugram,
+               count(*) FILTER (WHERE city = 'Noida') AS noida, count(*) FILTER (WHERE city = 'Delhi') AS delhi
+        FROM session_fact GROUP BY operator_uid)
+SELECT m.operator_uid, n.operator, gurugram, noida, delhi, gurugram + noida + delhi AS total
+FROM m LEFT JOIN names n USING (operator_uid)
+""")
+
+OPERATOR_DAYS_SQL = over_sessions(_NAMES + """
+, d AS (SELECT operator_uid, count(*) AS sessions, count(DISTINCT actual_date) AS working_days
+        FROM session_fact GROUP BY operator_uid)
+SELECT d.operator_uid, n.operator, sessions, working_days FROM d LEFT JOIN names n USING (operator_uid)
+""")
+
+OPERATOR_AVG_BY_CITY_SQL = over_sessions(_NAMES + """
+, c AS (SELECT city, operator_uid, count(*) AS city_sessions FROM session_fact GROUP BY ALL)
+, d AS (SELECT operator_uid, count(DISTINCT actual_date) AS working_days FROM session_fact GROUP BY ALL)
+SELECT c.city, c.operator_uid, n.operator, c.city_sessions, d.working_days,
+       round_even(c.city_sessions / d.working_days, 0) AS avg_per_day
+FROM c JOIN d USING (operator_uid) LEFT JOIN names n USING (operator_uid)
+""")
+
+
+def _vmode_sql() -> str:
+    return VMODE_FACT_SQL
+
+
+def _shift_fact_sql() -> str:
+    return f"""
+, vm AS ({_vmode_sql()})
+, seen AS (SELECT shift_uid, export_row, operator_uid, actual_date, 0 AS src FROM session_fact
+           UNION ALL SELECT shift_uid, export_row, operator_uid, actual_date, 1 FROM vm)
+, first_rows AS (SELECT shiftUid AS shift_uid, arg_min_null(shiftStartedAt, exportRow) AS started,
+                        arg_min_null(shiftEndedAt, exportRow) AS ended
+                 FROM driver_shifts GROUP BY shiftUid)
+, shift_fact AS (
+    SELECT s.shift_uid, arg_min(s.operator_uid, s.export_row) AS operator_uid,
+           coalesce(min(s.actual_date) FILTER (WHERE s.src = 0), min(s.actual_date) FILTER (WHERE s.src = 1)) AS actual_date,
+           any_value(epoch_us({parse_ts_sql('f.ended')}) - epoch_us({parse_ts_sql('f.started')})) / 3.6e9 AS shift_hours
+    FROM seen s LEFT JOIN first_rows f ON f.shift_uid = s.shift_uid
+    GROUP BY s.shift_uid
+)
+"""
+
+
+def _shift_fact_query_sql() -> str:
+    return over_sessions(_shift_fact_sql() + "SELECT * FROM shift_fact")
+
+
+def _operator_stats_sql() -> str:
+    return over_sessions(_shift_fact_sql() + _NAMES + f"""
+, d AS (SELECT operator_uid, count(*) AS total_sessions, count(DISTINCT actual_date) AS d_days,
+               count(*) FILTER (WHERE {T15_SQL} = 2) AS delays FROM session_fact GROUP BY ALL)
+, v AS (SELECT operator_uid, count(*) FILTER (WHERE real_charge) AS v_sessions,
+               count(DISTINCT actual_date) FILTER (WHERE real_charge) AS v_days, count(*) AS displayed_v
+        FROM vm GROUP BY ALL)
+, h AS (SELECT operator_uid, sum(shift_hours) AS shift_hours FROM shift_fact GROUP BY ALL)
+, ops AS (SELECT operator_uid FROM d UNION SELECT operator_uid FROM v)
+, stats AS (
+    SELECT o.operator_uid, n.operator, coalesce(d.total_sessions, 0) AS total_sessions, coalesce(d.d_days, 0) AS d_days,
+           coalesce(d.total_sessions, 0) / nullif(coalesce(d.d_days, 0), 0) AS avg_sessions,
+           coalesce(d.delays, 0) AS delays, coalesce(v.v_sessions, 0) AS v_sessions, coalesce(v.v_days, 0) AS v_days,
+           coalesce(v.displayed_v, 0) AS displayed_v,
+           greatest(coalesce(d.d_days, 0), coalesce(v.v_days, 0)) AS unique_shifts,
+           coalesce(h.shift_hours, 0.0) AS shift_hours,
+           coalesce(h.shift_hours, 0.0) / nullif(greatest(coalesce(d.d_days, 0), coalesce(v.v_days, 0)), 0) AS avg_shift_hours
+    FROM ops o LEFT JOIN d USING (operator_uid) LEFT JOIN v USING (operator_uid) LEFT JOIN h USING (operator_uid)
+    LEFT JOIN names n USING (operator_uid)
+)
+""")
+
+
+def _operator_stats_total_sql() -> str:
+    return _operator_stats_sql() + """
+SELECT sum(total_sessions) AS total_sessions, max(d_days) AS d_days, avg(avg_sessions) AS avg_sessions,
+       sum(delays) AS delays, sum(v_sessions) AS v_sessions, max(v_days) AS v_days, sum(displayed_v) AS displayed_v,
+       sum(unique_shifts) AS unique_shifts, sum(shift_hours) AS shift_hours,
+       sum(shift_hours) / nullif(sum(unique_shifts), 0) AS avg_shift_hours
+FROM stats
+"""
+
+
+def _shift_hours_by_operator_sql() -> str:
+    return over_sessions(_shift_fact_sql() + """
+, p AS (SELECT operator_uid, actual_date, count(*) AS shifts, sum(shift_hours) AS hours FROM shift_fact GROUP BY ALL)
+SELECT operator_uid, actual_date, shifts, hours, sum(hours) OVER (PARTITION BY operator_uid) AS total_hours FROM p
+""")
+
+
+def _station_usage_sql() -> str:
+    return f"""
+WITH vm AS ({_vmode_sql()})
+SELECT station, min(station_type) AS station_type, count(*) AS charges, count(*) FILTER (WHERE real_charge) AS real_charges,
+       avg(self_charge_min) AS mean_min, count(DISTINCT plate) AS vans
+FROM vm GROUP BY station
+"""
+
+
+def _operator_daily_sql() -> str:
+    return over_sessions(f"""
+, vm AS ({_vmode_sql()})
+, u AS (SELECT operator_uid, actual_date, 1 AS s, CASE WHEN {T15_SQL} = 2 THEN 1 ELSE 0 END AS late, 0 AS v FROM session_fact
+        UNION ALL SELECT operator_uid, actual_date, 0, 0, 1 FROM vm WHERE real_charge)
+SELECT operator_uid, actual_date, sum(s) AS sessions, sum(late) AS late, sum(v) AS v_sessions FROM u GROUP BY ALL
+""")
+
+
+SHIFT_FACT_SQL = _shift_fact_query_sql()
+OPERATOR_STATS_SQL = _operator_stats_sql() + "SELECT * FROM stats"
+OPERATOR_STATS_TOTAL_SQL = _operator_stats_total_sql()
+SHIFT_HOURS_BY_OPERATOR_SQL = _shift_hours_by_operator_sql()
+STATION_USAGE_SQL = _station_usage_sql()
+OPERATOR_DAILY_SQL = _operator_daily_sql()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fleetlens.config import DEFAULT, FleetConfig
 from fleetlens.functions import columns as C
 from fleetlens.operators.core import best_and_worst, flag_counts, share_within, weekday_calendar, with_all_weekdays
+from fleetlens.plans.sqltext import T15_SQL, over_sessions
 
 
 def with_t15(sessions: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
@@ -111,3 +112,78 @@ def cancellations(sessions: DataFrame, by_city: bool = False) -> DataFrame:
         F.count_if(canceled).alias("canceled"),
         F.count_if(canceled & (F.col("cancel_penalty") == 1)).alias("penalised"),
     )
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+_T = f", t AS (SELECT *, {T15_SQL} AS t15 FROM session_fact)\n"
+
+PUNCTUALITY_OVERALL_SQL = over_sessions(_T + """
+, c AS (SELECT count(*) FILTER (WHERE t15 = 1) AS before, count(*) FILTER (WHERE t15 = 0) AS on_time,
+               count(*) FILTER (WHERE t15 = 2) AS late, count(*) AS total FROM t)
+SELECT before, on_time, late, total,
+       round_even(100.0 * before / nullif(total, 0), 2) AS before_pct,
+       round_even(100.0 * on_time / nullif(total, 0), 2) AS on_time_pct,
+       round_even(100.0 * late / nullif(total, 0), 2) AS late_pct,
+       round_even(100.0 * (before + on_time) / nullif(total, 0), 2) AS sla_pct
+FROM c
+""")
+
+PUNCTUALITY_BY_CITY_SQL = over_sessions(_T + """
+, c AS (SELECT city, t15, count(*) AS n FROM t GROUP BY city, t15)
+SELECT city, t15, n, round_even(100.0 * n / sum(n) OVER (PARTITION BY city), 2) AS pct FROM c
+""")
+
+CITY_BEST_WORST_SQL = over_sessions(_T + """
+, c AS (SELECT city, count(*) AS n FROM t WHERE t15 = 1 GROUP BY city)
+SELECT 'best' AS role, city, n FROM (SELECT * FROM c ORDER BY n DESC, city LIMIT 1)
+UNION ALL
+SELECT 'worst', city, n FROM (SELECT * FROM c ORDER BY n ASC, city LIMIT 1)
+""")
+
+_WEEKDAY_BODY = """
+, days AS (SELECT * FROM (VALUES (1, 'Monday'), (2, 'Tuesday'), (3, 'Wednesday'), (4, 'Thursday'),
+                                 (5, 'Friday'), (6, 'Saturday'), (7, 'Sunday')) d(dow, day))
+, keys AS (SELECT {key_select} d.dow, d.day FROM days d {key_join})
+, c AS (SELECT {key_cols} isodow(actual_date) AS dow, count(*) FILTER (WHERE t15 = 0) AS n0,
+               count(*) FILTER (WHERE t15 = 1) AS n1, count(*) FILTER (WHERE t15 = 2) AS n2
+        FROM t GROUP BY ALL)
+, f AS (SELECT {key_out} k.dow, k.day, coalesce(c.n0, 0) AS n0, coalesce(c.n1, 0) AS n1, coalesce(c.n2, 0) AS n2
+        FROM keys k LEFT JOIN c ON c.dow = k.dow {key_on})
+SELECT {key_out2} dow, day, n0, n1, n2, n0 + n1 + n2 AS total,
+       round_even(100.0 * n2 / nullif(n0 + n1 + n2, 0), 2) AS late_pct,
+       round_even(100.0 * (n0 + n1) / nullif(n0 + n1 + n2, 0), 2) AS sla_pct
+FROM f
+"""
+
+PUNCTUALITY_BY_WEEKDAY_SQL = over_sessions(_T + _WEEKDAY_BODY.format(
+    key_select="", key_join="", key_cols="", key_out="", key_on="", key_out2=""))
+
+PUNCTUALITY_BY_WEEKDAY_CITY_SQL = over_sessions(_T + _WEEKDAY_BODY.format(
+    key_select="cs.city,", key_join="CROSS JOIN (SELECT DISTINCT city FROM t) cs", key_cols="city,",
+    key_out="k.city,", key_on="AND c.city = k.city", key_out2="city,"))
+
+_HOUR_BODY = """
+, c AS (SELECT {keys} hour(booked_ts) AS hour, count(*) FILTER (WHERE t15 = 0) AS n0,
+               count(*) FILTER (WHERE t15 = 1) AS n1, count(*) FILTER (WHERE t15 = 2) AS n2
+        FROM t WHERE booked_ts IS NOT NULL GROUP BY ALL)
+SELECT {keys} hour, n0, n1, n2, n0 + n1 + n2 AS total,
+       round_even(100.0 * n2 / (n0 + n1 + n2), 2) AS late_pct,
+       round_even(100.0 * (n0 + n1) / (n0 + n1 + n2), 2) AS sla_pct
+FROM c
+"""
+
+PUNCTUALITY_BY_HOUR_SQL = over_sessions(_T + _HOUR_BODY.format(keys=""))
+PUNCTUALITY_BY_HOUR_CITY_SQL = over_sessions(_T + _HOUR_BODY.format(keys="city,"))
+
+CANCELLATIONS_SQL = over_sessions("""
+SELECT count(*) AS sessions, count(*) FILTER (WHERE canceled) AS canceled,
+       count(*) FILTER (WHERE canceled AND cancel_penalty = 1) AS penalised
+FROM session_fact
+""")
+
+CANCELLATIONS_BY_CITY_SQL = over_sessions("""
+SELECT city, count(*) AS sessions, count(*) FILTER (WHERE canceled) AS canceled,
+       count(*) FILTER (WHERE canceled AND cancel_penalty = 1) AS penalised
+FROM session_fact GROUP BY city
+""")

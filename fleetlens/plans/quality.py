@@ -80,3 +80,56 @@ def multi_shift_bookings(shifts: DataFrame) -> DataFrame:
         F.count_distinct("shiftUid").alias("shifts"), F.count(F.lit(1)).alias("rows"),
         F.array_sort(F.collect_set("shiftUid")).alias("shift_uids"),
     ).filter(F.col("shifts") > 1)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+DUPLICATE_ACTIVITIES_SQL = """
+SELECT min(exportRow) AS first_export_row, shiftUid AS shift_uid, bookingUid AS booking_uid,
+       donorVMode AS donor_v_mode, count(*) AS copies, list_sort(list(exportRow)) AS export_rows
+FROM driver_shifts
+GROUP BY shiftUid, shiftStartedAt, shiftEndedAt, driverUid, driverFirstName, driverLastName, donorVMode,
+         licensePlate, bookingUid, bookingStatus, bookingFromTime, customerUid, totalUnitsCharged,
+         calcSelfChargeDuration, selfChargeStationName, selfChargeStart
+HAVING count(*) > 1
+"""
+
+KWH_ANOMALIES_SQL = """
+WITH k AS (
+    SELECT CASE WHEN totalUnitsCharged IS NULL THEN 'null'
+                WHEN trim(totalUnitsCharged) = '' THEN 'empty'
+                WHEN starts_with(trim(totalUnitsCharged), '#') THEN 'error'
+                WHEN TRY_CAST(trim(totalUnitsCharged) AS DOUBLE) IS NULL THEN 'non_numeric'
+                WHEN TRY_CAST(trim(totalUnitsCharged) AS DOUBLE) < 0 THEN 'negative'
+                WHEN TRY_CAST(trim(totalUnitsCharged) AS DOUBLE) = 0 THEN 'zero'
+                ELSE 'valid' END AS kind
+    FROM driver_shifts WHERE donorVMode = 'FALSE'
+)
+SELECT kind, count(*) AS rows, round_even(100.0 * count(*) / sum(count(*)) OVER (), 2) AS share_pct
+FROM k GROUP BY kind
+"""
+
+SOC_ANOMALIES_SQL = """
+WITH b AS (SELECT DISTINCT uid, optBatteryBeforeChrg, optBatteryAfterChrg FROM bookings),
+l AS (SELECT uid, 'start' AS which, optBatteryBeforeChrg AS raw FROM b
+      UNION ALL SELECT uid, 'end', optBatteryAfterChrg FROM b)
+SELECT uid, which, raw,
+       CASE WHEN TRY_CAST(raw AS DOUBLE) IS NULL THEN NULL
+            ELSE CAST(left(CAST(CAST(TRY_CAST(raw AS DOUBLE) AS DECIMAL(38, 8)) AS VARCHAR), 2) AS DOUBLE) END AS repaired
+FROM l
+WHERE raw IS NOT NULL AND (TRY_CAST(raw AS DOUBLE) IS NULL OR TRY_CAST(raw AS DOUBLE) > 100)
+"""
+
+ORPHAN_ACTIVITIES_SQL = """
+SELECT exportRow AS export_row, shiftUid AS shift_uid, bookingUid AS booking_uid, bookingStatus AS booking_status,
+       driverUid AS operator_uid
+FROM driver_shifts
+WHERE donorVMode = 'FALSE' AND bookingUid IS NOT NULL AND bookingUid NOT IN (SELECT uid FROM bookings)
+"""
+
+MULTI_SHIFT_BOOKINGS_SQL = """
+SELECT bookingUid AS booking_uid, count(DISTINCT shiftUid) AS shifts, count(*) AS rows,
+       list_sort(list(DISTINCT shiftUid)) AS shift_uids
+FROM driver_shifts WHERE bookingUid IS NOT NULL
+GROUP BY bookingUid HAVING count(DISTINCT shiftUid) > 1
+"""

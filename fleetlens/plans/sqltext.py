@@ -22,3 +22,19 @@ def over_sessions(body: str) -> str:
     """Prefix ``body`` with the session-fact CTEs. ``body`` is either a final
     SELECT or further CTEs starting with a comma."""
     return sql_text("session_fact").rstrip() + "\n" + body
+
+
+def parse_ts_sql(column: str) -> str:
+    """DuckDB expression parsing feed time text in its three accepted shapes."""
+    return (f"coalesce(try_strptime({column}, '%Y-%m-%d %H:%M:%S'), "
+            f"try_strptime({column}, '%Y-%m-%dT%H:%M:%S'), "
+            f"try_strptime({column}, '%Y-%m-%dT%H:%M:%S.%gZ'))")
+
+
+# Punctuality flag of a session row (see punctuality.with_t15), in SQL.
+T15_SQL = ("CASE WHEN booked_ts >= reach_ts + INTERVAL 15 MINUTE THEN 1 "
+           "WHEN booked_ts < reach_ts THEN 2 ELSE 0 END")
+
+# Daily KPI flag (see columns.t30_flag), in SQL.
+T30_SQL = ("CASE WHEN booked_ts < reach_ts THEN 2 WHEN booked_ts >= reach_ts + INTERVAL 30 MINUTE THEN 3 "
+           "WHEN booked_ts >= reach_ts + INTERVAL 15 MINUTE THEN 1 ELSE 0 END")
