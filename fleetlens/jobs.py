@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.config import DEFAULT, FleetConfig
 from fleetlens.operators.core import EmptySourceError
@@ -417,3 +418,43 @@ def ingest_shift_pages(spark: SparkSession, root: str, out_dir: str | None = Non
 
 def upsert_bookings(spark: SparkSession, root: str) -> DataFrame:
     return api_pages.latest_bookings(api_pages.booking_records(read_table(spark, root, "api_pages")))
+
+
+# --------------------------------------------------------------------------- exports
+
+def export_reports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the downloadable report files as CSV with header: weekday x
+    subscription matrix, operator statistics with the Total row (operator id
+    kept), and the daily, weekly and monthly KPI tables (date / week / month
+    keys kept). Returns one row per file: report, path, rows.
+
+    ``out_dir`` defaults to the session setting ``fleetlens.export.dir``,
+    else ``exports`` under the shared checkpoint folder."""
+    from fleetlens.sinks import write_csv
+    from fleetlens.storage import shared_dir
+
+    out_dir = out_dir or spark.conf.get("fleetlens.export.dir", None) or f"{shared_dir(spark)}/exports"
+    sessions, vmode = _sessions(spark, root), _vmode(spark, root)
+    day_table = daily.daily_kpi(sessions, vmode)
+    stats = _operator_stats(spark, root)
+    total = operator_reports.operator_stats_total(stats).select(
+        F.lit("Total").alias("operator_uid"), F.lit(None).cast("string").alias("operator"), "*")
+    reports = {
+        "subscription_by_weekday": customers.subscription_by_weekday_wide(sessions),
+        "operator_stats": stats.withColumn("_last", F.lit(0)).unionByName(total.withColumn("_last", F.lit(1)))
+        .orderBy("_last", "operator_uid").drop("_last"),
+        "daily_kpi": day_table.orderBy("date"),
+        "weekly_kpi": daily.weekly_kpi(day_table, sessions).orderBy("week_no"),
+        "monthly_kpi": daily.monthly_kpi(day_table, sessions).orderBy("year", "month"),
+    }
+    manifest = []
+    for name, df in reports.items():
+        path = f"{out_dir}/{name}"
+        write_csv(df, path)
+        written = spark.read.option("header", True).csv(path)
+        manifest.append(written.select(F.lit(name).alias("report"), F.lit(path).alias("path")).groupBy("report", "path")
+                        .agg(F.count(F.lit(1)).alias("rows")))
+    out = manifest[0]
+    for m in manifest[1:]:
+        out = out.unionByName(m)
+    return out

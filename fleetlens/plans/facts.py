@@ -120,26 +120,40 @@ def _is_dated(cfg: FleetConfig):
 
 # --------------------------------------------------------------------------- session fact
 
-def session_candidates(feeds: Feeds, cfg: FleetConfig = DEFAULT, city_first: bool = True) -> DataFrame:
-    """Rows that pass every session rule except the known-van rule, with the
-    normalised plate. With ``city_first`` the city rule is applied to the
-    bookings before the join: it removes whole (booking, time) groups, so it
-    commutes with the dedupe and shrinks the join input."""
+def matched_activities(feeds: Feeds, cfg: FleetConfig = DEFAULT, city_first: bool = True) -> DataFrame:
+    """Completed, dated activities joined with their booking's columns. With
+    ``city_first`` the city rule is applied to the bookings before the join:
+    it removes whole (booking, time) groups, so it commutes with the dedupe
+    and shrinks the join input."""
     acts = activities(feeds.shifts, cfg).filter(_is_completed(cfg) & _is_dated(cfg))
     dim = booking_dim(feeds.bookings, cfg)
     if city_first:
         dim = dim.filter(F.col("city").isNotNull())
-    joined = acts.join(dim, acts["booking_uid"] == dim["b_uid"], "inner").drop("b_uid")
-    deduped = first_by(joined, ["booking_uid", "actual_ts"], "export_row",
-                       ["export_row", *_ACTIVITY_COLUMNS, *_BOOKING_COLUMNS])
+    return acts.join(dim, acts["booking_uid"] == dim["b_uid"], "inner").drop("b_uid")
+
+
+def first_per_booking_time(matched: DataFrame) -> DataFrame:
+    """One row per (booking, booked time): the earliest exported activity."""
+    return first_by(matched, ["booking_uid", "actual_ts"], "export_row",
+                    ["export_row", *_ACTIVITY_COLUMNS, *_BOOKING_COLUMNS])
+
+
+def finish_candidates(deduped: DataFrame, plate_fixes: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Energy rule and plate normalisation after the dedupe."""
     nonzero = deduped.filter(~F.col("kwh").eqNullSafe(0))
-    return with_plate(nonzero, "raw_plate", feeds.plate_fixes, cfg)
+    return with_plate(nonzero, "raw_plate", plate_fixes, cfg)
 
 
-def session_fact(feeds: Feeds, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    """One row per completed, matched charging session (key ``export_row``)."""
-    vans = van_table(feeds.vehicles, cfg)
-    cands = session_candidates(feeds, cfg)
+def session_candidates(feeds: Feeds, cfg: FleetConfig = DEFAULT, city_first: bool = True) -> DataFrame:
+    """Rows that pass every session rule except the known-van rule, with the
+    normalised plate."""
+    deduped = first_per_booking_time(matched_activities(feeds, cfg, city_first))
+    return finish_candidates(deduped, feeds.plate_fixes, cfg)
+
+
+def with_vans(cands: DataFrame, vehicles: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Keep candidates whose plate is a known van and shape the fact."""
+    vans = van_table(vehicles, cfg)
     facts = cands.join(vans, cands["plate"] == vans["license_plate"], "inner")
     return facts.select(
         F.col("export_row"), "booking_uid", "shift_uid", "operator_uid", "customer_uid", "actual_ts",
@@ -149,6 +163,11 @@ def session_fact(feeds: Feeds, cfg: FleetConfig = DEFAULT) -> DataFrame:
     )
 
 
+def session_fact(feeds: Feeds, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """One row per completed, matched charging session (key ``export_row``)."""
+    return with_vans(session_candidates(feeds, cfg), feeds.vehicles, cfg)
+
+
 def checked_feeds(feeds: Feeds) -> Feeds:
     """Fail when a feed the session fact needs is empty."""
     require_rows(feeds.bookings, "bookings")
