@@ -111,7 +111,8 @@ def activities(shifts: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
 
 
 def _is_completed(cfg: FleetConfig):
-    return F.coalesce(F.col("booking_status") == cfg.completed_status, F.lit(False))
+    # A plain comparison (NULL status fails it) so the scan can push it down.
+    return F.col("booking_status") == cfg.completed_status
 
 
 def _is_dated(cfg: FleetConfig):
