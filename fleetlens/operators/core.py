@@ -33,7 +33,8 @@ def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it: a dimension that grew
     past ``max_rows`` is joined with a shuffle instead of being copied to
     every task."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
 
 
 def first_by(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str]) -> DataFrame:

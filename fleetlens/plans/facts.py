@@ -12,10 +12,11 @@ customer charge whose booking, van and city are known. The rules, in order:
 6. normalised plate of a known van;
 7. customer in one of the served cities.
 
-Plan shape: the activity rows and the de-duplicated bookings are both
-hash-partitioned on the booking id for one sort-merge join; the dedupe
-aggregates on (booking id, booked time) and reuses that partitioning, so no
-second shuffle of the activity rows happens. Plate fixes and vans are
+Plan shape: the activity rows and the bookings are both hash-partitioned on
+the booking id for one sort-merge join (or the smaller side is broadcast
+when its size allows); the dedupe aggregates on (booking id, booked time)
+and reuses that partitioning, so no second shuffle of the activity rows
+happens. Plate fixes and vans are
 dimension tables joined by broadcast after their size is checked.
 """
 
@@ -70,11 +71,16 @@ def van_table(vehicles: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
 
 
 def booking_dim(bookings: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    """One row per booking uid with the booking-level session columns."""
+    """The booking-level session columns, one row per delivered booking row.
+
+    Re-delivered bookings are identical copies, so they are not de-duplicated
+    here (that would cost a shuffle and a sort of every booking): the few
+    extra join rows they produce are equal and collapse in the
+    (booking, booked time) dedupe that follows the join."""
     b = bookings.select(
         "uid", "firstName", "lastName", "fromTime", "optChargeStartTime", "optBatteryBeforeChrg",
         "optBatteryAfterChrg", "canceled", "cancelledPenalty", "subscriptionName", "location",
-    ).dropDuplicates(["uid"])
+    )
     reach = C.reach_ts("optChargeStartTime", cfg)
     return b.select(
         F.col("uid").alias("b_uid"),
@@ -207,11 +213,11 @@ def session_funnel(feeds: Feeds, cfg: FleetConfig = DEFAULT) -> DataFrame:
     cands = session_candidates(feeds, cfg, city_first=False)
     vans = van_table(feeds.vehicles, cfg)
     known = cands.join(vans, cands["plate"] == vans["license_plate"], "left")
-    # Survivors of the dedupe before the kWh rule: recount from the same
-    # dedupe with the kWh rule lifted.
+    # Survivors of the dedupe before the kWh rule: one per distinct
+    # (booking, booked time) among matched, dated rows.
     acts_ok = acts.filter(completed & _is_dated(cfg))
-    dim = booking_dim(feeds.bookings, cfg).select("b_uid")
-    deduped = acts_ok.join(dim, acts_ok["booking_uid"] == dim["b_uid"], "inner").select("booking_uid", "actual_ts").distinct()
+    deduped = acts_ok.join(uids, acts_ok["booking_uid"] == uids["b_uid"], "left_semi").select(
+        "booking_uid", "actual_ts").distinct()
     r5 = deduped.agg(F.count(F.lit(1)).alias("r5"))
     tail = known.agg(
         F.count(F.lit(1)).alias("r6"),
