@@ -19,12 +19,20 @@ from fleetlens.plans import bookings as booking_plans
 from fleetlens.plans import customers, daily, facts, filters, fleet, km, operator_reports, punctuality, quality
 from fleetlens.sources import api_pages
 from fleetlens.sources.tables import Feeds, read_table
+from fleetlens.storage import cut_lineage
 
 
 def _sessions(spark: SparkSession, root: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
     return facts.session_fact(Feeds.load(spark, root), cfg)
 
 
+def _shared_sessions(spark: SparkSession, root: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """The session fact materialised once in the shared checkpoint folder,
+    for jobs that read it more than once (several aggregates, scalar
+    subqueries): the joins and the dedupe then run once, not per use."""
+    return cut_lineage(_sessions(spark, root, cfg))
+
+
 def _vmode(spark: SparkSession, root: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
     return facts.vmode_fact(read_table(spark, root, "driver_shifts"), read_table(spark, root, "plate_fixes"), cfg)
 
@@ -41,8 +49,9 @@ def _km_long(spark: SparkSession, root: str, cfg: FleetConfig = DEFAULT) -> Data
     return km.km_long(read_table(spark, root, "km_sheets"), cfg)
 
 
-def _daily(spark: SparkSession, root: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    return daily.daily_kpi(_sessions(spark, root, cfg), _vmode(spark, root, cfg), cfg)
+def _daily(spark: SparkSession, root: str, cfg: FleetConfig = DEFAULT, sessions: DataFrame | None = None) -> DataFrame:
+    sessions = sessions if sessions is not None else _shared_sessions(spark, root, cfg)
+    return daily.daily_kpi(sessions, _vmode(spark, root, cfg), cfg)
 
 
 # --------------------------------------------------------------------------- facts
@@ -100,11 +109,11 @@ def punctuality_by_hour_city(spark: SparkSession, root: str) -> DataFrame:
 
 
 def peak_weekday_hour(spark: SparkSession, root: str) -> DataFrame:
-    return punctuality.peak_weekday_hour(spark, _sessions(spark, root))
+    return punctuality.peak_weekday_hour(spark, _shared_sessions(spark, root))
 
 
 def peak_weekday_hour_city(spark: SparkSession, root: str) -> DataFrame:
-    return punctuality.peak_weekday_hour(spark, _sessions(spark, root), by_city=True)
+    return punctuality.peak_weekday_hour(spark, _shared_sessions(spark, root), by_city=True)
 
 
 def cancellations(spark: SparkSession, root: str) -> DataFrame:
@@ -142,7 +151,7 @@ def operator_avg_by_city(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _operator_stats(spark: SparkSession, root: str) -> DataFrame:
-    sessions, vmode = _sessions(spark, root), _vmode(spark, root)
+    sessions, vmode = _shared_sessions(spark, root), _vmode(spark, root)
     shifts = facts.shift_fact(read_table(spark, root, "driver_shifts"), sessions, vmode)
     return operator_reports.operator_stats(sessions, vmode, shifts, _names(spark, root))
 
@@ -281,11 +290,13 @@ def daily_kpi(spark: SparkSession, root: str, out_dir: str | None = None) -> Dat
 
 
 def weekly_kpi(spark: SparkSession, root: str) -> DataFrame:
-    return daily.weekly_kpi(_daily(spark, root), _sessions(spark, root))
+    sessions = _shared_sessions(spark, root)
+    return daily.weekly_kpi(_daily(spark, root, sessions=sessions), sessions)
 
 
 def monthly_kpi(spark: SparkSession, root: str) -> DataFrame:
-    return daily.monthly_kpi(_daily(spark, root), _sessions(spark, root))
+    sessions = _shared_sessions(spark, root)
+    return daily.monthly_kpi(_daily(spark, root, sessions=sessions), sessions)
 
 
 def daily_kpi_long(spark: SparkSession, root: str) -> DataFrame:
@@ -303,7 +314,7 @@ def operational_day_sessions(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- filters
 
 def filter_options(spark: SparkSession, root: str) -> DataFrame:
-    return filters.filter_options(_sessions(spark, root))
+    return filters.filter_options(_shared_sessions(spark, root))
 
 
 def filter_sessions(spark: SparkSession, root: str, flt: filters.SessionFilter | None = None) -> DataFrame:
@@ -369,12 +380,12 @@ def km_by_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def km_matrix(spark: SparkSession, root: str) -> DataFrame:
-    vd = km.km_vehicle_day(_km_long(spark, root), _sessions(spark, root))
+    vd = km.km_vehicle_day(_km_long(spark, root), _shared_sessions(spark, root))
     return km.km_matrix(vd, km.km_by_date(vd))
 
 
 def km_efficiency(spark: SparkSession, root: str) -> DataFrame:
-    return km.km_efficiency(_km_long(spark, root), _sessions(spark, root))
+    return km.km_efficiency(_km_long(spark, root), _shared_sessions(spark, root))
 
 
 def km_sheet_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -434,7 +445,7 @@ def export_reports(spark: SparkSession, root: str, out_dir: str | None = None) -
     from fleetlens.storage import shared_dir
 
     out_dir = out_dir or spark.conf.get("fleetlens.export.dir", None) or f"{shared_dir(spark)}/exports"
-    sessions, vmode = _sessions(spark, root), _vmode(spark, root)
+    sessions, vmode = _shared_sessions(spark, root), _vmode(spark, root)
     day_table = daily.daily_kpi(sessions, vmode)
     stats = _operator_stats(spark, root)
     total = operator_reports.operator_stats_total(stats).select(

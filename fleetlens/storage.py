@@ -7,6 +7,8 @@ directory), which on a cluster is shared storage every executor can reach.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,5 +23,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint (written to the shared checkpoint folder)."""
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` once as a Parquet table in the shared checkpoint
+    folder and return the table: later uses read it (with column pruning and
+    filter pushdown) instead of recomputing it, and a lost executor does not
+    force a recompute from the raw feeds. Without a shared folder the
+    DataFrame is returned as it is (still correct, recomputed per use)."""
+    try:
+        base = shared_dir(df.sparkSession)
+    except RuntimeError:
+        return df
+    path = f"{base}/fleetlens-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
