@@ -81,9 +81,35 @@ def flag_counts(flag: Column | str, values: Iterable[int], prefix: str = "n") ->
 
 def share_within(df: DataFrame, n: str, keys: Sequence[str], name: str = "pct", places: int = 2) -> DataFrame:
     """Add ``name`` = 100 * n / sum(n) within ``keys``. Run it on aggregated
-    rows only: the window partitions a handful of rows per key."""
-    w = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    return df.withColumn(name, pct(F.col(n), F.sum(n).over(w), places))
+    rows only: the window partitions a handful of rows per key. Without keys
+    the total is a scalar subquery (no single-partition window)."""
+    total = F.sum(n).over(Window.partitionBy(*keys)) if keys else df.select(F.sum(n)).scalar()
+    return df.withColumn(name, pct(F.col(n), total, places))
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
+    """Exact median of ``value`` per ``keys`` (mean of the two middle values
+    for an even count; NULL when a group has no value), one row per group
+    that has any row.
+
+    Built from a value histogram: rows are first counted per (keys, value)
+    with partial aggregation, so a group holding a third of all rows is
+    reduced map-side to its distinct values; a running count over the sorted
+    distinct values then finds the middle ranks. No group's raw values are
+    ever gathered in one place.
+    """
+    groups = df.select(*keys).distinct()
+    hist = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
+    by_value = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.withColumn("__cum", F.sum("__c").over(by_value)).withColumn(
+        "__n", F.sum("__c").over(Window.partitionBy(*keys)))
+    lo_rank = F.floor((F.col("__n") + 1) / 2)
+    hi_rank = F.floor(F.col("__n") / 2) + 1
+    med = hist.groupBy(*keys).agg(
+        ((F.min(F.when(F.col("__cum") >= lo_rank, F.col(value)))
+          + F.min(F.when(F.col("__cum") >= hi_rank, F.col(value)))) / 2).alias(out))
+    return groups.join(med, [groups[k].eqNullSafe(med[k]) for k in keys], "left").select(
+        *[groups[k] for k in keys], out)
 
 
 # English weekday names, dow 1 = Monday .. 7 = Sunday.

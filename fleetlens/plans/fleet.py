@@ -1,20 +1,20 @@
 """Van (EPOD) reports: battery state of charge, energy, utilisation,
 punctuality, weekly and monthly activity, and a one-row-per-van scorecard.
 
-Exact medians use Spark's ``median`` aggregate; the ``*_approx`` reports use
-``percentile_approx`` (a mergeable sketch) for histories too large to sort
-per van.
+Exact medians come from a per-van value histogram (``exact_median``), so a
+van with a large share of all sessions never has its readings gathered in
+one task; the ``*_approx`` reports use ``percentile_approx`` (a mergeable
+sketch) instead.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from fleetlens.config import DEFAULT, FleetConfig
 from fleetlens.functions import columns as C
-from fleetlens.operators.core import best_and_worst, flag_counts
+from fleetlens.operators.core import best_and_worst, exact_median, flag_counts
 from fleetlens.plans.km import KM_LONG_SQL
 from fleetlens.plans.sqltext import T15_SQL, over_sessions
 
@@ -24,13 +24,17 @@ def with_soc(sessions: DataFrame) -> DataFrame:
 
 
 def _soc_stats(df: DataFrame, key: str) -> DataFrame:
+    soc = with_soc(df).select(key, "soc_start", "soc_end")
     aggs = []
     for side, c in (("start", "soc_start"), ("end", "soc_end")):
-        aggs += [
-            F.max(c).alias(f"{side}_max"), F.min(c).alias(f"{side}_min"),
-            F.avg(c).alias(f"{side}_mean"), F.median(c).alias(f"{side}_median"),
-        ]
-    return with_soc(df).groupBy(key).agg(*aggs)
+        aggs += [F.max(c).alias(f"{side}_max"), F.min(c).alias(f"{side}_min"), F.avg(c).alias(f"{side}_mean")]
+    stats = soc.groupBy(key).agg(*aggs)
+    starts = exact_median(soc, [key], "soc_start", "start_median")
+    ends = exact_median(soc, [key], "soc_end", "end_median")
+    # van and city are never NULL in the session fact, so a plain key join is exact
+    out = stats.join(starts, key).join(ends, key)
+    return out.select(key, "start_max", "start_min", "start_mean", "start_median",
+                      "end_max", "end_min", "end_mean", "end_median")
 
 
 def soc_by_vehicle(sessions: DataFrame) -> DataFrame:
@@ -80,8 +84,8 @@ def vehicle_kwh(sessions: DataFrame) -> DataFrame:
     """Mean energy per van (1 place) and the fleet mean of those (2 places)."""
     per_van = sessions.filter(F.col("kwh").isNotNull()).groupBy("epod").agg(
         F.count(F.lit(1)).alias("sessions"), C.round_half_even(F.avg("kwh"), 1).alias("mean_kwh"))
-    fleet = Window.partitionBy(F.lit(0))
-    return per_van.withColumn("fleet_mean_kwh", C.round_half_even(F.avg("mean_kwh").over(fleet), 2))
+    fleet_mean = per_van.select(F.avg("mean_kwh")).scalar()
+    return per_van.withColumn("fleet_mean_kwh", C.round_half_even(fleet_mean, 2))
 
 
 def _per_day(sessions: DataFrame) -> DataFrame:
@@ -93,10 +97,11 @@ def _per_day(sessions: DataFrame) -> DataFrame:
 def vehicle_utilisation(sessions: DataFrame) -> DataFrame:
     """Sessions, active days and sessions per active day per van, with the
     fleet mean and the share of vans above it."""
-    fleet = Window.partitionBy(F.lit(0))
-    v = _per_day(sessions).withColumn("fleet_per_day", F.avg("per_day").over(fleet))
-    v = v.withColumn("above", F.col("per_day") > F.col("fleet_per_day"))
-    v = v.withColumn("above_pct", F.count_if("above").over(fleet) * 100.0 / F.count(F.lit(1)).over(fleet))
+    per_van = _per_day(sessions)
+    fleet_mean = per_van.select(F.avg("per_day")).scalar()
+    v = per_van.withColumn("fleet_per_day", fleet_mean).withColumn("above", F.col("per_day") > F.col("fleet_per_day"))
+    share_above = v.select(F.count_if("above") * 100.0 / F.count(F.lit(1))).scalar()
+    v = v.withColumn("above_pct", share_above)
     return v.select(
         "epod", "sessions", "active_days", C.round_half_even("per_day", 2).alias("per_day"),
         C.round_half_even("fleet_per_day", 2).alias("fleet_per_day"), "above",
