@@ -196,28 +196,23 @@ def rejects_unknown_vehicle(feeds: Feeds, cfg: FleetConfig = DEFAULT) -> DataFra
 def session_funnel(feeds: Feeds, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """Rows remaining after each session rule, in rule order.
 
-    Two one-row aggregations: the first counts rows through the dated rule
-    over the whole export, the second counts dedupe survivors through the
-    last rule. No stage is materialised on its own.
+    A few one-row aggregations over the stages, unioned in long form; no
+    stage is materialised on its own.
     """
     acts = activities(feeds.shifts, cfg)
     uids = feeds.bookings.select(F.col("uid").alias("b_uid")).distinct()
-    flagged = acts.join(uids, acts["booking_uid"] == uids["b_uid"], "left")
     completed = _is_completed(cfg)
-    matched = completed & F.col("b_uid").isNotNull()
-    dated = matched & _is_dated(cfg)
-    head = flagged.agg(
-        F.count(F.lit(1)).alias("r1"), F.count_if(completed).alias("r2"),
-        F.count_if(matched).alias("r3"), F.count_if(dated).alias("r4"),
-    )
+    head = acts.agg(F.count(F.lit(1)).alias("r1"), F.count_if(completed).alias("r2"))
+    # Only completed rows meet the bookings (a semi join drops NULL ids before
+    # the shuffle, so self-charge rows never pile up in one partition).
+    matched = acts.filter(completed).join(uids, acts["booking_uid"] == uids["b_uid"], "left_semi")
+    mid = matched.agg(F.count(F.lit(1)).alias("r3"), F.count_if(_is_dated(cfg)).alias("r4"))
     cands = session_candidates(feeds, cfg, city_first=False)
     vans = van_table(feeds.vehicles, cfg)
     known = cands.join(vans, cands["plate"] == vans["license_plate"], "left")
     # Survivors of the dedupe before the kWh rule: one per distinct
     # (booking, booked time) among matched, dated rows.
-    acts_ok = acts.filter(completed & _is_dated(cfg))
-    deduped = acts_ok.join(uids, acts_ok["booking_uid"] == uids["b_uid"], "left_semi").select(
-        "booking_uid", "actual_ts").distinct()
+    deduped = matched.filter(_is_dated(cfg)).select("booking_uid", "actual_ts").distinct()
     r5 = deduped.agg(F.count(F.lit(1)).alias("r5"))
     tail = known.agg(
         F.count(F.lit(1)).alias("r6"),
@@ -231,7 +226,8 @@ def session_funnel(feeds: Feeds, cfg: FleetConfig = DEFAULT) -> DataFrame:
                           F.col(f"r{i}").cast("bigint").alias("rows")) for i in numbers]
         return df.select(F.inline(F.array(*items)))
 
-    counts = stages(head, [1, 2, 3, 4]).unionByName(stages(r5, [5])).unionByName(stages(tail, [6, 7, 8]))
+    counts = (stages(head, [1, 2]).unionByName(stages(mid, [3, 4])).unionByName(stages(r5, [5]))
+              .unionByName(stages(tail, [6, 7, 8])))
     previous = counts.select((F.col("stage_no") + 1).alias("stage_no"), F.col("rows").alias("prev_rows"))
     return counts.join(previous, "stage_no", "left").select(
         "stage_no", "stage", "rows",
