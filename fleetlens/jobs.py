@@ -116,6 +116,10 @@ def peak_weekday_hour_city(spark: SparkSession, root: str) -> DataFrame:
     return punctuality.peak_weekday_hour(spark, _shared_sessions(spark, root), by_city=True)
 
 
+def arrival_lead_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return punctuality.arrival_lead_distribution(_sessions(spark, root))
+
+
 def cancellations(spark: SparkSession, root: str) -> DataFrame:
     return punctuality.cancellations(_sessions(spark, root))
 
@@ -227,6 +231,10 @@ def vehicle_monthly(spark: SparkSession, root: str) -> DataFrame:
     return fleet.vehicle_monthly(_sessions(spark, root))
 
 
+def van_idle_days(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.van_idle_days(_sessions(spark, root), _vmode(spark, root), read_table(spark, root, "vehicles"))
+
+
 def vehicle_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return fleet.vehicle_scorecard(read_table(spark, root, "vehicles"), _sessions(spark, root), _km_long(spark, root))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetlens.config import DEFAULT, FleetConfig
 from fleetlens.functions import columns as C
 from fleetlens.operators.core import best_and_worst, exact_median, flag_counts
+from fleetlens.plans.facts import VMODE_FACT_SQL, van_table
 from fleetlens.plans.km import KM_LONG_SQL
 from fleetlens.plans.sqltext import T15_SQL, over_sessions
 
@@ -258,3 +259,29 @@ SELECT v.epod_name AS epod, coalesce(s.sessions, 0) AS sessions, coalesce(s.acti
        coalesce(k.km, 0.0) / nullif(coalesce(s.sessions, 0), 0) AS km_per_session
 FROM vehicles v LEFT JOIN s ON s.epod = v.epod_name LEFT JOIN k ON k.epod = v.epod_name
 """)
+
+
+def van_idle_days(sessions: DataFrame, vmode: DataFrame, vehicles: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Per van: first and last day with a customer session or a real self
+    charge, active days, and idle days in between (no activity at all), to
+    spot vans out of service. Self charges reach their van through the
+    normalised plate."""
+    vans = van_table(vehicles, cfg).withColumnRenamed("license_plate", "plate")
+    charges = vmode.filter("real_charge").join(vans, "plate").select("epod", "actual_date")
+    active = sessions.select("epod", "actual_date").unionByName(charges)
+    days = active.groupBy("epod").agg(
+        F.min("actual_date").alias("first_date"), F.max("actual_date").alias("last_date"),
+        F.count_distinct("actual_date").alias("active_days"))
+    span = F.datediff("last_date", "first_date") + 1
+    return days.select("epod", "first_date", "last_date", "active_days", (span - F.col("active_days")).cast("bigint").alias("idle_days"))
+
+
+VAN_IDLE_DAYS_SQL = over_sessions(f"""
+, vm AS ({VMODE_FACT_SQL})
+, a AS (SELECT epod, actual_date FROM session_fact
+        UNION ALL SELECT v.epod_name, vm.actual_date FROM vm JOIN vehicles v ON v.license_plate = vm.plate
+        WHERE vm.real_charge)
+SELECT epod, min(actual_date) AS first_date, max(actual_date) AS last_date, count(DISTINCT actual_date) AS active_days,
+       date_diff('day', min(actual_date), max(actual_date)) + 1 - count(DISTINCT actual_date) AS idle_days
+FROM a GROUP BY epod
+""")

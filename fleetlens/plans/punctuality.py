@@ -187,3 +187,25 @@ SELECT city, count(*) AS sessions, count(*) FILTER (WHERE canceled) AS canceled,
        count(*) FILTER (WHERE canceled AND cancel_penalty = 1) AS penalised
 FROM session_fact GROUP BY city
 """)
+
+
+def arrival_lead_distribution(sessions: DataFrame, bucket_minutes: int = 5) -> DataFrame:
+    """How early or late vans arrive: sessions per city and lead-time bucket
+    (booked time minus arrival, in ``bucket_minutes`` steps; negative =
+    late), with the bucket's share of the city's timed sessions. Used to tune
+    the 15/30-minute punctuality thresholds."""
+    lead_s = F.timestamp_diff("SECOND", F.col("reach_ts"), F.col("booked_ts"))
+    step = bucket_minutes * 60
+    timed = sessions.filter(F.col("booked_ts").isNotNull() & F.col("reach_ts").isNotNull())
+    counts = timed.groupBy("city", (F.floor(lead_s / step) * bucket_minutes).cast("int").alias("lead_bucket_min")).agg(
+        F.count(F.lit(1)).alias("sessions"))
+    return share_within(counts, "sessions", ["city"]).select("city", "lead_bucket_min", "sessions", "pct")
+
+
+ARRIVAL_LEAD_DISTRIBUTION_SQL = over_sessions("""
+, c AS (SELECT city, CAST(floor(date_diff('second', reach_ts, booked_ts) / 300) * 5 AS INTEGER) AS lead_bucket_min,
+               count(*) AS sessions
+        FROM session_fact WHERE booked_ts IS NOT NULL AND reach_ts IS NOT NULL GROUP BY ALL)
+SELECT city, lead_bucket_min, sessions, round_even(100.0 * sessions / sum(sessions) OVER (PARTITION BY city), 2) AS pct
+FROM c
+""")

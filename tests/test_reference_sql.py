@@ -76,6 +76,8 @@ CASES = {
     "km_by_date": (jobs.km_by_date, km.KM_BY_DATE_SQL),
     "km_efficiency": (jobs.km_efficiency, km.KM_EFFICIENCY_SQL),
     "km_sheet_audit": (jobs.km_sheet_audit, km.KM_SHEET_AUDIT_SQL),
+    "arrival_lead_distribution": (jobs.arrival_lead_distribution, punctuality.ARRIVAL_LEAD_DISTRIBUTION_SQL),
+    "van_idle_days": (jobs.van_idle_days, fleet.VAN_IDLE_DAYS_SQL),
 }
 
 _CONNECTIONS = {}
