@@ -435,8 +435,17 @@ def ingest_shift_pages(spark: SparkSession, root: str, out_dir: str | None = Non
     return write_table(records, f"{out_dir}/shift_records")
 
 
-def upsert_bookings(spark: SparkSession, root: str) -> DataFrame:
-    return api_pages.latest_bookings(api_pages.booking_records(read_table(spark, root, "api_pages")))
+def upsert_bookings(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Current-state bookings from all fetched pages. With ``table_path`` the
+    records are merged into the persisted bookings table there (insert new
+    uids, replace older records; re-running leaves the content unchanged)
+    and the merged table is returned."""
+    records = api_pages.booking_records(read_table(spark, root, "api_pages"))
+    if table_path is None:
+        return api_pages.latest_bookings(records)
+    from fleetlens.sources.booking_store import BookingStore
+
+    return BookingStore(spark, table_path).merge(records)
 
 
 # --------------------------------------------------------------------------- exports

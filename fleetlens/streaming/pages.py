@@ -2,47 +2,31 @@
 
 Each micro-batch of pages is parsed and validated like the batch ingest;
 rejected pages go to a quarantine folder. The batch's booking records are
-merged with the previous state of the bookings table (latest fetch wins,
-ties to the larger page id, then record position) and written as a new
-snapshot named by the batch id. The merge is a max over a struct, so it does
-not depend on how the pages were split into batches, and replaying a batch
-rewrites the same snapshot.
+merged into the bookings table (``BookingStore``): latest fetch wins, ties to
+the larger page id, then record position. The snapshot written by a batch
+is numbered by the batch id, so replaying a batch after a failure rewrites
+the same snapshot, and the merge does not depend on how pages were split
+into batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetlens.sources import api_pages
+from fleetlens.sources.booking_store import BookingStore
 
 
-def _snapshots(root: str) -> str:
-    return f"{root}/bookings"
-
-
-def _previous(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    try:
-        snaps = spark.read.parquet(_snapshots(root))
-    except Exception:
-        return None
-    older = snaps.filter(F.col("batch_id") < batch_id)
-    last = older.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return older.filter(F.col("batch_id") == last).drop("batch_id")
+def _store(spark: SparkSession, root: str) -> BookingStore:
+    return BookingStore(spark, f"{root}/bookings")
 
 
 def process_pages(batch: DataFrame, batch_id: int, root: str) -> None:
     spark = batch.sparkSession
     api_pages.page_quarantine(batch).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
-    records = api_pages.booking_records(batch)
-    prev = _previous(spark, root, batch_id)
-    merged_input = records if prev is None else prev.select(*records.columns).unionByName(records)
-    current = api_pages.latest_bookings(merged_input)
-    current.write.mode("overwrite").parquet(f"{_snapshots(root)}/batch_id={batch_id}")
+    _store(spark, root).merge(api_pages.booking_records(batch), version=batch_id)
 
 
 def start_pages_stream(spark: SparkSession, landing: str, page_schema: StructType, out_root: str,
@@ -60,7 +44,5 @@ def start_pages_stream(spark: SparkSession, landing: str, page_schema: StructTyp
 
 
 def bookings_table(spark: SparkSession, out_root: str) -> DataFrame:
-    """The latest snapshot of the current-state bookings table."""
-    snaps = spark.read.parquet(_snapshots(out_root))
-    last = snaps.agg(F.max("batch_id")).first()[0]
-    return snaps.filter(F.col("batch_id") == last).drop("batch_id")
+    """The current-state bookings table (newest snapshot)."""
+    return _store(spark, out_root).current()

@@ -95,3 +95,16 @@ def test_upsert_latest_wins_in_any_split(spark):
     first = api_pages.latest_bookings(records.filter(F.col("page_id") > 5))
     second = api_pages.latest_bookings(first.select(*records.columns).unionByName(records.filter(F.col("page_id") <= 5)))
     assert {r["uid"]: (r["page_id"], r["soc_start"]) for r in second.collect()} == whole
+
+
+def test_booking_store_merge_is_idempotent_and_split_free(spark, tmp_path):
+    from fleetlens.sources.booking_store import BookingStore
+
+    records = api_pages.booking_records(pages(spark))
+    store = BookingStore(spark, str(tmp_path / "bookings"))
+    store.merge(records.filter(F.col("page_id") > 5))
+    store.merge(records.filter(F.col("page_id") <= 5))
+    once = {r["uid"]: (r["page_id"], r["record_no"]) for r in store.current().collect()}
+    store.merge(records)  # the same records again
+    again = {r["uid"]: (r["page_id"], r["record_no"]) for r in store.current().collect()}
+    assert once == again == {"U1": (7, 0), "U2": (1, 4)}
