@@ -1,4 +1,5 @@
-"""Readers for uploaded files: the van list CSV and wide kilometre-sheet CSVs.
+"""Readers for landed and uploaded files: API extracts (JSON), the van list
+CSV and wide kilometre-sheet CSVs.
 
 Kilometre sheets differ in their day columns (each month has its own
 headers, a file may carry a ``Total`` column), so each file is read on its
@@ -14,6 +15,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
+
+from fleetlens.functions.columns import parse_local_ts
 
 # Van columns of a kilometre sheet, as headed in the file, and their names here.
 KM_SHEET_COLUMNS = (
@@ -66,3 +70,44 @@ def read_km_sheet_csvs(spark: SparkSession, paths: Sequence[str], first_sheet_id
     for s in sheets[1:]:
         out = out.unionByName(s)
     return out
+
+
+# Record fields of the landed API extracts ({"data": [records]}), as the
+# bookings and driver_shifts tables hold them.
+BOOKING_RECORD = (
+    "uid string, firstName string, lastName string, driverUid string, driverFirstName string, driverLastName string, "
+    "fromTime string, optChargeStartTime string, optChargeEndTime string, optBatteryBeforeChrg string, "
+    "optBatteryAfterChrg string, canceled boolean, cancelledPenalty int, subscriptionName string, "
+    "location struct<state:string,lat:double,long:double>, created string, chargedAt string"
+)
+SHIFT_RECORD = (
+    "shiftUid string, shiftStartedAt string, shiftEndedAt string, driverUid string, driverFirstName string, "
+    "driverLastName string, donorVMode string, licensePlate string, bookingUid string, bookingStatus string, "
+    "bookingFromTime string, customerUid string, totalUnitsCharged string, calcSelfChargeDuration string, "
+    "selfChargeStationName string, selfChargeStart string"
+)
+
+
+def _extract(spark: SparkSession, path: str, record_schema: str) -> DataFrame:
+    record = StructType.fromDDL(record_schema)
+    doc = spark.read.schema(StructType([StructField("data", ArrayType(record))])).option("multiLine", True).json(path)
+    return doc.select(F.posexplode("data").alias("pos", "r")).select("pos", "r.*")
+
+
+def read_bookings_extract(spark: SparkSession, path: str) -> DataFrame:
+    """A landed bookings extract (one JSON document ``{"data": [...]}``) in
+    the bookings table shape. A document without ``data`` gives no rows.
+    Numbers sent as JSON numbers are read as their text. A single JSON
+    document cannot be split across tasks: land large extracts as JSON Lines
+    (one record per line) and read them with ``spark.read.json`` instead."""
+    rows = _extract(spark, path, BOOKING_RECORD)
+    return rows.drop("pos").withColumn("created", parse_local_ts("created")).withColumn(
+        "chargedAt", parse_local_ts("chargedAt"))
+
+
+def read_shifts_extract(spark: SparkSession, path: str, first_export_row: int = 0) -> DataFrame:
+    """A landed drivers-shifts extract in the driver_shifts table shape;
+    ``exportRow`` is the record position in the extract plus
+    ``first_export_row`` (the count of rows exported before this file)."""
+    rows = _extract(spark, path, SHIFT_RECORD)
+    return rows.withColumn("exportRow", (F.col("pos") + F.lit(first_export_row)).cast("bigint")).drop("pos")

@@ -31,3 +31,25 @@ def test_km_csvs_to_long(spark, tmp_path):
         (0, 0, dt.date(2024, 6, 2)): 0.0,
         (1, 0, dt.date(2024, 7, 1)): 5.5,
     }
+
+
+def test_json_extracts(spark, tmp_path):
+    import json
+
+    from fleetlens.sources.uploads import read_bookings_extract, read_shifts_extract
+
+    b = tmp_path / "bookings.json"
+    b.write_text(json.dumps({"data": [
+        {"uid": "U1", "firstName": "Cara", "optBatteryBeforeChrg": 45, "canceled": True,
+         "location": {"state": "Delhi", "lat": 28.6, "long": 77.2}, "created": "2024-06-01T10:00:00.000Z"},
+        {"uid": "U2", "optBatteryBeforeChrg": "NA"}]}))
+    rows = {r["uid"]: r for r in read_bookings_extract(spark, str(b)).collect()}
+    assert rows["U1"]["optBatteryBeforeChrg"] == "45" and rows["U1"]["location"]["state"] == "Delhi"
+    assert rows["U1"]["created"] == dt.datetime(2024, 6, 1, 10, 0) and rows["U2"]["canceled"] is None
+    empty = tmp_path / "empty.json"
+    empty.write_text(json.dumps({"message": "nothing"}))
+    assert read_bookings_extract(spark, str(empty)).count() == 0
+    s = tmp_path / "shifts.json"
+    s.write_text(json.dumps({"data": [{"shiftUid": "S1", "donorVMode": "FALSE"}, {"shiftUid": "S2"}]}))
+    got = [(r["shiftUid"], r["exportRow"]) for r in read_shifts_extract(spark, str(s), 100).orderBy("exportRow").collect()]
+    assert got == [("S1", 100), ("S2", 101)]
