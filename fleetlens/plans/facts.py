@@ -12,11 +12,12 @@ customer charge whose booking, van and city are known. The rules, in order:
 6. normalised plate of a known van;
 7. customer in one of the served cities.
 
-Plan shape: the activity rows and the bookings are both hash-partitioned on
-the booking id for one sort-merge join (or the smaller side is broadcast
-when its size allows); the dedupe aggregates on (booking id, booked time)
-and reuses that partitioning, so no second shuffle of the activity rows
-happens. Plate fixes and vans are
+Plan shape: rules 1, 3 and 4 only need the activity rows, and rule 2 drops
+whole (booking, time) groups, so the dedupe runs before the bookings join
+as an aggregation that combines map-side (a hot booking or a large group of
+copies never reaches a reducer whole). Bookings are collapsed to one row
+per uid the same way; the join then meets at most one row per key on each
+side, and AQE splits a skewed join partition if one remains. Plate fixes and vans are
 dimension tables joined by broadcast after their size is checked.
 """
 
@@ -38,10 +39,6 @@ SESSION_COLUMNS = [
 ]
 
 _ACTIVITY_COLUMNS = ["shift_uid", "operator_uid", "customer_uid", "raw_plate", "kwh"]
-_BOOKING_COLUMNS = [
-    "city", "customer", "booked_ts", "reach_ts", "soc_start_raw", "soc_end_raw", "canceled",
-    "cancel_penalty", "subscription", "lat", "lon",
-]
 
 
 # --------------------------------------------------------------------------- dimensions
@@ -71,16 +68,16 @@ def van_table(vehicles: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
 
 
 def booking_dim(bookings: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    """The booking-level session columns, one row per delivered booking row.
+    """One row per booking uid with the booking-level session columns.
 
-    Re-delivered bookings are identical copies, so they are not de-duplicated
-    here (that would cost a shuffle and a sort of every booking): the few
-    extra join rows they produce are equal and collapse in the
-    (booking, booked time) dedupe that follows the join."""
+    Re-delivered bookings are identical copies; they are collapsed here, by
+    an aggregation that combines map-side, so even a uid delivered a
+    million times reaches the join as one row and the join can never emit
+    all pairs of copies."""
     b = bookings.select(
         "uid", "firstName", "lastName", "fromTime", "optChargeStartTime", "optBatteryBeforeChrg",
         "optBatteryAfterChrg", "canceled", "cancelledPenalty", "subscriptionName", "location",
-    )
+    ).dropDuplicates(["uid"])
     reach = C.reach_ts("optChargeStartTime", cfg)
     return b.select(
         F.col("uid").alias("b_uid"),
@@ -127,22 +124,32 @@ def _is_dated(cfg: FleetConfig):
 
 # --------------------------------------------------------------------------- session fact
 
-def matched_activities(feeds: Feeds, cfg: FleetConfig = DEFAULT, city_first: bool = True) -> DataFrame:
-    """Completed, dated activities joined with their booking's columns. With
-    ``city_first`` the city rule is applied to the bookings before the join:
-    it removes whole (booking, time) groups, so it commutes with the dedupe
-    and shrinks the join input."""
-    acts = activities(feeds.shifts, cfg).filter(_is_completed(cfg) & _is_dated(cfg))
-    dim = booking_dim(feeds.bookings, cfg)
-    if city_first:
-        dim = dim.filter(F.col("city").isNotNull())
-    return acts.join(dim, acts["booking_uid"] == dim["b_uid"], "inner").drop("b_uid")
+def dated_activities(shifts: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Completed activities with a usable booked time."""
+    return activities(shifts, cfg).filter(_is_completed(cfg) & _is_dated(cfg))
+
 
+def first_per_booking_time(acts: DataFrame) -> DataFrame:
+    """One row per (booking, booked time): the earliest exported activity.
 
-def first_per_booking_time(matched: DataFrame) -> DataFrame:
-    """One row per (booking, booked time): the earliest exported activity."""
-    return first_by(matched, ["booking_uid", "actual_ts"], "export_row",
-                    ["export_row", *_ACTIVITY_COLUMNS, *_BOOKING_COLUMNS])
+    Runs before the bookings join: the aggregate combines map-side, so a
+    booking exported many times (or a hot group of copies) is reduced to
+    one row per task before any shuffle, and the join that follows sees at
+    most one activity per (booking, booked time)."""
+    return first_by(acts, ["booking_uid", "actual_ts"], "export_row", ["export_row", *_ACTIVITY_COLUMNS])
+
+
+def with_bookings(deduped: DataFrame, bookings: DataFrame, cfg: FleetConfig = DEFAULT,
+                  city_first: bool = True) -> DataFrame:
+    """Join de-duplicated activities with their booking's columns (inner:
+    an activity whose booking id matches no booking is dropped). With
+    ``city_first`` the city rule is applied to the bookings before the join;
+    it removes whole (booking, time) groups, so the result is the same and
+    the join input shrinks."""
+    dim = booking_dim(bookings, cfg)
+    if city_first:
+        dim = dim.filter(F.col("city").isNotNull())
+    return deduped.join(dim, deduped["booking_uid"] == dim["b_uid"], "inner").drop("b_uid")
 
 
 def finish_candidates(deduped: DataFrame, plate_fixes: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
@@ -154,8 +161,8 @@ def finish_candidates(deduped: DataFrame, plate_fixes: DataFrame, cfg: FleetConf
 def session_candidates(feeds: Feeds, cfg: FleetConfig = DEFAULT, city_first: bool = True) -> DataFrame:
     """Rows that pass every session rule except the known-van rule, with the
     normalised plate."""
-    deduped = first_per_booking_time(matched_activities(feeds, cfg, city_first))
-    return finish_candidates(deduped, feeds.plate_fixes, cfg)
+    deduped = first_per_booking_time(dated_activities(feeds.shifts, cfg))
+    return finish_candidates(with_bookings(deduped, feeds.bookings, cfg, city_first), feeds.plate_fixes, cfg)
 
 
 def with_vans(cands: DataFrame, vehicles: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:

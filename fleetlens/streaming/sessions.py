@@ -3,14 +3,13 @@
 Shift activities land as files in export order; a Structured Streaming query
 reads them and runs each micro-batch through ``foreachBatch``:
 
-1. completed, dated activities are joined with the (static) bookings;
-2. within the batch, the earliest exported row per (booking, booked time)
-   is kept;
-3. keys already claimed by an earlier batch are removed with an anti-join
+1. within the batch, the earliest exported completed, dated activity per
+   (booking, booked time) is kept, and joined with the (static) bookings;
+2. keys already claimed by an earlier batch are removed with an anti-join
    against the dedupe ledger, read only for the batch's date range;
-4. the batch's new keys are written to the ledger, and the rows that pass
+3. the batch's new keys are written to the ledger, and the rows that pass
    the remaining rules (energy, plate, van, city) to the session table;
-5. per-date counts of the new sessions are written as daily deltas.
+4. per-date counts of the new sessions are written as daily deltas.
 
 Every write goes to a folder named by the batch id and overwrites it, so a
 batch replayed after a failure produces the same files: with the query's
@@ -82,8 +81,8 @@ def process_batch(batch: DataFrame, batch_id: int, static: Feeds, paths: Session
                   cfg: FleetConfig = DEFAULT) -> None:
     """Apply one micro-batch of shift activities (see module docstring)."""
     spark = batch.sparkSession
-    feeds = Feeds(shifts=batch, bookings=static.bookings, vehicles=static.vehicles, plate_fixes=static.plate_fixes)
-    deduped = facts.first_per_booking_time(facts.matched_activities(feeds, cfg)).persist()
+    deduped = facts.with_bookings(
+        facts.first_per_booking_time(facts.dated_activities(batch, cfg)), static.bookings, cfg).persist()
     try:
         bounds = deduped.agg(F.min("actual_ts").alias("lo"), F.max("actual_ts").alias("hi")).first()
         fresh = deduped
