@@ -188,15 +188,15 @@ def operator_daily(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- vans
 
 def soc_by_vehicle(spark: SparkSession, root: str) -> DataFrame:
-    return fleet.soc_by_vehicle(_sessions(spark, root))
+    return fleet.soc_by_vehicle(_shared_sessions(spark, root))
 
 
 def soc_overall(spark: SparkSession, root: str) -> DataFrame:
-    return fleet.soc_overall(fleet.soc_by_vehicle(_sessions(spark, root)))
+    return fleet.soc_overall(cut_lineage(fleet.soc_by_vehicle(_shared_sessions(spark, root))))
 
 
 def soc_by_city(spark: SparkSession, root: str) -> DataFrame:
-    return fleet.soc_by_city(_sessions(spark, root))
+    return fleet.soc_by_city(_shared_sessions(spark, root))
 
 
 def soc_median_approx(spark: SparkSession, root: str) -> DataFrame:

@@ -87,33 +87,35 @@ def share_within(df: DataFrame, n: str, keys: Sequence[str], name: str = "pct",
     return df.withColumn(name, pct(F.col(n), total, places))
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
-    """Exact median of ``value`` per ``keys`` (mean of the two middle values
-    for an even count; NULL when a group has no value), one row per group
-    that has any row.
-
-    Built from a value histogram: rows are first counted per (keys, value)
-    with partial aggregation, so a group holding a third of all rows is
-    reduced map-side to its distinct values; a running count over the sorted
-    distinct values then finds the middle ranks. No group's raw values are
-    ever gathered in one place.
+def exact_medians(df: DataFrame, keys: Sequence[str], values: dict[str, str]) -> DataFrame:
+    """Exact medians of several columns per ``keys`` in one pass: ``values``
+    maps an output name to an input column. The median of an even count is
+    the mean of the two middle values. One row per group with at least one
+    non-NULL value in any of the columns (left-join it to the groups to give
+    the others NULL).
+
+    Built from a value histogram: rows are unpivoted to (keys, measure,
+    value) and counted per distinct value with partial aggregation, so a
+    group holding a third of all rows is reduced map-side to its distinct
+    values; a running count over the sorted distinct values then finds the
+    middle ranks. No group's raw values are ever gathered in one place.
     """
-    groups = df.select(*keys).distinct()
-    hist = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
-    by_value = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("__cum", F.sum("__c").over(by_value)).withColumn(
-        "__n", F.sum("__c").over(Window.partitionBy(*keys)))
-    lo_rank = F.floor((F.col("__n") + 1) / 2)
-    hi_rank = F.floor(F.col("__n") / 2) + 1
-    med = hist.groupBy(*keys).agg(
-        ((F.min(F.when(F.col("__cum") >= lo_rank, F.col(value)))
-          + F.min(F.when(F.col("__cum") >= hi_rank, F.col(value)))) / 2).alias(out))
-    return groups.join(med, [groups[k].eqNullSafe(med[k]) for k in keys], "left").select(
-        *[groups[k] for k in keys], out)
-
-
-# English weekday names, dow 1 = Monday .. 7 = Sunday.
-WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+    items = F.array(*[F.struct(F.lit(out).alias("__m"), F.col(c).cast("double").alias("__v"))
+                      for out, c in values.items()])
+    long = df.select(*keys, F.inline(items)).filter(F.col("__v").isNotNull())
+    part = [*keys, "__m"]
+    hist = long.groupBy(*part, "__v").agg(F.count(F.lit(1)).alias("__c"))
+    by_value = Window.partitionBy(*part).orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.withColumn("__cum", F.sum("__c").over(by_value)).withColumn("__n", F.sum("__c").over(Window.partitionBy(*part)))
+    lo = F.min(F.when(F.col("__cum") >= F.floor((F.col("__n") + 1) / 2), F.col("__v")))
+    hi = F.min(F.when(F.col("__cum") >= F.floor(F.col("__n") / 2) + 1, F.col("__v")))
+    med = hist.groupBy(*part).agg(((lo + hi) / 2).alias("__med"))
+    return med.groupBy(*keys).agg(*[F.max(F.when(F.col("__m") == out, F.col("__med"))).alias(out) for out in values])
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
+    """Exact median of one column per ``keys`` (see ``exact_medians``)."""
+    return exact_medians(df, keys, {out: value})
 
 
 def weekday_calendar(spark: SparkSession) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.config import DEFAULT, FleetConfig
 from fleetlens.functions import columns as C
-from fleetlens.operators.core import best_and_worst, exact_median, flag_counts
+from fleetlens.operators.core import best_and_worst, exact_medians, flag_counts
 from fleetlens.plans.facts import VMODE_FACT_SQL, van_table
 from fleetlens.plans.km import KM_LONG_SQL
 from fleetlens.plans.sqltext import T15_SQL, over_sessions
@@ -30,10 +30,9 @@ def _soc_stats(df: DataFrame, key: str) -> DataFrame:
     for side, c in (("start", "soc_start"), ("end", "soc_end")):
         aggs += [F.max(c).alias(f"{side}_max"), F.min(c).alias(f"{side}_min"), F.avg(c).alias(f"{side}_mean")]
     stats = soc.groupBy(key).agg(*aggs)
-    starts = exact_median(soc, [key], "soc_start", "start_median")
-    ends = exact_median(soc, [key], "soc_end", "end_median")
+    medians = exact_medians(soc, [key], {"start_median": "soc_start", "end_median": "soc_end"})
     # van and city are never NULL in the session fact, so a plain key join is exact
-    out = stats.join(starts, key).join(ends, key)
+    out = stats.join(medians, key, "left")
     return out.select(key, "start_max", "start_min", "start_mean", "start_median",
                       "end_max", "end_min", "end_mean", "end_median")
 

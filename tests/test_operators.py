@@ -15,7 +15,8 @@ def test_exact_median_matches_brute_force(spark):
     rows += [("odd", v) for v in (5.0, 1.0, 3.0)]
     rows += [("nulls", None), ("nulls", None), ("one", 4.5), ("mixed", None), ("mixed", 8.0), ("mixed", 9.0)]
     df = spark.createDataFrame(rows, "k string, v double")
-    got = {r["k"]: r["m"] for r in exact_median(df, ["k"], "v", "m").collect()}
+    med = exact_median(df, ["k"], "v", "m")
+    got = {r["k"]: r["m"] for r in df.select("k").distinct().join(med, "k", "left").collect()}
     want = {}
     for k in {k for k, _ in rows}:
         vals = [v for kk, v in rows if kk == k and v is not None]
