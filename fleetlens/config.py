@@ -32,6 +32,9 @@ class FleetConfig:
     wall_unit_prefix: str = "WU_"
     # Plate suffix some operators type for a replacement van.
     plate_suffix: str = "_R"
+    # Literal text corrections inside plates, (wrong, right), applied after
+    # upper-casing; whole-value corrections come from the plate fix table.
+    plate_text_fixes: tuple[tuple[str, str], ...] = ()
     # Day band for the day/night split: [day_start_hour, night_start_hour).
     day_start_hour: int = 8
     night_start_hour: int = 20

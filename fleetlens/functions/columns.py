@@ -77,9 +77,13 @@ def soc_repair(c: Column | str) -> Column:
 
 
 def normalise_plate(c: Column | str, cfg: FleetConfig) -> Column:
-    """Upper-case the plate and remove one trailing suffix ('_R'). The plate
-    fix table is applied by the caller as a join."""
-    return F.regexp_replace(F.upper(col(c)), re.escape(cfg.plate_suffix) + "$", "")
+    """Upper-case the plate, apply the configured literal text corrections
+    and remove one trailing suffix ('_R'). The plate fix table is applied by
+    the caller as a join."""
+    plate = F.upper(col(c))
+    for wrong, right in cfg.plate_text_fixes:
+        plate = F.replace(plate, F.lit(wrong), F.lit(right))
+    return F.regexp_replace(plate, re.escape(cfg.plate_suffix) + "$", "")
 
 
 def city_of_state(c: Column | str, cfg: FleetConfig) -> Column:

@@ -215,6 +215,10 @@ def vehicle_utilisation(spark: SparkSession, root: str) -> DataFrame:
     return fleet.vehicle_utilisation(_sessions(spark, root))
 
 
+def vehicle_share(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.vehicle_share(_sessions(spark, root))
+
+
 def vehicle_min_max(spark: SparkSession, root: str) -> DataFrame:
     return fleet.vehicle_min_max(_sessions(spark, root))
 

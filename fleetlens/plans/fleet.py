@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.config import DEFAULT, FleetConfig
 from fleetlens.functions import columns as C
-from fleetlens.operators.core import best_and_worst, exact_medians, flag_counts
+from fleetlens.operators.core import best_and_worst, exact_medians, flag_counts, share_within
 from fleetlens.plans.facts import VMODE_FACT_SQL, van_table
 from fleetlens.plans.km import KM_LONG_SQL
 from fleetlens.plans.sqltext import T15_SQL, over_sessions
@@ -109,6 +109,12 @@ def vehicle_utilisation(sessions: DataFrame) -> DataFrame:
     )
 
 
+def vehicle_share(sessions: DataFrame) -> DataFrame:
+    """Each van's share of all sessions (2 places)."""
+    counts = sessions.groupBy("epod").agg(F.count(F.lit(1)).alias("sessions"))
+    return share_within(counts, "sessions", [], name="share_pct")
+
+
 def vehicle_min_max(sessions: DataFrame) -> DataFrame:
     """Van with the most and with the fewest sessions per active day."""
     picked = best_and_worst(_per_day(sessions), "epod", "per_day", ("most", "fewest"))
@@ -284,3 +290,9 @@ SELECT epod, min(actual_date) AS first_date, max(actual_date) AS last_date, coun
        date_diff('day', min(actual_date), max(actual_date)) + 1 - count(DISTINCT actual_date) AS idle_days
 FROM a GROUP BY epod
 """)
+
+
+VEHICLE_SHARE_SQL = over_sessions("""
+, c AS (SELECT epod, count(*) AS sessions FROM session_fact GROUP BY epod)
+SELECT epod, sessions, round_even(100.0 * sessions / sum(sessions) OVER (), 2) AS share_pct FROM c
+""")

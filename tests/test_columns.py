@@ -106,3 +106,10 @@ def test_pct_zero_divisor_is_null(spark):
     df = spark.createDataFrame([(1, 0)], "a bigint, b bigint")
     assert df.select(C.pct("a", "b")).first()[0] is None
     assert df.select(F.lit(1)).first()[0] == 1
+
+
+def test_plate_text_fixes(spark):
+    from fleetlens.config import FleetConfig
+
+    cfg = FleetConfig(plate_text_fixes=(("AB0IC", "AB01C"),))
+    assert one(spark, C.normalise_plate("v", cfg), "ab0ic1_r") == "AB01C1"

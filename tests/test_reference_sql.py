@@ -78,6 +78,7 @@ CASES = {
     "km_sheet_audit": (jobs.km_sheet_audit, km.KM_SHEET_AUDIT_SQL),
     "arrival_lead_distribution": (jobs.arrival_lead_distribution, punctuality.ARRIVAL_LEAD_DISTRIBUTION_SQL),
     "van_idle_days": (jobs.van_idle_days, fleet.VAN_IDLE_DAYS_SQL),
+    "vehicle_share": (jobs.vehicle_share, fleet.VEHICLE_SHARE_SQL),
 }
 
 _CONNECTIONS = {}
