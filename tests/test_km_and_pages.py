@@ -13,8 +13,11 @@ SHEET_SCHEMA = ("sheet_id bigint, sheet_name string, row_no int, name string, nu
                 "days array<struct<header:string,km:string>>, total string")
 
 
+def d(header, km_text):
+    return {"header": header, "km": km_text}
+
+
 def sheets(spark):
-    d = lambda h, k: {"header": h, "km": k}
     return spark.createDataFrame([
         (1, "km_02.csv", 0, "E-POD 1", "AB01C1",
          [d("1/2", "10"), d(" 2/2 ", "-"), d("29/2", "5.5"), d("13/13", "7"), d("3/2", ""), d("4/2", None),
