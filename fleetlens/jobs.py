@@ -490,3 +490,49 @@ def export_reports(spark: SparkSession, root: str, out_dir: str | None = None) -
     for m in manifest[1:]:
         out = out.unionByName(m)
     return out
+
+
+# --------------------------------------------------------------------------- publishing runs
+
+def publish_dir(spark: SparkSession, name: str) -> str:
+    """Where a publishing run writes: the session setting
+    ``fleetlens.output.dir`` if given, else a fresh folder under the shared
+    checkpoint folder (one per run, so a reader of an earlier run's output is
+    never disturbed)."""
+    import uuid
+
+    from fleetlens.storage import shared_dir
+
+    base = spark.conf.get("fleetlens.output.dir", None) or f"{shared_dir(spark)}/published"
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def publish_session_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Build the session fact (failing on empty feeds), write it partitioned
+    by month with the unknown-van rejects beside it, return the table."""
+    return session_fact(spark, root, out_dir=publish_dir(spark, "sessions"))
+
+
+def publish_daily_kpi(spark: SparkSession, root: str) -> DataFrame:
+    """Daily KPI table, also written as a CSV file with header."""
+    return daily_kpi(spark, root, out_dir=publish_dir(spark, "daily_kpi"))
+
+
+def publish_km_long(spark: SparkSession, root: str) -> DataFrame:
+    """Long kilometre fact, written as a table and returned from it."""
+    return km_long(spark, root, out_dir=publish_dir(spark, "km"))
+
+
+def publish_booking_records(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest booking pages: records, page and record quarantine written."""
+    return ingest_booking_pages(spark, root, out_dir=publish_dir(spark, "booking_pages"))
+
+
+def publish_shift_records(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest drivers-shifts pages: records, page and record quarantine written."""
+    return ingest_shift_pages(spark, root, out_dir=publish_dir(spark, "shift_pages"))
+
+
+def publish_bookings_table(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all fetched booking records into a persisted bookings table."""
+    return upsert_bookings(spark, root, table_path=publish_dir(spark, "bookings_table"))
