@@ -45,3 +45,21 @@ def test_km_stream_equals_batch(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     _land(sheets, "sheet_id", landing, 2, lambda: km_stream.start_km_stream(spark, f"{landing}/*", sheets.schema, out))
     assert_frames_match(km_stream.km_table(spark, out).toPandas(), jobs.km_long(spark, root).toPandas())
+
+
+def test_replayed_batch_is_idempotent(spark, tmp_path):
+    """A micro-batch run again with the same id (as after a failure between
+    its writes and the checkpoint commit) leaves the output unchanged."""
+    root = data_root("sf0.001")
+    shifts = read_table(spark, root, "driver_shifts")
+    static = Feeds.load(spark, root)
+    paths = session_stream.SessionStreamPaths(str(tmp_path / "out"))
+    lo, hi = shifts.agg(F.min("exportRow"), F.max("exportRow")).first()
+    mid = (lo + hi) // 2
+    first, second = shifts.filter(F.col("exportRow") <= mid), shifts.filter(F.col("exportRow") > mid)
+    session_stream.process_batch(first, 0, static, paths)
+    session_stream.process_batch(second, 1, static, paths)
+    session_stream.process_batch(second, 1, static, paths)  # replay
+    got = session_stream.session_table(spark, paths.root)
+    want = jobs.session_fact(spark, root)
+    assert_frames_match(got.select(*want.columns).toPandas(), want.toPandas())
