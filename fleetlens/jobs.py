@@ -461,11 +461,10 @@ def export_reports(spark: SparkSession, root: str, out_dir: str | None = None) -
     keys kept). Returns one row per file: report, path, rows.
 
     ``out_dir`` defaults to the session setting ``fleetlens.export.dir``,
-    else ``exports`` under the shared checkpoint folder."""
+    else a fresh folder of this run (see ``publish_dir``)."""
     from fleetlens.sinks import write_csv
-    from fleetlens.storage import shared_dir
 
-    out_dir = out_dir or spark.conf.get("fleetlens.export.dir", None) or f"{shared_dir(spark)}/exports"
+    out_dir = out_dir or spark.conf.get("fleetlens.export.dir", None) or publish_dir(spark, "exports")
     sessions, vmode = _shared_sessions(spark, root), _vmode(spark, root)
     day_table = daily.daily_kpi(sessions, vmode)
     stats = _operator_stats(spark, root)
@@ -483,13 +482,8 @@ def export_reports(spark: SparkSession, root: str, out_dir: str | None = None) -
     for name, df in reports.items():
         path = f"{out_dir}/{name}"
         write_csv(df, path)
-        written = spark.read.option("header", True).csv(path)
-        manifest.append(written.select(F.lit(name).alias("report"), F.lit(path).alias("path")).groupBy("report", "path")
-                        .agg(F.count(F.lit(1)).alias("rows")))
-    out = manifest[0]
-    for m in manifest[1:]:
-        out = out.unionByName(m)
-    return out
+        manifest.append((name, path, spark.read.option("header", True).csv(path).count()))
+    return spark.createDataFrame(manifest, "report string, path string, rows bigint")
 
 
 # --------------------------------------------------------------------------- publishing runs
