@@ -181,6 +181,14 @@ def station_usage(spark: SparkSession, root: str) -> DataFrame:
     return operator_reports.station_usage(_vmode(spark, root))
 
 
+def operator_handover_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return operator_reports.operator_handover_gaps(read_table(spark, root, "driver_shifts"))
+
+
+def station_wait_profile(spark: SparkSession, root: str) -> DataFrame:
+    return operator_reports.station_wait_profile(_vmode(spark, root))
+
+
 def operator_daily(spark: SparkSession, root: str) -> DataFrame:
     return operator_reports.operator_daily(_sessions(spark, root), _vmode(spark, root))
 

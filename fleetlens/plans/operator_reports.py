@@ -246,3 +246,58 @@ OPERATOR_STATS_TOTAL_SQL = _operator_stats_total_sql()
 SHIFT_HOURS_BY_OPERATOR_SQL = _shift_hours_by_operator_sql()
 STATION_USAGE_SQL = _station_usage_sql()
 OPERATOR_DAILY_SQL = _operator_daily_sql()
+
+
+def operator_handover_gaps(shifts: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Per shift: distinct activity times (booked time of customer charges,
+    start of self charges), first and last, and the longest gap between
+    consecutive activities in minutes (NULL with fewer than two), to find
+    idle time inside shifts. The window is partitioned by shift, so it only
+    ever holds one shift's distinct activity times."""
+    is_v = F.col("donorVMode") == cfg.v_mode_flag
+    ts = F.when(is_v, C.parse_local_ts("selfChargeStart")).otherwise(C.parse_local_ts("bookingFromTime"))
+    acts = shifts.select(F.col("shiftUid").alias("shift_uid"), "exportRow", "driverUid", ts.alias("ts")).filter(
+        F.col("ts").isNotNull())
+    times = acts.select("shift_uid", "ts").distinct()
+    prev = F.lag("ts").over(Window.partitionBy("shift_uid").orderBy("ts"))
+    gaps = times.withColumn("gap_min", F.timestamp_diff("SECOND", prev, F.col("ts")) / 60.0)
+    per_shift = gaps.groupBy("shift_uid").agg(
+        F.count(F.lit(1)).alias("activities"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.max("gap_min").alias("longest_gap_min"))
+    owner = acts.groupBy("shift_uid").agg(
+        F.min(F.struct("exportRow", "driverUid")).getField("driverUid").alias("operator_uid"))
+    return per_shift.join(owner, "shift_uid").select(
+        "shift_uid", "operator_uid", "activities", "first_ts", "last_ts", "longest_gap_min")
+
+
+OPERATOR_HANDOVER_GAPS_SQL = f"""
+WITH a AS (
+    SELECT shiftUid AS shift_uid, exportRow, driverUid,
+           CASE WHEN donorVMode = 'TRUE' THEN {parse_ts_sql("selfChargeStart")}
+                ELSE {parse_ts_sql("bookingFromTime")} END AS ts
+    FROM driver_shifts
+), t AS (SELECT DISTINCT shift_uid, ts FROM a WHERE ts IS NOT NULL),
+g AS (SELECT shift_uid, ts, date_diff('second', lag(ts) OVER (PARTITION BY shift_uid ORDER BY ts), ts) / 60.0 AS gap_min
+      FROM t)
+SELECT g.shift_uid, o.operator_uid, count(*) AS activities, min(ts) AS first_ts, max(ts) AS last_ts,
+       max(gap_min) AS longest_gap_min
+FROM g JOIN (SELECT shift_uid, arg_min(driverUid, exportRow) AS operator_uid FROM a WHERE ts IS NOT NULL GROUP BY shift_uid) o
+  ON o.shift_uid = g.shift_uid
+GROUP BY g.shift_uid, o.operator_uid
+"""
+
+
+def station_wait_profile(vmode: DataFrame) -> DataFrame:
+    """Self charges per station and hour of day: charges, real charges and
+    mean minutes, to plan wall-unit capacity."""
+    return vmode.groupBy("station", F.hour("actual_ts").alias("hour")).agg(
+        F.min("station_type").alias("station_type"), F.count(F.lit(1)).alias("charges"),
+        F.count_if("real_charge").alias("real_charges"), F.avg("self_charge_min").alias("mean_min"))
+
+
+STATION_WAIT_PROFILE_SQL = f"""
+WITH vm AS ({VMODE_FACT_SQL})
+SELECT station, hour(actual_ts) AS hour, min(station_type) AS station_type, count(*) AS charges,
+       count(*) FILTER (WHERE real_charge) AS real_charges, avg(self_charge_min) AS mean_min
+FROM vm GROUP BY station, hour(actual_ts)
+"""

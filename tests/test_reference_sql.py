@@ -79,6 +79,8 @@ CASES = {
     "arrival_lead_distribution": (jobs.arrival_lead_distribution, punctuality.ARRIVAL_LEAD_DISTRIBUTION_SQL),
     "van_idle_days": (jobs.van_idle_days, fleet.VAN_IDLE_DAYS_SQL),
     "vehicle_share": (jobs.vehicle_share, fleet.VEHICLE_SHARE_SQL),
+    "operator_handover_gaps": (jobs.operator_handover_gaps, operator_reports.OPERATOR_HANDOVER_GAPS_SQL),
+    "station_wait_profile": (jobs.station_wait_profile, operator_reports.STATION_WAIT_PROFILE_SQL),
 }
 
 _CONNECTIONS = {}
