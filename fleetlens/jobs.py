@@ -497,15 +497,20 @@ def export_reports(spark: SparkSession, root: str, out_dir: str | None = None) -
 # --------------------------------------------------------------------------- publishing runs
 
 def publish_dir(spark: SparkSession, name: str) -> str:
-    """Where a publishing run writes: the session setting
-    ``fleetlens.output.dir`` if given, else a fresh folder under the shared
-    checkpoint folder (one per run, so a reader of an earlier run's output is
-    never disturbed)."""
+    """Where a publishing run writes: under the session setting
+    ``fleetlens.output.dir`` if given, else under the shared checkpoint
+    folder, else under the session's warehouse folder; always a fresh folder
+    per run, so a reader of an earlier run's output is never disturbed."""
     import uuid
 
     from fleetlens.storage import shared_dir
 
-    base = spark.conf.get("fleetlens.output.dir", None) or f"{shared_dir(spark)}/published"
+    base = spark.conf.get("fleetlens.output.dir", None)
+    if not base:
+        try:
+            base = f"{shared_dir(spark)}/published"
+        except RuntimeError:
+            base = f"{spark.conf.get('spark.sql.warehouse.dir')}/fleetlens_published"
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
