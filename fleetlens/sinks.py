@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -30,3 +31,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a (small, aggregated) report as CSV with a header row. Key
     columns stay in the file; one file per report keeps downloads simple."""
     df.coalesce(1).write.mode(mode).option("header", True).csv(path)
+
+
+def read_sessions_between(spark: SparkSession, path: str, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Sessions of a published, month-partitioned session table with
+    ``lo <= actual_date <= hi`` (dates). The month filter on the partition
+    column prunes whole month folders before any file is opened; the date
+    filter then reaches the Parquet scan."""
+    months = (F.col("actual_month") >= lo.strftime("%Y-%m")) & (F.col("actual_month") <= hi.strftime("%Y-%m"))
+    table = spark.read.parquet(path)
+    return table.filter(months & F.col("actual_date").between(F.lit(lo), F.lit(hi))).drop("actual_month")

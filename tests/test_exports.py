@@ -27,3 +27,19 @@ def test_session_fact_written_partitioned(spark, tmp_path):
     assert any(name.startswith("actual_month=") for name in os.listdir(os.path.join(out, "session_fact")))
     assert os.path.isdir(os.path.join(out, "rejects_unknown_vehicle"))
     assert_frames_match(written.toPandas(), jobs.session_fact(spark, root).toPandas())
+
+
+def test_published_sessions_prune_months(spark, tmp_path):
+    import datetime as dt
+
+    from fleetlens.sinks import read_sessions_between
+
+    root = data_root("sf0.001")
+    out = str(tmp_path / "warehouse")
+    jobs.session_fact(spark, root, out_dir=out)
+    lo, hi = dt.date(2024, 7, 10), dt.date(2024, 8, 20)
+    got = read_sessions_between(spark, os.path.join(out, "session_fact"), lo, hi)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(actual_month" in plan
+    want = jobs.session_fact(spark, root).filter(f"actual_date BETWEEN '{lo}' AND '{hi}'")
+    assert_frames_match(got.select(*want.columns).toPandas(), want.toPandas())
