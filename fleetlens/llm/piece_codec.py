@@ -10,11 +10,11 @@ to the same text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -25,9 +25,9 @@ SPACE = "▁"
 #: A run of spaces with what follows up to the next space; a line break stands alone.
 UNITS = regex.compile(r" *[^ \n]+| +|\n")
 #: Texts that are cut into units together.
-STEP_TEXTS = 500
-#: Units whose ids a worker remembers.
-CACHE_UNITS = 300_000
+STEP_TEXTS = 1000
+#: Units whose ids a worker remembers for each variant.
+CACHE_UNITS = 150_000
 
 
 @dataclass(frozen=True)
@@ -67,8 +67,8 @@ WIDTHS = (8, 12, 16, 24, 48)
 class Merger:
     """Merges many units at a time: each row of a matrix is the agenda of one unit."""
 
-    def __init__(self, vocabulary: Vocabulary, dropout: float, key: int):
-        self.key, self.skip_below = key, int(dropout * 2**32)
+    def __init__(self, vocabulary: Vocabulary, dropout: float = 0.0):
+        self.skip_below = int(dropout * 2**32)
         self.ids, self.bytes_at = vocabulary.ids, vocabulary.bytes_at
         ranks = vocabulary.ranks
         self.id_of_rank = np.array([self.ids[p] for p in sorted(ranks, key=ranks.get)], np.int64)
@@ -92,7 +92,7 @@ class Merger:
         found[real] = rank
         return found
 
-    def merge(self, units: list[str]) -> list[bytes]:
+    def merge(self, units: list[str], key: int = 0) -> list[bytes]:
         """For each unit, in which spaces are written as ``SPACE``, its ids as bytes of 32-bit numbers."""
         found: list[bytes] = [b""] * len(units)
         size = np.fromiter(map(len, units), np.int64, len(units))
@@ -100,17 +100,17 @@ class Merger:
         alone = np.flatnonzero(group == len(WIDTHS))
         for rows in [*(np.flatnonzero(group == g) for g in range(len(WIDTHS))), *alone[:, None]]:
             if len(rows):
-                self._merge_rows([units[i] for i in rows], rows, found)
+                self._merge_rows([units[i] for i in rows], rows, key, found)
         return found
 
-    def _merge_rows(self, units: list[str], line: np.ndarray, found: list[bytes]) -> None:
+    def _merge_rows(self, units: list[str], line: np.ndarray, key: int, found: list[bytes]) -> None:
         width = max(2, *map(len, units))
         padded = np.frombuffer("".join([u.ljust(width, "\0") for u in units]).encode("utf-32-le"), np.uint32)
         letters, which = np.unique(padded, return_inverse=True)
         # A character without a piece of its own is kept as a negative number until the end.
         ids = np.array([self.ids.get(chr(c), -1 - int(c)) for c in letters])[which].reshape(-1, width)
         size = np.fromiter(map(len, units), np.int64, len(units))
-        salt = np.fromiter([xxhash.xxh64_intdigest(u, self.key) for u in units], np.uint64, len(units))
+        salt = np.fromiter([xxhash.xxh64_intdigest(u, key) for u in units], np.uint64, len(units))
         pair = np.tile(np.arange(width - 1), len(units))
         ranks = self._rank(ids[:, :-1].ravel(), ids[:, 1:].ravel(), np.repeat(salt, width - 1), pair).reshape(-1, width - 1)
         while len(ids):
@@ -158,25 +158,26 @@ class Merger:
 class UnitIds(dict):
     """Ids of units under one key, as bytes of 32-bit numbers."""
 
-    def __init__(self, vocabulary: Vocabulary, dropout: float, key: int):
+    def __init__(self, merger: Merger, key: int):
         super().__init__()
-        self.merger, self.sign = Merger(vocabulary, dropout, key), np.array([vocabulary.bytes_at[b] for b in SPACE.encode()], "<i4").tobytes()
+        self.merger, self.key = merger, key
+        self.sign = np.array([merger.bytes_at[b] for b in SPACE.encode()], "<i4").tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self) > CACHE_UNITS:
             self.clear()
         units = [UNITS.findall(" " + t) if t else [] for t in texts]
         new = list(set().union(*units).difference(self))
         # The space sign itself is no piece of text: it is spelt in bytes.
         plain = [u for u in new if SPACE not in u]
-        self.update(zip(plain, self.merger.merge([u.replace(" ", SPACE) for u in plain])))
+        self.update(zip(plain, self.merger.merge([u.replace(" ", SPACE) for u in plain], self.key)))
         for u in new:
             if SPACE in u:
-                self[u] = self.sign.join(self.merger.merge([p.replace(" ", SPACE) for p in u.split(SPACE)]))
-        return [np.frombuffer(b"".join(map(self.__getitem__, u)), "<i4") for u in units]
+                self[u] = self.sign.join(self.merger.merge([p.replace(" ", SPACE) for p in u.split(SPACE)], self.key))
+        return [b"".join(map(self.__getitem__, u)) for u in units]
 
 
-def decode_ids(ids: np.ndarray, raw: tuple[bytes, ...]) -> str:
+def decode_ids(ids: Sequence[int], raw: tuple[bytes, ...]) -> str:
     """The text of some ids; the space that encoding puts in front goes."""
     return b"".join([raw[i] for i in ids]).decode()[1:]
 
@@ -192,17 +193,21 @@ def encode_pieces(model: str, text_col: str, key_col: str, spark, dropout: float
     # The vocabulary has the size of the model file, whatever the corpus.
     shared = spark.sparkContext.broadcast(Vocabulary.load(model))
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        found = [UnitIds(shared.value, dropout, seed * variants + v) for v in range(variants)]
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        merger = Merger(shared.value, dropout)
+        found = [UnitIds(merger, seed * variants + v) for v in range(variants)]
         for texts, variant in batches:
-            out = [None] * len(texts)
-            for v, unit_ids in enumerate(found):
-                rows = np.flatnonzero(variant == v)
-                for part in np.array_split(rows, len(rows) // STEP_TEXTS + 1):
-                    for row, ids in zip(part, unit_ids.encode([texts.iat[i] for i in part])):
+            variant = variant.to_numpy(zero_copy_only=False)
+            out: list[bytes] = [b""] * len(texts)
+            for start in range(0, len(texts), STEP_TEXTS):
+                part = texts.slice(start, STEP_TEXTS).to_pylist()
+                for v, unit_ids in enumerate(found):
+                    rows = np.flatnonzero(variant[start : start + STEP_TEXTS] == v)
+                    for row, ids in zip(rows + start, unit_ids.encode([part[i] for i in rows])):
                         out[row] = ids
-            yield pd.Series(out, dtype="object")
+            ends = np.cumsum([0, *map(len, out)]) // 4
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(out), "<i4")))
 
     return encode(F.col(text_col), F.pmod(F.xxhash64(F.lit(seed), F.col(key_col)), F.lit(variants)).cast("int"))
 
@@ -211,10 +216,10 @@ def decode_pieces(model: str, ids_col: str, spark) -> Column:
     """The text of an array of ids; an empty one for null or no ids."""
     shared = spark.sparkContext.broadcast(Vocabulary.load(model).raw)
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pd.Series(["" if ids is None else decode_ids(ids, shared.value) for ids in batch], dtype="object")
+            yield pa.array([decode_ids(ids.as_py() or [], shared.value) for ids in batch], pa.string())
 
     return decode(F.col(ids_col))
 
