@@ -48,31 +48,40 @@ class LanguageModel:
         return (0.0,) * len(self.languages)
 
 
+#: Letters a-z in lower case; white space for other ASCII characters. The rest is looked at word by word.
+TO_LETTERS = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
+
+
 class WordScores(dict):
     """Rows of ``table`` for words of texts: summed scores of the word's letter runs, and how many runs it has."""
 
     def __init__(self, model: LanguageModel):
         super().__init__()
         self.model, self.letters = model, regex.compile(LETTERS).findall
-        self.table = np.zeros((1024, len(model.languages) + 1))
+        self.table, self.new = np.zeros((0, len(model.languages) + 1)), []
 
     def __missing__(self, word: bytes) -> int:
-        row = len(self)
-        if row == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        runs = self.letters(word.decode().lower())
-        if runs:
-            self.table[row] = [*map(sum, zip(*map(self.model.word_score, runs))), len(runs)]
+        row = self[word] = len(self)
+        if word.isascii():
+            self.new.append((*self.model.word_score(word.decode()), 1))
         else:
-            self.table[row] = 0
-        self[word] = row
+            runs = self.letters(word.decode().lower())
+            scores = map(sum, zip(*map(self.model.word_score, runs))) if runs else (0,) * len(self.model.languages)
+            self.new.append((*scores, len(runs)))
         return row
 
     def predict(self, text: bytes | None) -> tuple[str, float]:
         if len(self) > CACHE_WORDS:
             self.clear()
-        words = (text or b"").split()
+            self.table = self.table[:0]
+        words = (text or b"").translate(TO_LETTERS).split()
         rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        if self.new:
+            used = len(self) - len(self.new)
+            if len(self) > len(self.table):
+                self.table = np.concatenate([self.table[:used], np.zeros((len(self), self.table.shape[1]))])
+            self.table[used : len(self)] = self.new
+            self.new = []
         *sums, runs = self.table[rows].sum(axis=0)
         if not runs or not sums:
             return UNKNOWN, 0.0
