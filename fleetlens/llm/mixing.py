@@ -84,10 +84,10 @@ def mix_sources(
     )
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("preference")).alias("preferred"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = source_targets(sizes.drop("preferred"), weights, share, most_copies).join(sizes.select("source", (F.col("preferred") / F.col("source_size")).alias("mean")), "source")
+    plan = source_targets(sizes.drop("preferred"), weights, share, most_copies).join(sizes.select("source", F.try_divide("preferred", "source_size").alias("mean")), "source")
     plan = saved(plan.withColumn("whole", F.floor(rate + 1e-12)).withColumn("part", F.greatest(rate - F.col("whole"), F.lit(0.0))))
 
-    chance = F.least(F.col("part") * F.col("preference") / F.col("mean"), F.lit(1 - 1e-9))
+    chance = F.least(F.col("part") * F.try_divide("preference", "mean"), F.lit(1 - 1e-9))
     rank = F.when(F.col("part") > 1e-12, F.col("u") / (1 - F.col("u")) * (1 - chance) / chance)
     ranked = sized.join(plan, "source").withColumn("rank", rank).withColumn("range", F.floor(F.col("rank") / (1 + F.col("rank")) * RANGES))
 
