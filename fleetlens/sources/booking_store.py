@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.sources.api_pages import latest_bookings
+from fleetlens.storage import existing_table
 
 
 class BookingStore:
@@ -23,10 +24,7 @@ class BookingStore:
         self.path = path.rstrip("/")
 
     def _snapshots(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception:
-            return None
+        return existing_table(self.spark, self.path)
 
     def latest_version(self, below: int | None = None) -> int | None:
         snaps = self._snapshots()

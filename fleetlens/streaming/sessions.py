@@ -31,6 +31,7 @@ from fleetlens.config import DEFAULT, FleetConfig
 from fleetlens.functions import columns as C
 from fleetlens.plans import facts
 from fleetlens.sources.tables import Feeds
+from fleetlens.storage import existing_table
 
 DAILY_STREAM_COUNTS = ["d_sessions", "delay", "t15", "t30", "on_time", "subscriber", "adhoc"]
 
@@ -58,14 +59,6 @@ class SessionStreamPaths:
         return f"{self.root}/_checkpoint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def _daily_counts(sessions: DataFrame, cfg: FleetConfig) -> DataFrame:
     flag = C.t30_flag("booked_ts", "reach_ts", cfg)
     return sessions.groupBy(F.col("actual_date").alias("date")).agg(
@@ -86,8 +79,9 @@ def process_batch(batch: DataFrame, batch_id: int, static: Feeds, paths: Session
     try:
         bounds = deduped.agg(F.min("actual_ts").alias("lo"), F.max("actual_ts").alias("hi")).first()
         fresh = deduped
-        if bounds["lo"] is not None and _exists(spark, paths.ledger):
-            claimed = spark.read.parquet(paths.ledger).filter(
+        ledger = existing_table(spark, paths.ledger)
+        if bounds["lo"] is not None and ledger is not None:
+            claimed = ledger.filter(
                 (F.col("batch_id") < batch_id)
                 & F.col("actual_date").between(F.lit(bounds["lo"].date()), F.lit(bounds["hi"].date()))
             ).select("booking_uid", "actual_ts")
