@@ -9,6 +9,8 @@ it. Jobs that publish a table take an output folder.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from fleetlens.plans import bookings as booking_plans
 from fleetlens.plans import customers, daily, facts, filters, fleet, km, operator_reports, punctuality, quality
 from fleetlens.sources import api_pages
 from fleetlens.sources.tables import Feeds, read_table
-from fleetlens.storage import cut_lineage
+from fleetlens.storage import cut_lineage, shared_dir
 
 
 def _sessions(spark: SparkSession, root: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
@@ -243,6 +245,10 @@ def vehicle_monthly(spark: SparkSession, root: str) -> DataFrame:
     return fleet.vehicle_monthly(_sessions(spark, root))
 
 
+def period_headlines(spark: SparkSession, root: str, flt: filters.SessionFilter | None = None) -> DataFrame:
+    return fleet.period_headlines(_sessions(spark, root), flt or filters.SessionFilter())
+
+
 def van_idle_days(spark: SparkSession, root: str) -> DataFrame:
     return fleet.van_idle_days(_sessions(spark, root), _vmode(spark, root), read_table(spark, root, "vehicles"))
 
@@ -277,6 +283,10 @@ def subscription_kwh_by_city(spark: SparkSession, root: str) -> DataFrame:
     return customers.subscription_kwh(_sessions(spark, root), by_city=True)
 
 
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_retention(_sessions(spark, root))
+
+
 def geo_points(spark: SparkSession, root: str) -> DataFrame:
     return customers.geo_points(_sessions(spark, root))
 
@@ -496,22 +506,22 @@ def export_reports(spark: SparkSession, root: str, out_dir: str | None = None) -
 
 # --------------------------------------------------------------------------- publishing runs
 
-def publish_dir(spark: SparkSession, name: str) -> str:
-    """Where a publishing run writes: under the session setting
-    ``fleetlens.output.dir`` if given, else under the shared checkpoint
-    folder, else under the session's warehouse folder; always a fresh folder
-    per run, so a reader of an earlier run's output is never disturbed."""
-    import uuid
-
-    from fleetlens.storage import shared_dir
-
+def output_root(spark: SparkSession) -> str:
+    """Where publishing runs write: the folder in the session setting
+    ``fleetlens.output.dir`` if given, else one under the shared checkpoint folder,
+    else one under the session's warehouse folder."""
     base = spark.conf.get("fleetlens.output.dir", None)
     if not base:
         try:
             base = f"{shared_dir(spark)}/published"
         except RuntimeError:
             base = f"{spark.conf.get('spark.sql.warehouse.dir')}/fleetlens_published"
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return base.rstrip("/")
+
+
+def publish_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run, so a reader of an earlier run's output is never disturbed."""
+    return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def publish_session_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -541,5 +551,6 @@ def publish_shift_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_bookings_table(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all fetched booking records into a persisted bookings table."""
-    return upsert_bookings(spark, root, table_path=publish_dir(spark, "bookings_table"))
+    """Merge all fetched booking records into the persisted bookings table of this
+    feed folder. The table stays in one place, so later runs meet the earlier rows."""
+    return upsert_bookings(spark, root, table_path=f"{output_root(spark)}/bookings_table-{hashlib.md5(root.encode()).hexdigest()[:12]}")

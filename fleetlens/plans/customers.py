@@ -3,15 +3,18 @@ per-customer activity."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.config import DEFAULT, FleetConfig
 from fleetlens.functions import columns as C
-from fleetlens.operators.core import best_and_worst, share_within, sorted_distinct, weekday_calendar
+from fleetlens.operators.core import best_and_worst, share_within, sorted_distinct
 from fleetlens.plans.sqltext import T15_SQL, over_sessions
 
 
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
+
 def _subscribed(sessions: DataFrame) -> DataFrame:
     return sessions.filter(F.col("subscription").isNotNull()).withColumn("type", C.sub_type("subscription"))
 
@@ -31,18 +34,12 @@ def subscription_by_weekday(sessions: DataFrame) -> DataFrame:
         F.date_add(F.lit("2024-01-01").cast("date"), F.col("dow") - 1)).alias("day"), "type", "n", "pct")
 
 
-def subscription_by_weekday_wide(sessions: DataFrame, max_types: int = 1000) -> DataFrame:
-    """Weekday x plan-type matrix of session counts, zeros filled, weekdays
-    without subscribed sessions included. The type list is collected once
-    (it is a small set of plan names, checked against ``max_types``) and given
-    to ``pivot`` explicitly."""
-    long = subscription_by_weekday(sessions)
-    types = [r["type"] for r in long.select("type").distinct().orderBy("type").limit(max_types + 1).collect()]
-    if len(types) > max_types:
-        raise ValueError(f"more than {max_types} subscription types; use subscription_by_weekday (long form)")
-    wide = long.groupBy("dow").pivot("type", types).agg(F.first("n"))
-    cal = weekday_calendar(sessions.sparkSession)
-    return cal.join(wide, "dow", "left").na.fill(0, subset=types).orderBy("dow")
+def subscription_by_weekday_wide(sessions: DataFrame) -> DataFrame:
+    """Plan-type x weekday matrix of session counts, zeros filled. Plans are the
+    rows, so there may be any number of them under any name."""
+    dow = C.dow("actual_date")
+    days = [F.count_if(dow == i).alias(day) for i, day in enumerate(WEEKDAYS, 1)]
+    return _subscribed(sessions).groupBy("type").agg(*days).orderBy("type")
 
 
 def subscription_kwh(sessions: DataFrame, by_city: bool = False) -> DataFrame:
@@ -149,3 +146,29 @@ SELECT customer_uid, arg_min_null(customer, export_row) AS customer, count(*) AS
        count(*) FILTER (WHERE canceled) AS canceled, avg(kwh) AS mean_kwh, list_sort(list(DISTINCT city)) AS cities
 FROM session_fact GROUP BY customer_uid
 """)
+
+
+def customer_retention(sessions: DataFrame) -> DataFrame:
+    """Per city and month: customers and subscribers, and how many of them have a
+    session (a subscribed one) in the next month in any city. For the last month of
+    the data this isn't known, and the columns on returns are NULL."""
+    month = F.trunc("actual_date", "month").alias("month")
+    subscribed = F.max(F.col("subscription").isNotNull())
+    in_city = sessions.filter(F.col("customer_uid").isNotNull()).groupBy("customer_uid", "city", month).agg(subscribed.alias("subscribed"))
+    came = in_city.groupBy("customer_uid", F.add_months("month", -1).alias("month")).agg(F.max("subscribed").alias("subscribed_next"))
+    counts = in_city.join(came, ["customer_uid", "month"], "left").groupBy("city", "month").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count("subscribed_next").alias("returned"),
+        F.count_if("subscribed").alias("subscribers"),
+        F.count_if(F.col("subscribed") & F.col("subscribed_next")).alias("subscribers_returned"),
+    )
+    known = F.col("month") < F.max("month").over(Window.partitionBy())
+
+    def pct(part: str, whole: str) -> Column:
+        return F.when(known, F.try_divide(F.col(part) * 100.0, F.col(whole))).alias(f"{part}_pct")
+
+    return counts.select(
+        "city", F.year("month").alias("year"), F.month("month").alias("month"),
+        "customers", F.when(known, F.col("returned")).alias("returned"), pct("returned", "customers"),
+        "subscribers", F.when(known, F.col("subscribers_returned")).alias("subscribers_returned"), pct("subscribers_returned", "subscribers"),
+    )

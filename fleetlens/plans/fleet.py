@@ -16,6 +16,7 @@ from fleetlens.config import DEFAULT, FleetConfig
 from fleetlens.functions import columns as C
 from fleetlens.operators.core import best_and_worst, exact_medians, flag_counts, share_within
 from fleetlens.plans.facts import VMODE_FACT_SQL, van_table
+from fleetlens.plans.filters import SessionFilter
 from fleetlens.plans.km import KM_LONG_SQL
 from fleetlens.plans.sqltext import T15_SQL, over_sessions
 
@@ -156,6 +157,23 @@ def vehicle_monthly(sessions: DataFrame) -> DataFrame:
     )
 
 
+def period_headlines(sessions: DataFrame, flt: SessionFilter) -> DataFrame:
+    """Mean energy per session and mean sessions per van over the filter's date range
+    (one row, there even without sessions), and for each ISO week and month in it."""
+    date = F.col("actual_date")
+    periods = F.array(*[F.struct(F.lit(name).alias("period"), start.cast("date").alias("period_start")) for name, start in (
+        ("range", F.lit(flt.lo)), ("week", F.date_trunc("week", date)), ("month", F.trunc(date, "month")))])
+    per_van = flt.apply(sessions).select("epod", "kwh", F.inline(periods)).groupBy("period", "period_start", "epod").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("kwh").alias("kwh"), F.count("kwh").alias("measured"))
+    whole_range = sessions.sparkSession.range(1).select(
+        F.lit("range"), F.lit(flt.lo), F.lit(None).cast("string"), F.lit(0).cast("bigint"), F.lit(None).cast("double"), F.lit(0).cast("bigint"))
+    totals = per_van.union(whole_range).groupBy("period", "period_start").agg(
+        F.sum("sessions").alias("sessions"), F.count("epod").alias("vans"), F.try_divide(F.sum("kwh"), F.sum("measured")).alias("mean_kwh"))
+    return totals.select(
+        "period", "period_start", "sessions", "vans", C.round_half_even("mean_kwh", 2).alias("mean_kwh"),
+        C.round_half_even(F.try_divide("sessions", "vans"), 2).alias("sessions_per_van"))
+
+
 def vehicle_scorecard(vehicles: DataFrame, sessions: DataFrame, km_long: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """One row per van of the van list, with zeros for vans without sessions
     or kilometres."""

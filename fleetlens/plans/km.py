@@ -30,7 +30,7 @@ def header_date(header: Column, year: int) -> Column:
 def cell_km(km: Column) -> Column:
     """Cell text -> kilometres: '-' is a day without trips (0); other text is
     read as a number; empty or non-numeric cells give NULL."""
-    return F.when(F.trim(km) == "-", F.lit(0.0)).otherwise(C.to_number(km))
+    return F.when(km == "-", F.lit(0.0)).otherwise(C.to_number(km))
 
 
 def _is_summary(name: Column) -> Column:
@@ -43,13 +43,18 @@ def km_long(sheets: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
     year = cfg.km_year
     entries = F.transform("days", lambda e: F.struct(header_date(e["header"], year).alias("d"), cell_km(e["km"]).alias("km")))
     valid = F.filter(entries, lambda e: e["d"].isNotNull() & e["km"].isNotNull())
-    per_date = F.transform(
-        F.array_distinct(F.transform(valid, lambda e: e["d"])),
-        lambda d: F.struct(
-            d.alias("km_date"),
-            F.aggregate(F.filter(valid, lambda e: e["d"] == d), F.lit(0.0), lambda acc, e: acc + e["km"]).alias("km"),
-        ),
-    )
+
+    def sums(cells: Column) -> Column:
+        return F.transform(
+            F.array_distinct(F.transform(cells, lambda e: e["d"])),
+            lambda d: F.struct(
+                d.alias("km_date"),
+                F.aggregate(F.filter(cells, lambda e: e["d"] == d), F.lit(0.0), lambda acc, e: acc + e["km"]).alias("km"),
+            ),
+        )
+
+    # Bound as the one element of an array, the cells are parsed once a row and not once a date.
+    per_date = F.transform(F.array(valid), sums)[0]
     rows = sheets.filter(~_is_summary(F.col("name"))).select(
         "sheet_id", "row_no", F.col("name").alias("epod_name"), F.col("number").alias("plate"),
         F.explode(per_date).alias("cell"),
@@ -62,7 +67,7 @@ def km_sheet_audit(sheets: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
     headers, '-' cells, dropped cells and whether a total column exists."""
     year = cfg.km_year
     summary = _is_summary(F.col("name"))
-    dash = F.size(F.filter("days", lambda e: F.trim(e["km"]) == "-"))
+    dash = F.size(F.filter("days", lambda e: e["km"] == "-"))
     dropped = F.size(F.filter("days", lambda e: header_date(e["header"], year).isNotNull() & cell_km(e["km"]).isNull()))
     per_sheet = sheets.groupBy("sheet_id").agg(
         F.min("sheet_name").alias("sheet_name"),
@@ -109,15 +114,11 @@ def km_matrix_long(vehicle_day: DataFrame, by_date: DataFrame) -> DataFrame:
     return vans.unionByName(totals).unpivot(["epod", "date"], metrics, "metric", "value")
 
 
-def km_matrix(vehicle_day: DataFrame, by_date: DataFrame, max_dates: int = 1000) -> DataFrame:
-    """(epod, metric) x date matrix. Date columns are ordered as dates and
-    named 'yyyy-MM-dd'; the list is collected once and checked against
-    ``max_dates`` before the explicit pivot."""
+def km_matrix(vehicle_day: DataFrame, by_date: DataFrame) -> DataFrame:
+    """(epod, metric) x date matrix. Date columns are ordered as dates and named
+    'yyyy-MM-dd'; sheet headers are read in one year, so there are 366 at most."""
     long = km_matrix_long(vehicle_day, by_date).withColumn("day", F.date_format("date", "yyyy-MM-dd"))
-    days = [r["day"] for r in by_date.select(F.date_format("date", "yyyy-MM-dd").alias("day")).distinct()
-            .orderBy("day").limit(max_dates + 1).collect()]
-    if len(days) > max_dates:
-        raise ValueError(f"more than {max_dates} dates; use km_matrix_long")
+    days = [r["day"] for r in by_date.select(F.date_format("date", "yyyy-MM-dd").alias("day")).distinct().orderBy("day").collect()]
     wide = long.groupBy("epod", "metric").pivot("day", days).agg(F.first("value"))
     order = F.when(F.col("epod") == "Total", 1).otherwise(0)
     return wide.orderBy(order, "epod", "metric")
@@ -148,7 +149,7 @@ WITH e AS (
     SELECT sheet_id, row_no, epod_name, plate,
            CASE WHEN regexp_full_match(trim(d.header), '[0-9]{1,2}/[0-9]{1,2}')
                 THEN CAST(try_strptime(trim(d.header) || '/2024', '%d/%m/%Y') AS DATE) END AS km_date,
-           CASE WHEN trim(d.km) = '-' THEN 0.0 ELSE TRY_CAST(d.km AS DOUBLE) END AS km
+           CASE WHEN d.km = '-' THEN 0.0 ELSE TRY_CAST(d.km AS DOUBLE) END AS km
     FROM e
 )
 SELECT sheet_id, row_no, epod_name, plate, km_date, sum(km) AS km
@@ -193,9 +194,9 @@ WITH e AS (
 ), cells AS (
     SELECT sheet_id,
            count(DISTINCT h) FILTER (WHERE dt IS NULL) AS bad_headers,
-           count(*) FILTER (WHERE trim(km_text) = '-') AS dash_cells,
+           count(*) FILTER (WHERE km_text = '-') AS dash_cells,
            count(*) FILTER (WHERE lower(name) IS DISTINCT FROM 'total' AND dt IS NOT NULL
-                            AND (km_text IS NULL OR (trim(km_text) <> '-' AND TRY_CAST(km_text AS DOUBLE) IS NULL)))
+                            AND (km_text IS NULL OR (km_text <> '-' AND TRY_CAST(km_text AS DOUBLE) IS NULL)))
                AS dropped_cells
     FROM c GROUP BY sheet_id
 ), r AS (

@@ -11,6 +11,7 @@ from conftest import data_root
 from feeds import booking, make_feeds, shift
 from fleetlens import jobs
 from fleetlens.plans import customers, facts, fleet, punctuality
+from fleetlens.plans.filters import SessionFilter
 
 
 @pytest.fixture(scope="module")
@@ -63,8 +64,41 @@ def test_subscription_extremes_tie(small):
 
 
 def test_weekday_wide_fills_zeros(small):
-    got = {r["dow"]: r for r in customers.subscription_by_weekday_wide(small).collect()}
-    assert len(got) == 7 and got[1]["GoldMonthly"] == 1 and got[2]["GoldMonthly"] == 0
+    got = {r["type"]: r for r in customers.subscription_by_weekday_wide(small).collect()}
+    assert got["GoldMonthly"]["Monday"] == 1 and got["GoldMonthly"]["Tuesday"] == 0
+
+
+def test_weekday_wide_takes_any_plan_names(small):
+    names = ["Gold", "gold", "Gold.Plus", "day", "type", "a`b", *map(str, range(1100))]
+    plans = small.limit(1).withColumn("subscription", F.explode(F.array(*map(F.lit, names))))
+    got = {r["type"]: r["Monday"] for r in customers.subscription_by_weekday_wide(plans).collect()}
+    assert got == {n: 1 for n in names}
+
+
+def test_period_headlines(small):
+    """Two vans: one with two sessions in one week, one with a session in the next month."""
+    rows = small.limit(1).select("*", F.posexplode(F.array(*[F.struct(F.lit(d).cast("date").alias("d"), F.lit(e).alias("e"), F.lit(k).cast("double").alias("k")) for d, e, k in (
+        ("2024-07-29", "A", 10), ("2024-07-31", "A", None), ("2024-08-05", "B", 5.01), ("2024-09-01", "B", 99))])))
+    rows = rows.withColumns({"actual_date": F.col("col.d"), "epod": F.col("col.e"), "kwh": F.col("col.k")})
+    span = SessionFilter(lo=dt.date(2024, 7, 30), hi=dt.date(2024, 8, 31))
+    got = {tuple(r) for r in fleet.period_headlines(rows, span).collect()}
+    d = dt.date
+    assert got == {
+        ("range", d(2024, 7, 30), 2, 2, 5.01, 1.0),
+        ("week", d(2024, 7, 29), 1, 1, None, 1.0), ("week", d(2024, 8, 5), 1, 1, 5.01, 1.0),
+        ("month", d(2024, 7, 1), 1, 1, None, 1.0), ("month", d(2024, 8, 1), 1, 1, 5.01, 1.0),
+    }
+    nothing = SessionFilter(lo=d(2020, 1, 1), hi=d(2020, 1, 2))
+    assert [tuple(r) for r in fleet.period_headlines(rows, nothing).collect()] == [("range", d(2020, 1, 1), 0, 0, None, None)]
+
+
+def test_customer_retention(small):
+    """x returns with a plan, y without one; z is seen in the last month only."""
+    visits = [("x", "Delhi", "2024-12-03", "G"), ("x", "Delhi", "2024-12-09", None), ("x", "Noida", "2025-01-02", "H"),
+              ("y", "Delhi", "2024-12-05", "G"), ("y", "Delhi", "2025-01-05", None), ("z", "Delhi", "2025-01-07", None), (None, "Delhi", "2024-12-05", "G")]
+    rows = small.sparkSession.createDataFrame(visits, "customer_uid string, city string, actual_date string, subscription string").withColumn("actual_date", F.to_date("actual_date"))
+    got = {tuple(r) for r in customers.customer_retention(rows).collect()}
+    assert got == {("Delhi", 2024, 12, 2, 2, 100.0, 2, 1, 50.0), ("Noida", 2025, 1, 1, None, None, 1, None, None), ("Delhi", 2025, 1, 2, None, None, 0, None, None)}
 
 
 def test_empty_session_reports(spark, small):
