@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.language_id import predict_languages, train_languages
@@ -40,8 +40,12 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets of each document: counts of the three base kinds, a digest of their places, and all places."""
     found = find_secrets(documents(spark, sf_dir).select("doc_id", "text"))
     base = [r.kind for r in RULES[:3]]
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base]
-    digest = F.sha2(written(F.filter("secrets", lambda s: s["kind"].isin(base))), 256)
+
+    def of(kinds: list[str]) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(kinds))
+
+    counts = [F.size(of([k])).cast("long").alias(f"n_{k}") for k in base]
+    digest = F.sha2(written(of(base)), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), written(F.col("secrets")).alias("spans"))
 
 
