@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ GRAM = 5
 #: Added to the log10 frequency of an entry that a language lacks, below its rarest one.
 ABSENT = -1.0
 #: Words whose scores a worker remembers.
-CACHE_WORDS = 300_000
+CACHE_WORDS = 100_000
 
 
 @dataclass(frozen=True)
@@ -127,10 +127,12 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
-    def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scores = WordScores(shared.value)
-        for batch in texts:
-            yield pd.DataFrame([scores.predict(t) for t in batch], columns=["lang", "score"])
+        for texts in batches:
+            # Only one text at a time is copied out of the batch.
+            found = [scores.predict(t.as_py()) for t in texts]
+            yield pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang", "score"])
 
     return predict(F.col(text_col).cast("binary"))

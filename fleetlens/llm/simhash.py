@@ -18,7 +18,7 @@ from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,10 +54,11 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
 
 
 def with_fingerprint(docs: DataFrame, text: str, shingle: int, name: str) -> DataFrame:
-    @F.pandas_udf("long")
-    def simhash(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series([fingerprint(x, shingle) for x in batch], dtype="int64")
+    @F.arrow_udf("long")
+    def simhash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            # Only one text at a time is copied out of the batch.
+            yield pa.array([fingerprint(t.as_py(), shingle) for t in texts], pa.int64())
 
     return docs.withColumn(name, simhash(F.col(text).cast("binary")))
 
@@ -132,15 +133,15 @@ def close_fingerprints(codes: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) between the ids of ``codes`` (id, code; codes distinct) that
     connect all codes at ``max_bits`` or fewer differing bits."""
 
-    def search(batch: pd.DataFrame) -> pd.DataFrame:
-        fixed = batch[["mask", "pattern"]].to_numpy(np.int64)
+    def search(batch: pa.Table) -> pa.Table:
+        fixed = np.column_stack([batch["mask"].to_numpy(), batch["pattern"].to_numpy()])
         order = np.lexsort((fixed[:, 1], fixed[:, 0]))
         new = np.r_[True, (fixed[order][1:] != fixed[order][:-1]).any(axis=1)]
-        group = np.empty(len(batch), np.int64)
+        group = np.empty(len(fixed), np.int64)
         group[order] = np.cumsum(new)
-        a, b = close_links(group, batch["code"].to_numpy(np.int64).view(np.uint64), max_bits)
-        ids = batch["id"].to_numpy(np.int64)
-        return pd.DataFrame({"a": ids[a], "b": ids[b]})
+        a, b = close_links(group, batch["code"].to_numpy().view(np.uint64), max_bits)
+        ids = batch["id"].to_numpy()
+        return pa.table({"a": ids[a], "b": ids[b]})
 
     spark = codes.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), codes.count() * (max_bits + 1) // TASK_ROWS + 1)
@@ -154,7 +155,7 @@ def close_fingerprints(codes: DataFrame, max_bits: int) -> DataFrame:
         can_cut = bin(min(masks, key=lambda m: bin(m).count("1"))).count("1") < 52 and not large.isEmpty()
         ready = groups.join(large, ["mask", "pattern"], "left_anti") if can_cut else groups
         task = F.pmod(F.xxhash64("mask", "pattern"), F.lit(tasks))
-        found = ready.groupBy(task.alias("task")).applyInPandas(search, "a long, b long")
+        found = ready.groupBy(task.alias("task")).applyInArrow(search, "a long, b long")
         links = found if links is None else links.unionByName(found)
         if not can_cut:
             return links
