@@ -122,6 +122,10 @@ def arrival_lead_distribution(spark: SparkSession, root: str) -> DataFrame:
     return punctuality.arrival_lead_distribution(_sessions(spark, root))
 
 
+def late_arrival_causes(spark: SparkSession, root: str) -> DataFrame:
+    return punctuality.late_arrival_causes(_sessions(spark, root), read_table(spark, root, "bookings"), _vmode(spark, root))
+
+
 def cancellations(spark: SparkSession, root: str) -> DataFrame:
     return punctuality.cancellations(_sessions(spark, root))
 
@@ -156,8 +160,9 @@ def operator_avg_by_city(spark: SparkSession, root: str) -> DataFrame:
     return operator_reports.operator_avg_by_city(_sessions(spark, root), _names(spark, root))
 
 
-def _operator_stats(spark: SparkSession, root: str) -> DataFrame:
-    sessions, vmode = _shared_sessions(spark, root), _vmode(spark, root)
+def _operator_stats(spark: SparkSession, root: str, sessions: DataFrame | None = None) -> DataFrame:
+    sessions = sessions if sessions is not None else _shared_sessions(spark, root)
+    vmode = _vmode(spark, root)
     shifts = facts.shift_fact(read_table(spark, root, "driver_shifts"), sessions, vmode)
     return operator_reports.operator_stats(sessions, vmode, shifts, _names(spark, root))
 
@@ -315,6 +320,7 @@ def daily_kpi(spark: SparkSession, root: str, out_dir: str | None = None) -> Dat
     if out_dir is not None:
         from fleetlens.sinks import write_csv
 
+        table = cut_lineage(table)
         write_csv(table.orderBy("date"), f"{out_dir}/daily_kpi")
     return table
 
@@ -484,8 +490,8 @@ def export_reports(spark: SparkSession, root: str, out_dir: str | None = None) -
 
     out_dir = out_dir or spark.conf.get("fleetlens.export.dir", None) or publish_dir(spark, "exports")
     sessions, vmode = _shared_sessions(spark, root), _vmode(spark, root)
-    day_table = daily.daily_kpi(sessions, vmode)
-    stats = _operator_stats(spark, root)
+    day_table = cut_lineage(daily.daily_kpi(sessions, vmode))
+    stats = cut_lineage(_operator_stats(spark, root, sessions))
     total = operator_reports.operator_stats_total(stats).select(
         F.lit("Total").alias("operator_uid"), F.lit(None).cast("string").alias("operator"), "*")
     reports = {

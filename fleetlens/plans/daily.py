@@ -18,12 +18,20 @@ from fleetlens.operators.core import best_and_worst, to_long
 from fleetlens.plans.facts import VMODE_FACT_SQL
 from fleetlens.plans.sqltext import T30_SQL, over_sessions
 
-DAILY_METRICS = [
+_METRICS = [
     "d_sessions", "v_sessions", "total", "subscriber", "adhoc", "delay", "t15", "t30", "on_time", "sla_pct",
-    "best_epod_n", "worst_epod_n", "day", "night", "dv_ratio", "wall_unit", "cpo", "gurugram", "noida", "delhi",
+    "best_epod_n", "worst_epod_n", "day", "night", "dv_ratio", "wall_unit", "cpo",
 ]
 _SUMMED = ["d_sessions", "subscriber", "adhoc", "delay", "t15", "t30", "on_time", "day", "night",
-           "gurugram", "noida", "delhi", "v_sessions", "wall_unit", "cpo"]
+           "v_sessions", "wall_unit", "cpo"]
+
+
+def daily_metrics(cfg: FleetConfig = DEFAULT) -> list[str]:
+    """Metric columns of the daily table, one per served city at the end."""
+    return [*_METRICS, *[c.lower() for c in cfg.cities]]
+
+
+DAILY_METRICS = daily_metrics()
 
 
 def _session_counts(cfg: FleetConfig) -> list:
@@ -45,8 +53,9 @@ def _session_counts(cfg: FleetConfig) -> list:
 
 def daily_kpi(sessions: DataFrame, vmode: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """One row per date with sessions or real self charges."""
+    summed = [*_SUMMED, *[c.lower() for c in cfg.cities]]
     per_van = sessions.groupBy(F.col("actual_date").alias("date"), "epod").agg(*_session_counts(cfg))
-    per_van = per_van.select("date", "epod", *[c for c in _SUMMED if c not in ("v_sessions", "wall_unit", "cpo")],
+    per_van = per_van.select("date", "epod", *[c for c in summed if c not in ("v_sessions", "wall_unit", "cpo")],
                              F.lit(0).cast("bigint").alias("v_sessions"), F.lit(0).cast("bigint").alias("wall_unit"),
                              F.lit(0).cast("bigint").alias("cpo"))
     real = vmode.filter("real_charge")
@@ -55,11 +64,11 @@ def daily_kpi(sessions: DataFrame, vmode: DataFrame, cfg: FleetConfig = DEFAULT)
         F.count_if(F.col("station_type") == "Wall Unit").alias("wall_unit"),
         F.count_if(F.col("station_type") == "CPO").alias("cpo"),
     )
-    zeros = [F.lit(0).cast("bigint").alias(c) for c in _SUMMED if c not in ("v_sessions", "wall_unit", "cpo")]
+    zeros = [F.lit(0).cast("bigint").alias(c) for c in summed if c not in ("v_sessions", "wall_unit", "cpo")]
     v = v.select("date", F.lit(None).cast("string").alias("epod"), *zeros, "v_sessions", "wall_unit", "cpo")
     both = per_van.unionByName(v)
     daily = both.groupBy("date").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in _SUMMED],
+        *[F.sum(c).cast("bigint").alias(c) for c in summed],
         F.coalesce(F.max(F.when(F.col("epod").isNotNull(), F.col("d_sessions"))), F.lit(0)).cast("bigint").alias("best_epod_n"),
         F.coalesce(F.min(F.when(F.col("epod").isNotNull(), F.col("d_sessions"))), F.lit(0)).cast("bigint").alias("worst_epod_n"),
     )
@@ -128,9 +137,9 @@ def monthly_kpi(daily: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def daily_kpi_long(daily: DataFrame) -> DataFrame:
+def daily_kpi_long(daily: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """The daily table as (date, metric, value)."""
-    return to_long(daily, ["date"], DAILY_METRICS)
+    return to_long(daily, ["date"], daily_metrics(cfg))
 
 
 def city_daily_kpi(sessions: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.config import DEFAULT, FleetConfig
@@ -114,6 +114,33 @@ def cancellations(sessions: DataFrame, by_city: bool = False) -> DataFrame:
     )
 
 
+def late_arrival_causes(sessions: DataFrame, bookings: DataFrame, vmode: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Late sessions by what the van did before on that day (a customer's
+    charge, a self charge or nothing) and by the time between the end of that
+    and the booked time, in steps of 30 minutes: shows whether self charges
+    make vans late.
+
+    Each van's day is read once in order of time, so a busy van is split by date."""
+    ends = bookings.select(F.col("uid").alias("b_uid"), C.reach_ts("optChargeEndTime", cfg).alias("end")).dropDuplicates(["b_uid"])
+    served = sessions.filter(F.col("reach_ts").isNotNull()).join(ends, F.col("booking_uid") == F.col("b_uid"), "left").select(
+        "plate", F.col("reach_ts").alias("start"), "end", "booked_ts", F.lit(0).alias("self"), "export_row")
+    seconds = F.round(F.col("self_charge_min") * 60).try_cast("decimal(18,6)")
+    charged = vmode.filter(F.col("real_charge") & F.col("plate").isNotNull()).select(
+        "plate", F.col("actual_ts").alias("start"), (F.col("actual_ts") + F.make_dt_interval(secs=seconds)).alias("end"),
+        F.lit(None).cast("timestamp_ntz").alias("booked_ts"), F.lit(1).alias("self"), "export_row")
+    midnight = F.to_date("start").cast("timestamp_ntz")
+    before = Window.partitionBy("plate", F.to_date("start")).orderBy(
+        F.timestamp_diff("MICROSECOND", midnight, F.col("start"))).rangeBetween(Window.unboundedPreceding, -1)
+    activity = F.struct("start", "self", "export_row", "end")
+    seen = served.unionByName(charged).withColumn("last", F.max(activity).over(before))
+    steps = F.floor(F.timestamp_diff("MICROSECOND", F.col("last.end"), F.col("booked_ts")) / F.lit(1.8e9))
+    previous = F.when(F.col("last").isNull(), "none").when(F.col("last.self") == 1, "self").otherwise("customer")
+    counts = seen.filter((F.col("self") == 0) & F.col("booked_ts").isNotNull()).groupBy(
+        previous.alias("previous"), (steps * 30).cast("bigint").alias("gap_from_min")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("booked_ts") < F.col("start")).alias("late"))
+    return counts.withColumn("late_pct", F.col("late") * 100.0 / F.col("sessions"))
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 _T = f", t AS (SELECT *, {T15_SQL} AS t15 FROM session_fact)\n"

@@ -21,14 +21,19 @@ from fleetlens.functions import columns as C
 BOOKINGS = "bookings"
 SHIFTS = "drivers-shifts"
 
+# Follows the body when it is parsed: the parser stops after the first document, so only
+# a body that is one whole document leaves this text in its place.
+_END = "end of page"
+
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Pages with the parsed body, its record array and a rejection reason
     (NULL for ingestible pages): first of http_error, bad_json, no_data."""
-    v = F.try_parse_json("body")
-    data = F.try_variant_get(v, "$.data", "array<variant>")
+    framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f', "{_END}"]')))
+    v = F.when(F.try_variant_get(framed, "$[1]", "string") == _END, framed)
+    data = F.try_variant_get(v, "$[0].data", "array<variant>")
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http_error"))
         .when(F.col("v").isNull(), F.lit("bad_json"))

@@ -74,6 +74,15 @@ def test_page_quarantine_reasons(spark):
     assert got == {2: "http_error", 3: "bad_json", 4: "no_data", 5: "no_data"}
 
 
+def test_text_after_the_document_is_bad_json(spark):
+    """The bodies are broken on purpose."""
+    bodies = ['{"data": []}', ' {"data": []}\n', '{"data": []} xyz', '{"data": []}, {}', '{"data": []}] x', "", "null"]
+    rows = [(i, "bookings", None, 200, b) for i, b in enumerate(bodies)]
+    made = spark.createDataFrame(rows, "page_id bigint, endpoint string, fetched_at timestamp_ntz, http_status int, body string")
+    got = {r["page_id"]: r["reason"] for r in api_pages.page_quarantine(made).collect()}
+    assert got == {2: "bad_json", 3: "bad_json", 4: "bad_json", 5: "bad_json", 6: "no_data"}
+
+
 def test_booking_records_typed(spark):
     got = {(r["page_id"], r["record_no"]): r for r in api_pages.booking_records(pages(spark)).collect()}
     assert sorted(got) == [(1, 0), (1, 4), (7, 0)]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from feeds import booking, make_feeds, shift
 from fleetlens import jobs
-from fleetlens.plans import customers, facts, fleet, punctuality
+from fleetlens.config import FleetConfig
+from fleetlens.plans import customers, daily, facts, fleet, punctuality
 from fleetlens.plans.filters import SessionFilter
 
 
@@ -174,3 +175,26 @@ def test_filter_sessions_lists(spark, small):
     assert SessionFilter(lo=dt.date(2024, 6, 4)).apply(small).count() == 1
     with pytest.raises(ValueError):
         SessionFilter(lo=dt.date(2024, 7, 1), hi=dt.date(2024, 6, 1)).apply(small)
+
+
+def test_late_arrival_causes(spark):
+    """One van's day: a customer, a self charge, a late session, and an early one on the next day."""
+    at = dict(location={"state": "Delhi", "lat": 28.6, "long": 77.2})
+    b = [booking("B1", fromTime="2024-06-03 10:00:00", optChargeStartTime="2024-06-03T04:15:00.000Z", optChargeEndTime="2024-06-03T05:00:00.000Z", **at),
+         booking("B2", fromTime="2024-06-03 10:29:00", optChargeStartTime="2024-06-03T05:30:00.000Z", **at),
+         booking("B3", fromTime="2024-06-03 13:00:00", optChargeStartTime="2024-06-03T07:45:00.000Z", **at),
+         booking("B4", fromTime="2024-06-04 10:00:00", optChargeStartTime="2024-06-04T04:15:00.000Z", **at)]
+    s = [shift(i, bookingUid=x["uid"], bookingFromTime=x["fromTime"]) for i, x in enumerate(b)]
+    s.append(shift(9, donorVMode="TRUE", bookingStatus=None, selfChargeStart="2024-06-03 12:00:00", calcSelfChargeDuration="30"))
+    feeds = make_feeds(spark, s, b)
+    got = punctuality.late_arrival_causes(facts.session_fact(feeds), feeds.bookings, facts.vmode_fact(feeds.shifts, feeds.plate_fixes))
+    assert {tuple(r) for r in got.collect()} == {("none", None, 2, 0, 0.0), ("customer", -30, 1, 1, 100.0), ("self", 30, 1, 1, 100.0)}
+
+
+def test_daily_kpi_with_other_cities(spark):
+    cfg = FleetConfig(state_to_city=(("Haryana", "Gurugram"), ("Punjab", "Mohali")))
+    feeds = make_feeds(spark, [shift(1, bookingUid="B1", bookingFromTime="2024-06-03 10:00:00")],
+                       [booking("B1", location={"state": "Punjab", "lat": 30.7, "long": 76.7})])
+    table = daily.daily_kpi(facts.session_fact(feeds, cfg), facts.vmode_fact(feeds.shifts, feeds.plate_fixes, cfg), cfg)
+    assert [(r["gurugram"], r["mohali"]) for r in table.collect()] == [(0, 1)]
+    assert daily.daily_kpi_long(table, cfg).filter("metric = 'mohali' and value = 1").count() == 1
