@@ -1,6 +1,7 @@
 """Published outputs: CSV exports keep their key columns and a header; the
 session fact table is written partitioned by month and read back equal."""
 
+import calendar
 import os
 
 from compare import assert_frames_match
@@ -12,7 +13,10 @@ def test_export_reports_files(spark, tmp_path):
     out = str(tmp_path / "exports")
     manifest = {r["report"]: r["rows"] for r in jobs.export_reports(spark, data_root("sf0.001"), out).collect()}
     assert set(manifest) == {"subscription_by_weekday", "operator_stats", "daily_kpi", "weekly_kpi", "monthly_kpi"}
-    assert manifest["subscription_by_weekday"] == 7
+    plans = spark.read.option("header", True).option("inferSchema", True).csv(os.path.join(out, "subscription_by_weekday"))
+    assert plans.columns == ["type", *calendar.day_name] and plans.count() == manifest["subscription_by_weekday"]
+    counted = {r["type"]: sum(r[day] for day in calendar.day_name) for r in plans.collect()}
+    assert counted == {r["type"]: r["sessions"] for r in jobs.subscription_mix(spark, data_root("sf0.001")).collect()}
     daily = spark.read.option("header", True).csv(os.path.join(out, "daily_kpi"))
     assert daily.columns[0] == "date" and daily.count() == manifest["daily_kpi"]
     ops = spark.read.option("header", True).csv(os.path.join(out, "operator_stats"))
