@@ -16,7 +16,7 @@ def test_export_reports_files(spark, tmp_path):
     plans = spark.read.option("header", True).option("inferSchema", True).csv(os.path.join(out, "subscription_by_weekday"))
     assert plans.columns == ["type", *calendar.day_name] and plans.count() == manifest["subscription_by_weekday"]
     counted = {r["type"]: sum(r[day] for day in calendar.day_name) for r in plans.collect()}
-    assert counted == {r["type"]: r["sessions"] for r in jobs.subscription_mix(spark, data_root("sf0.001")).collect()}
+    assert counted == {r["type"]: r["n"] for r in jobs.subscription_mix(spark, data_root("sf0.001")).collect()}
     daily = spark.read.option("header", True).csv(os.path.join(out, "daily_kpi"))
     assert daily.columns[0] == "date" and daily.count() == manifest["daily_kpi"]
     ops = spark.read.option("header", True).csv(os.path.join(out, "operator_stats"))
