@@ -2,8 +2,10 @@
 
 ``data_root`` is the folder holding the raw feed tables as
 ``<name>.parquet``. Each job reads the feeds it needs, builds the facts and
-returns the report as a lazy DataFrame; nothing runs until the caller acts on
-it. Jobs that publish a table take an output folder.
+returns the report as a lazy DataFrame. Dimensions are counted and facts that a
+job reads more than once are written while it is built. Session reports take a
+``Scope``: a published session fact to read, and a filter. Jobs that publish a
+table take an output folder.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,41 +22,72 @@ from fleetlens.config import DEFAULT, FleetConfig
 from fleetlens.operators.core import EmptySourceError
 from fleetlens.plans import bookings as booking_plans
 from fleetlens.plans import customers, daily, facts, filters, fleet, km, operator_reports, punctuality, quality
+from fleetlens.sinks import read_sessions_between, write_csv, write_table
 from fleetlens.sources import api_pages
 from fleetlens.sources.tables import Feeds, read_table
 from fleetlens.storage import cut_lineage, shared_dir
 
 
-def _sessions(spark: SparkSession, root: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    return facts.session_fact(Feeds.load(spark, root), cfg)
+@dataclass(frozen=True)
+class Scope:
+    """What a report covers. ``published`` is the folder of a session fact that
+    ``session_fact`` wrote: it is read in place of the raw feeds. ``only`` narrows
+    the sessions; its date range also holds for self charges, shifts and kilometres."""
 
+    published: str | None = None
+    only: filters.SessionFilter | None = None
 
-def _shared_sessions(spark: SparkSession, root: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    """The session fact materialised once in the shared checkpoint folder,
-    for jobs that read it more than once (several aggregates, scalar
-    subqueries): the joins and the dedupe then run once, not per use."""
-    return cut_lineage(_sessions(spark, root, cfg))
+    def in_range(self, df: DataFrame, date: str = "actual_date") -> DataFrame:
+        return self.only.in_range(df, date) if self.only else df
 
+    def without_dates(self) -> Scope:
+        """The same choices over all dates with a year of four digits."""
+        return replace(self, only=self.only and replace(self.only, lo=dt.date(1000, 1, 1), hi=dt.date.max))
 
-def _vmode(spark: SparkSession, root: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    return facts.vmode_fact(read_table(spark, root, "driver_shifts"), read_table(spark, root, "plate_fixes"), cfg)
 
+EVERYTHING = Scope()
 
-def _shifts(spark: SparkSession, root: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    return facts.shift_fact(read_table(spark, root, "driver_shifts"), _sessions(spark, root, cfg), _vmode(spark, root, cfg))
+
+def _sessions(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    if scope.published is None:
+        fact = facts.session_fact(Feeds.load(spark, root))
+    elif scope.only is None:
+        fact = spark.read.parquet(scope.published).drop("actual_month")
+    else:
+        fact = read_sessions_between(spark, scope.published, scope.only.lo, scope.only.hi)
+    return scope.only.apply(fact) if scope.only else fact
+
+
+def _shared_sessions(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """The session fact as a table, for jobs that read it more than once (several
+    aggregates, scalar subqueries): the joins and the dedupe then run once, not per
+    use. A published fact is such a table already."""
+    sessions = _sessions(spark, root, scope)
+    return sessions if scope.published else cut_lineage(sessions)
+
+
+def _vmode(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return scope.in_range(facts.vmode_fact(read_table(spark, root, "driver_shifts"), read_table(spark, root, "plate_fixes")))
+
+
+def _shifts(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """Shifts whose own date is in range, also where they go on after its end."""
+    wide = scope.without_dates()
+    seen = facts.shift_fact(read_table(spark, root, "driver_shifts"), _sessions(spark, root, wide), _vmode(spark, root, wide))
+    return scope.in_range(seen)
 
 
 def _names(spark: SparkSession, root: str) -> DataFrame:
     return facts.operator_names(read_table(spark, root, "driver_shifts"))
 
 
-def _km_long(spark: SparkSession, root: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    return km.km_long(read_table(spark, root, "km_sheets"), cfg)
+def _km_long(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return scope.in_range(km.km_long(read_table(spark, root, "km_sheets")), "km_date")
 
 
-def _daily(spark: SparkSession, root: str, cfg: FleetConfig = DEFAULT, sessions: DataFrame | None = None) -> DataFrame:
-    sessions = sessions if sessions is not None else _shared_sessions(spark, root, cfg)
-    return daily.daily_kpi(sessions, _vmode(spark, root, cfg), cfg)
+def _daily(spark: SparkSession, root: str, scope: Scope = EVERYTHING, sessions: DataFrame | None = None) -> DataFrame:
+    sessions = sessions if sessions is not None else _shared_sessions(spark, root, scope)
+    return daily.daily_kpi(sessions, _vmode(spark, root, scope))
 
 
 # --------------------------------------------------------------------------- facts
@@ -66,8 +100,6 @@ def session_fact(spark: SparkSession, root: str, out_dir: str | None = None, cfg
     fact = facts.session_fact(feeds, cfg)
     if out_dir is None:
         return fact
-    from fleetlens.sinks import write_table
-
     write_table(facts.rejects_unknown_vehicle(feeds, cfg), f"{out_dir}/rejects_unknown_vehicle")
     return write_table(fact, f"{out_dir}/session_fact", partition_by=["actual_month"])
 
@@ -82,280 +114,280 @@ def session_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- punctuality
 
-def punctuality_overall(spark: SparkSession, root: str) -> DataFrame:
-    return punctuality.punctuality_overall(_sessions(spark, root))
+def punctuality_overall(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return punctuality.punctuality_overall(_sessions(spark, root, scope))
 
 
-def punctuality_by_city(spark: SparkSession, root: str) -> DataFrame:
-    return punctuality.punctuality_by_city(_sessions(spark, root))
+def punctuality_by_city(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return punctuality.punctuality_by_city(_sessions(spark, root, scope))
 
 
-def city_best_worst(spark: SparkSession, root: str) -> DataFrame:
-    return punctuality.city_best_worst(_sessions(spark, root))
+def city_best_worst(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return punctuality.city_best_worst(_sessions(spark, root, scope))
 
 
-def punctuality_by_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return punctuality.punctuality_by_weekday(spark, _sessions(spark, root))
+def punctuality_by_weekday(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return punctuality.punctuality_by_weekday(spark, _sessions(spark, root, scope))
 
 
-def punctuality_by_weekday_city(spark: SparkSession, root: str) -> DataFrame:
-    return punctuality.punctuality_by_weekday(spark, _sessions(spark, root), by_city=True)
+def punctuality_by_weekday_city(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return punctuality.punctuality_by_weekday(spark, _sessions(spark, root, scope), by_city=True)
 
 
-def punctuality_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    return punctuality.punctuality_by_hour(_sessions(spark, root))
+def punctuality_by_hour(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return punctuality.punctuality_by_hour(_sessions(spark, root, scope))
 
 
-def punctuality_by_hour_city(spark: SparkSession, root: str) -> DataFrame:
-    return punctuality.punctuality_by_hour(_sessions(spark, root), by_city=True)
+def punctuality_by_hour_city(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return punctuality.punctuality_by_hour(_sessions(spark, root, scope), by_city=True)
 
 
-def peak_weekday_hour(spark: SparkSession, root: str) -> DataFrame:
-    return punctuality.peak_weekday_hour(spark, _shared_sessions(spark, root))
+def peak_weekday_hour(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return punctuality.peak_weekday_hour(spark, _shared_sessions(spark, root, scope))
 
 
-def peak_weekday_hour_city(spark: SparkSession, root: str) -> DataFrame:
-    return punctuality.peak_weekday_hour(spark, _shared_sessions(spark, root), by_city=True)
+def peak_weekday_hour_city(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return punctuality.peak_weekday_hour(spark, _shared_sessions(spark, root, scope), by_city=True)
 
 
-def arrival_lead_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return punctuality.arrival_lead_distribution(_sessions(spark, root))
+def arrival_lead_distribution(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return punctuality.arrival_lead_distribution(_sessions(spark, root, scope))
 
 
 def late_arrival_causes(spark: SparkSession, root: str) -> DataFrame:
     return punctuality.late_arrival_causes(_sessions(spark, root), read_table(spark, root, "bookings"), _vmode(spark, root))
 
 
-def cancellations(spark: SparkSession, root: str) -> DataFrame:
-    return punctuality.cancellations(_sessions(spark, root))
+def cancellations(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return punctuality.cancellations(_sessions(spark, root, scope))
 
 
-def cancellations_by_city(spark: SparkSession, root: str) -> DataFrame:
-    return punctuality.cancellations(_sessions(spark, root), by_city=True)
+def cancellations_by_city(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return punctuality.cancellations(_sessions(spark, root, scope), by_city=True)
 
 
 # --------------------------------------------------------------------------- self charges, shifts, operators
 
-def vmode_fact(spark: SparkSession, root: str) -> DataFrame:
-    return _vmode(spark, root)
+def vmode_fact(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return _vmode(spark, root, scope)
 
 
-def shift_fact(spark: SparkSession, root: str) -> DataFrame:
-    return _shifts(spark, root)
+def shift_fact(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return _shifts(spark, root, scope)
 
 
 def operator_names(spark: SparkSession, root: str) -> DataFrame:
     return _names(spark, root)
 
 
-def operator_city_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return operator_reports.operator_city_matrix(_sessions(spark, root), _names(spark, root))
+def operator_city_matrix(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return operator_reports.operator_city_matrix(_sessions(spark, root, scope), _names(spark, root))
 
 
-def operator_days(spark: SparkSession, root: str) -> DataFrame:
-    return operator_reports.operator_days(_sessions(spark, root), _names(spark, root))
+def operator_days(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return operator_reports.operator_days(_sessions(spark, root, scope), _names(spark, root))
 
 
-def operator_avg_by_city(spark: SparkSession, root: str) -> DataFrame:
-    return operator_reports.operator_avg_by_city(_sessions(spark, root), _names(spark, root))
+def operator_avg_by_city(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return operator_reports.operator_avg_by_city(_sessions(spark, root, scope), _names(spark, root))
 
 
-def _operator_stats(spark: SparkSession, root: str, sessions: DataFrame | None = None) -> DataFrame:
-    sessions = sessions if sessions is not None else _shared_sessions(spark, root)
-    vmode = _vmode(spark, root)
+def _operator_stats(spark: SparkSession, root: str, scope: Scope = EVERYTHING, all_dates: DataFrame | None = None) -> DataFrame:
+    wide = scope.without_dates()
+    sessions = all_dates if all_dates is not None else _shared_sessions(spark, root, wide)
+    vmode = _vmode(spark, root, wide)
     shifts = facts.shift_fact(read_table(spark, root, "driver_shifts"), sessions, vmode)
-    return operator_reports.operator_stats(sessions, vmode, shifts, _names(spark, root))
+    return operator_reports.operator_stats(*map(scope.in_range, (sessions, vmode, shifts)), _names(spark, root))
 
 
-def operator_stats(spark: SparkSession, root: str) -> DataFrame:
-    return _operator_stats(spark, root)
+def operator_stats(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return _operator_stats(spark, root, scope)
 
 
-def operator_stats_total(spark: SparkSession, root: str) -> DataFrame:
-    return operator_reports.operator_stats_total(_operator_stats(spark, root))
+def operator_stats_total(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return operator_reports.operator_stats_total(_operator_stats(spark, root, scope))
 
 
-def operator_stats_long(spark: SparkSession, root: str) -> DataFrame:
-    stats = _operator_stats(spark, root)
+def operator_stats_long(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    stats = _operator_stats(spark, root, scope)
     return operator_reports.operator_stats_long(stats, operator_reports.operator_stats_total(stats))
 
 
-def shift_hours_by_operator(spark: SparkSession, root: str) -> DataFrame:
-    return operator_reports.shift_hours_by_operator(_shifts(spark, root))
+def shift_hours_by_operator(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return operator_reports.shift_hours_by_operator(_shifts(spark, root, scope))
 
 
-def station_usage(spark: SparkSession, root: str) -> DataFrame:
-    return operator_reports.station_usage(_vmode(spark, root))
+def station_usage(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return operator_reports.station_usage(_vmode(spark, root, scope))
 
 
 def operator_handover_gaps(spark: SparkSession, root: str) -> DataFrame:
     return operator_reports.operator_handover_gaps(read_table(spark, root, "driver_shifts"))
 
 
-def station_wait_profile(spark: SparkSession, root: str) -> DataFrame:
-    return operator_reports.station_wait_profile(_vmode(spark, root))
+def station_wait_profile(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return operator_reports.station_wait_profile(_vmode(spark, root, scope))
 
 
-def operator_daily(spark: SparkSession, root: str) -> DataFrame:
-    return operator_reports.operator_daily(_sessions(spark, root), _vmode(spark, root))
+def operator_daily(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return operator_reports.operator_daily(_sessions(spark, root, scope), _vmode(spark, root, scope))
 
 
 # --------------------------------------------------------------------------- vans
 
-def soc_by_vehicle(spark: SparkSession, root: str) -> DataFrame:
-    return fleet.soc_by_vehicle(_shared_sessions(spark, root))
+def soc_by_vehicle(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return fleet.soc_by_vehicle(_shared_sessions(spark, root, scope))
 
 
-def soc_overall(spark: SparkSession, root: str) -> DataFrame:
-    return fleet.soc_overall(cut_lineage(fleet.soc_by_vehicle(_shared_sessions(spark, root))))
+def soc_overall(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return fleet.soc_overall(cut_lineage(fleet.soc_by_vehicle(_shared_sessions(spark, root, scope))))
 
 
-def soc_by_city(spark: SparkSession, root: str) -> DataFrame:
-    return fleet.soc_by_city(_shared_sessions(spark, root))
+def soc_by_city(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return fleet.soc_by_city(_shared_sessions(spark, root, scope))
 
 
-def soc_median_approx(spark: SparkSession, root: str) -> DataFrame:
-    return fleet.soc_median_approx(_sessions(spark, root))
+def soc_median_approx(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return fleet.soc_median_approx(_sessions(spark, root, scope))
 
 
-def kwh_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
-    return fleet.kwh_quantiles_approx(_sessions(spark, root))
+def kwh_quantiles_approx(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return fleet.kwh_quantiles_approx(_sessions(spark, root, scope))
 
 
-def vehicle_kwh(spark: SparkSession, root: str) -> DataFrame:
-    return fleet.vehicle_kwh(_sessions(spark, root))
+def vehicle_kwh(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return fleet.vehicle_kwh(_sessions(spark, root, scope))
 
 
-def vehicle_utilisation(spark: SparkSession, root: str) -> DataFrame:
-    return fleet.vehicle_utilisation(_sessions(spark, root))
+def vehicle_utilisation(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return fleet.vehicle_utilisation(_sessions(spark, root, scope))
 
 
-def vehicle_share(spark: SparkSession, root: str) -> DataFrame:
-    return fleet.vehicle_share(_sessions(spark, root))
+def vehicle_share(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return fleet.vehicle_share(_sessions(spark, root, scope))
 
 
-def vehicle_min_max(spark: SparkSession, root: str) -> DataFrame:
-    return fleet.vehicle_min_max(_sessions(spark, root))
+def vehicle_min_max(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return fleet.vehicle_min_max(_sessions(spark, root, scope))
 
 
-def vehicle_punctuality(spark: SparkSession, root: str) -> DataFrame:
-    return fleet.vehicle_punctuality(_sessions(spark, root))
+def vehicle_punctuality(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return fleet.vehicle_punctuality(_sessions(spark, root, scope))
 
 
-def vehicle_weekly(spark: SparkSession, root: str) -> DataFrame:
-    return fleet.vehicle_weekly(_sessions(spark, root))
+def vehicle_weekly(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return fleet.vehicle_weekly(_sessions(spark, root, scope))
 
 
-def vehicle_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return fleet.vehicle_monthly(_sessions(spark, root))
+def vehicle_monthly(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return fleet.vehicle_monthly(_sessions(spark, root, scope))
 
 
-def period_headlines(spark: SparkSession, root: str, flt: filters.SessionFilter | None = None) -> DataFrame:
-    return fleet.period_headlines(_sessions(spark, root), flt or filters.SessionFilter())
+def period_headlines(spark: SparkSession, root: str, flt: filters.SessionFilter | None = None, published: str | None = None) -> DataFrame:
+    flt = flt or filters.SessionFilter()
+    return fleet.period_headlines(_sessions(spark, root, Scope(published, flt)), flt)
 
 
-def van_idle_days(spark: SparkSession, root: str) -> DataFrame:
-    return fleet.van_idle_days(_sessions(spark, root), _vmode(spark, root), read_table(spark, root, "vehicles"))
+def van_idle_days(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return fleet.van_idle_days(_sessions(spark, root, scope), _vmode(spark, root, scope), read_table(spark, root, "vehicles"))
 
 
-def vehicle_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    return fleet.vehicle_scorecard(read_table(spark, root, "vehicles"), _sessions(spark, root), _km_long(spark, root))
+def vehicle_scorecard(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return fleet.vehicle_scorecard(read_table(spark, root, "vehicles"), _sessions(spark, root, scope), _km_long(spark, root, scope))
 
 
 # --------------------------------------------------------------------------- customers, subscriptions, map
 
-def subscription_mix(spark: SparkSession, root: str) -> DataFrame:
-    return customers.subscription_mix(_sessions(spark, root))
+def subscription_mix(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return customers.subscription_mix(_sessions(spark, root, scope))
 
 
-def subscription_mix_by_city(spark: SparkSession, root: str) -> DataFrame:
-    return customers.subscription_mix(_sessions(spark, root), by_city=True)
+def subscription_mix_by_city(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return customers.subscription_mix(_sessions(spark, root, scope), by_city=True)
 
 
-def subscription_by_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return customers.subscription_by_weekday(_sessions(spark, root))
+def subscription_by_weekday(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return customers.subscription_by_weekday(_sessions(spark, root, scope))
 
 
-def subscription_by_weekday_wide(spark: SparkSession, root: str) -> DataFrame:
-    return customers.subscription_by_weekday_wide(_sessions(spark, root))
+def subscription_by_weekday_wide(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return customers.subscription_by_weekday_wide(_sessions(spark, root, scope))
 
 
-def subscription_kwh(spark: SparkSession, root: str) -> DataFrame:
-    return customers.subscription_kwh(_sessions(spark, root))
+def subscription_kwh(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return customers.subscription_kwh(_sessions(spark, root, scope))
 
 
-def subscription_kwh_by_city(spark: SparkSession, root: str) -> DataFrame:
-    return customers.subscription_kwh(_sessions(spark, root), by_city=True)
+def subscription_kwh_by_city(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return customers.subscription_kwh(_sessions(spark, root, scope), by_city=True)
 
 
-def customer_retention(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customer_retention(_sessions(spark, root))
+def customer_retention(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return customers.customer_retention(_sessions(spark, root, scope))
 
 
-def geo_points(spark: SparkSession, root: str) -> DataFrame:
-    return customers.geo_points(_sessions(spark, root))
+def geo_points(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return customers.geo_points(_sessions(spark, root, scope))
 
 
-def geo_centre(spark: SparkSession, root: str) -> DataFrame:
-    return customers.geo_centre(_sessions(spark, root))
+def geo_centre(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return customers.geo_centre(_sessions(spark, root, scope))
 
 
-def geo_type_extremes(spark: SparkSession, root: str) -> DataFrame:
-    return customers.geo_type_extremes(_sessions(spark, root))
+def geo_type_extremes(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return customers.geo_type_extremes(_sessions(spark, root, scope))
 
 
-def customer_summary(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customer_summary(_sessions(spark, root))
+def customer_summary(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return customers.customer_summary(_sessions(spark, root, scope))
 
 
-def distinct_customers_approx(spark: SparkSession, root: str) -> DataFrame:
-    return booking_plans.distinct_customers_approx(_sessions(spark, root))
+def distinct_customers_approx(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return booking_plans.distinct_customers_approx(_sessions(spark, root, scope))
 
 
 # --------------------------------------------------------------------------- daily KPIs
 
-def daily_kpi(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def daily_kpi(spark: SparkSession, root: str, out_dir: str | None = None, scope: Scope = EVERYTHING) -> DataFrame:
     """Daily KPI table; with ``out_dir`` also written as CSV with header."""
-    table = _daily(spark, root)
+    table = _daily(spark, root, scope)
     if out_dir is not None:
-        from fleetlens.sinks import write_csv
-
         table = cut_lineage(table)
         write_csv(table.orderBy("date"), f"{out_dir}/daily_kpi")
     return table
 
 
-def weekly_kpi(spark: SparkSession, root: str) -> DataFrame:
-    sessions = _shared_sessions(spark, root)
-    return daily.weekly_kpi(_daily(spark, root, sessions=sessions), sessions)
+def weekly_kpi(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    sessions = _shared_sessions(spark, root, scope)
+    return daily.weekly_kpi(_daily(spark, root, scope, sessions=sessions), sessions)
 
 
-def monthly_kpi(spark: SparkSession, root: str) -> DataFrame:
-    sessions = _shared_sessions(spark, root)
-    return daily.monthly_kpi(_daily(spark, root, sessions=sessions), sessions)
+def monthly_kpi(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    sessions = _shared_sessions(spark, root, scope)
+    return daily.monthly_kpi(_daily(spark, root, scope, sessions=sessions), sessions)
 
 
-def daily_kpi_long(spark: SparkSession, root: str) -> DataFrame:
-    return daily.daily_kpi_long(_daily(spark, root))
+def daily_kpi_long(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return daily.daily_kpi_long(_daily(spark, root, scope))
 
 
-def city_daily_kpi(spark: SparkSession, root: str) -> DataFrame:
-    return daily.city_daily_kpi(_sessions(spark, root))
+def city_daily_kpi(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return daily.city_daily_kpi(_sessions(spark, root, scope))
 
 
-def operational_day_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return daily.operational_day_sessions(_sessions(spark, root), _vmode(spark, root))
+def operational_day_sessions(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return daily.operational_day_sessions(_sessions(spark, root, scope), _vmode(spark, root, scope))
 
 
 # --------------------------------------------------------------------------- filters
 
-def filter_options(spark: SparkSession, root: str) -> DataFrame:
-    return filters.filter_options(_shared_sessions(spark, root))
+def filter_options(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return filters.filter_options(_shared_sessions(spark, root, scope))
 
 
-def filter_sessions(spark: SparkSession, root: str, flt: filters.SessionFilter | None = None) -> DataFrame:
-    flt = flt or filters.SessionFilter()
-    return flt.apply(_sessions(spark, root)).select("export_row", "actual_date", "customer", "subscription", "epod", "city")
+def filter_sessions(spark: SparkSession, root: str, flt: filters.SessionFilter | None = None, published: str | None = None) -> DataFrame:
+    chosen = _sessions(spark, root, Scope(published, flt or filters.SessionFilter()))
+    return chosen.select("export_row", "actual_date", "customer", "subscription", "epod", "city")
 
 
 # --------------------------------------------------------------------------- data quality
@@ -397,31 +429,29 @@ def bookings_window(spark: SparkSession, root: str, lo: dt.date = dt.date(2024,
 
 # --------------------------------------------------------------------------- kilometres
 
-def km_long(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def km_long(spark: SparkSession, root: str, out_dir: str | None = None, scope: Scope = EVERYTHING) -> DataFrame:
     """Long kilometre fact; with ``out_dir`` written as a Parquet table."""
-    table = _km_long(spark, root)
+    table = _km_long(spark, root, scope)
     if out_dir is None:
         return table
-    from fleetlens.sinks import write_table
-
     return write_table(table, f"{out_dir}/km_long")
 
 
-def km_vehicle_day(spark: SparkSession, root: str) -> DataFrame:
-    return km.km_vehicle_day(_km_long(spark, root), _sessions(spark, root))
+def km_vehicle_day(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return km.km_vehicle_day(_km_long(spark, root, scope), _sessions(spark, root, scope))
 
 
-def km_by_date(spark: SparkSession, root: str) -> DataFrame:
-    return km.km_by_date(km.km_vehicle_day(_km_long(spark, root), _sessions(spark, root)))
+def km_by_date(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return km.km_by_date(km.km_vehicle_day(_km_long(spark, root, scope), _sessions(spark, root, scope)))
 
 
-def km_matrix(spark: SparkSession, root: str) -> DataFrame:
-    vd = km.km_vehicle_day(_km_long(spark, root), _shared_sessions(spark, root))
+def km_matrix(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    vd = km.km_vehicle_day(_km_long(spark, root, scope), _shared_sessions(spark, root, scope))
     return km.km_matrix(vd, km.km_by_date(vd))
 
 
-def km_efficiency(spark: SparkSession, root: str) -> DataFrame:
-    return km.km_efficiency(_km_long(spark, root), _shared_sessions(spark, root))
+def km_efficiency(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return km.km_efficiency(_km_long(spark, root, scope), _shared_sessions(spark, root, scope))
 
 
 def km_sheet_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -444,8 +474,6 @@ def ingest_booking_pages(spark: SparkSession, root: str, out_dir: str | None = N
         raise EmptySourceError("no API page yielded a booking record")
     if out_dir is None:
         return records
-    from fleetlens.sinks import write_table
-
     write_table(api_pages.page_quarantine(pages), f"{out_dir}/page_quarantine")
     write_table(api_pages.record_quarantine(pages), f"{out_dir}/record_quarantine")
     return write_table(records, f"{out_dir}/booking_records")
@@ -456,8 +484,6 @@ def ingest_shift_pages(spark: SparkSession, root: str, out_dir: str | None = Non
     records = api_pages.shift_records(pages)
     if out_dir is None:
         return records
-    from fleetlens.sinks import write_table
-
     write_table(api_pages.page_quarantine(pages), f"{out_dir}/page_quarantine")
     write_table(api_pages.record_quarantine(pages), f"{out_dir}/record_quarantine")
     return write_table(records, f"{out_dir}/shift_records")
@@ -478,7 +504,7 @@ def upsert_bookings(spark: SparkSession, root: str, table_path: str | None = Non
 
 # --------------------------------------------------------------------------- exports
 
-def export_reports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def export_reports(spark: SparkSession, root: str, out_dir: str | None = None, scope: Scope = EVERYTHING) -> DataFrame:
     """Write the downloadable report files as CSV with header: weekday x
     subscription matrix, operator statistics with the Total row (operator id
     kept), and the daily, weekly and monthly KPI tables (date / week / month
@@ -486,12 +512,11 @@ def export_reports(spark: SparkSession, root: str, out_dir: str | None = None) -
 
     ``out_dir`` defaults to the session setting ``fleetlens.export.dir``,
     else a fresh folder of this run (see ``publish_dir``)."""
-    from fleetlens.sinks import write_csv
-
     out_dir = out_dir or spark.conf.get("fleetlens.export.dir", None) or publish_dir(spark, "exports")
-    sessions, vmode = _shared_sessions(spark, root), _vmode(spark, root)
-    day_table = cut_lineage(daily.daily_kpi(sessions, vmode))
-    stats = cut_lineage(_operator_stats(spark, root, sessions))
+    all_dates = _shared_sessions(spark, root, scope.without_dates())
+    sessions = scope.in_range(all_dates)
+    day_table = cut_lineage(daily.daily_kpi(sessions, _vmode(spark, root, scope)))
+    stats = cut_lineage(_operator_stats(spark, root, scope, all_dates))
     total = operator_reports.operator_stats_total(stats).select(
         F.lit("Total").alias("operator_uid"), F.lit(None).cast("string").alias("operator"), "*")
     reports = {

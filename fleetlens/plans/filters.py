@@ -26,10 +26,13 @@ class SessionFilter:
     epods: Sequence[str] | None = None
     cities: Sequence[str] | None = None
 
-    def apply(self, sessions: DataFrame) -> DataFrame:
+    def in_range(self, df: DataFrame, date: str = "actual_date") -> DataFrame:
         if self.lo > self.hi:
             raise ValueError(f"empty date range: {self.lo} > {self.hi}")
-        out = sessions.filter(F.col("actual_date").between(F.lit(self.lo), F.lit(self.hi)))
+        return df.filter(F.col(date).between(F.lit(self.lo), F.lit(self.hi)))
+
+    def apply(self, sessions: DataFrame) -> DataFrame:
+        out = self.in_range(sessions)
         for column, values in (("customer", self.customers), ("subscription", self.subscriptions),
                                ("epod", self.epods), ("city", self.cities)):
             if values is not None:

@@ -38,6 +38,6 @@ def read_sessions_between(spark: SparkSession, path: str, lo: dt.date, hi: dt.da
     ``lo <= actual_date <= hi`` (dates). The month filter on the partition
     column prunes whole month folders before any file is opened; the date
     filter then reaches the Parquet scan."""
-    months = (F.col("actual_month") >= lo.strftime("%Y-%m")) & (F.col("actual_month") <= hi.strftime("%Y-%m"))
+    months = F.col("actual_month").between(lo.isoformat()[:7], hi.isoformat()[:7])
     table = spark.read.parquet(path)
     return table.filter(months & F.col("actual_date").between(F.lit(lo), F.lit(hi))).drop("actual_month")
