@@ -97,11 +97,11 @@ def session_fact(spark: SparkSession, root: str, out_dir: str | None = None, cfg
     With ``out_dir`` the fact is written as Parquet (partitioned by month)
     together with the unknown-van rejects, and the written table is returned."""
     feeds = facts.checked_feeds(Feeds.load(spark, root))
-    fact = facts.session_fact(feeds, cfg)
     if out_dir is None:
-        return fact
-    write_table(facts.rejects_unknown_vehicle(feeds, cfg), f"{out_dir}/rejects_unknown_vehicle")
-    return write_table(fact, f"{out_dir}/session_fact", partition_by=["actual_month"])
+        return facts.session_fact(feeds, cfg)
+    candidates = cut_lineage(facts.session_candidates(feeds, cfg))
+    write_table(facts.without_vans(candidates, feeds.vehicles, cfg), f"{out_dir}/rejects_unknown_vehicle")
+    return write_table(facts.with_vans(candidates, feeds.vehicles, cfg), f"{out_dir}/session_fact", partition_by=["actual_month"])
 
 
 def rejects_unknown_vehicle(spark: SparkSession, root: str) -> DataFrame:

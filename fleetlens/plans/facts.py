@@ -189,17 +189,20 @@ def checked_feeds(feeds: Feeds) -> Feeds:
     return feeds
 
 
-def rejects_unknown_vehicle(feeds: Feeds, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    """Activities that pass every other session rule but whose normalised
-    plate is NULL or no van's plate: the rows the plate data loses."""
-    vans = van_table(feeds.vehicles, cfg)
-    cands = session_candidates(feeds, cfg)
+def without_vans(cands: DataFrame, vehicles: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Candidates whose plate is NULL or no van's plate: the rows the plate data loses."""
+    vans = van_table(vehicles, cfg)
     lost = cands.join(vans, cands["plate"] == vans["license_plate"], "left_anti")
     return lost.select(
         "export_row", "booking_uid", "raw_plate", "plate", "city", F.to_date("actual_ts").alias("actual_date"),
     )
 
 
+def rejects_unknown_vehicle(feeds: Feeds, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Activities that pass every other session rule but have no known van."""
+    return without_vans(session_candidates(feeds, cfg), feeds.vehicles, cfg)
+
+
 def session_funnel(feeds: Feeds, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """Rows remaining after each session rule, in rule order.
 

@@ -19,9 +19,10 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     out = df
     if "actual_month" in partition_by and "actual_month" not in df.columns:
         out = out.withColumn("actual_month", F.date_format("actual_date", "yyyy-MM"))
-    writer = out.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Few files a partition; Spark splits the partitions that are large.
+        out = out.hint("rebalance", *map(F.col, partition_by))
+    writer = out.write.mode(mode).partitionBy(*partition_by)
     writer.parquet(path)
     back = df.sparkSession.read.parquet(path)
     return back.select(*df.columns)
