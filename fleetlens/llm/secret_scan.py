@@ -30,12 +30,23 @@ class Rule:
     least: int = 0
 
 
+#: What stands between the lines of a key: line ends, also written as \n, indents, quotes.
+GAP = r"""(?:\\[nr]|[\s"'`>#*|,;./+=\\])*+"""
+#: A private key up to its END line. Where that is missing, all lines of the key: long runs,
+#: and a short one if it ends its line or holds more than letters.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----(?:"
+    r"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]{0,40}PRIVATE KEY-----|"
+    rf"(?:{GAP}(?:Proc-Type|DEK-Info): ?[A-Za-z0-9,-]++)*+(?:{GAP}[A-Za-z0-9+/=]{{20,}}+)*+"
+    rf"""(?:(?<!=){GAP}(?:[A-Za-z0-9+/=]++(?=[^\S\r\n]*(?:[\r\n"'\\]|$))|(?=[A-Za-z]*[0-9+/=])[A-Za-z0-9+/=]++))?)"""
+)
+
 RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
     # A run shorter than the limit can't hold a longer one, so the limit stands in the pattern.
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("payment", r"[rs]k_live_[A-Za-z0-9]{20,}"),
