@@ -3,7 +3,8 @@
 The index is fitted on a sample: coarse centres, each with an inverted list of the
 vectors next to it, and for the residuals a small codebook in each of several
 subspaces. A vector looks for partners in its own list and in all lists whose border is
-near enough to hold one. There, its inner products with all codewords are tabled once,
+at most half as far as a partner can be: of two partners in different lists, one is always
+that near to the border. There, its inner products with all codewords are tabled once,
 and a partner's score is the sum of a few table entries. As the length of what the codes
 leave out is stored, no partner is missed by them; those that can reach the threshold
 are compared exactly.
@@ -69,7 +70,23 @@ class Quantiser:
         """For each vector and list, whether the border to the list lies within ``reach``."""
         power = vectors @ self.centres.T - (self.centres**2).sum(axis=1) / 2
         apart = np.sqrt(((self.centres[:, None] - self.centres[None]) ** 2).sum(axis=2))
-        return power[np.arange(len(vectors)), home][:, None] - power <= reach * apart[home]
+        # Rounding must not leave out a list.
+        return power[np.arange(len(vectors)), home][:, None] - power <= reach * apart[home] + 1e-9
+
+    def nearer(self, vectors: np.ndarray, query: np.ndarray, member: np.ndarray, home: np.ndarray, centre: int) -> np.ndarray:
+        """For pairs of a query from the list ``home`` and a member of the list ``centre``,
+        whether the query is the one nearer to the border. Seen from the other list, the
+        answer is the opposite, so each pair counts in one list."""
+        size, found = (self.centres**2).sum(axis=1), np.zeros(len(query), bool)
+        low, high = np.minimum(home, centre), np.maximum(home, centre)
+        step = STEP_SCORES // vectors.shape[1] + 1
+        for at in range(0, len(query), step):
+            part = slice(at, at + step)
+            a, b = low[part], high[part]
+            # The side on which the middle of the pair lies.
+            beyond = ((vectors[query[part]] + vectors[member[part]]) * (self.centres[b] - self.centres[a])).sum(axis=1) > size[b] - size[a]
+            found[part] = beyond == (b == centre)
+        return found
 
     def encode(self, vectors: np.ndarray, home: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A codeword for each subspace, and the length of what the codes leave out."""
@@ -96,7 +113,7 @@ class Quantiser:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", threshold: float = 0.93, sigmas: float = 4.0, seed: int = 7
+    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", threshold: float = 0.93, seed: int = 7
 ) -> DataFrame:
     """Rows (``id_col``, n_links, component_id, kept), one for each row of ``vectors``.
 
@@ -104,10 +121,7 @@ def near_duplicate_vectors(
     rows linked directly; component_id: smallest id reachable over links; kept: whether
     that is the row's own. Rows with a null label link with nothing, nor do vectors that
     are null, zero, of another length than most, or hold null or non-finite components.
-
-    Two vectors at the threshold lie a known distance apart, of which the part across a
-    list's border is ``sigmas`` standard deviations at most; lists beyond aren't searched.
-    With 16 dimensions or fewer at the default, nothing can be missed.
+    No link is missed, however many dimensions there are.
     """
     dimensions = main_dimensions(vectors, vector_col)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).cast("array<double>").alias("v"))
@@ -117,7 +131,7 @@ def near_duplicate_vectors(
     keyed = rows.select("*", *same)
     classes = saved(keyed.where("same1 is not null").groupBy("same1", "same2").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("v").alias("v")))
     total = classes.count()
-    found = _class_links(classes, total, dimensions, threshold, sigmas, seed) if total else classes.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("root"))
+    found = _class_links(classes, total, dimensions, threshold, seed) if total else classes.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("root"))
     found = saved(found)
     reached = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -128,14 +142,14 @@ def near_duplicate_vectors(
     return out.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
 
-def _class_links(classes: DataFrame, total: int, dimensions: int, threshold: float, sigmas: float, seed: int) -> DataFrame:
+def _class_links(classes: DataFrame, total: int, dimensions: int, threshold: float, seed: int) -> DataFrame:
     """Rows (id, links, root): linked copies that a task found for a class, and a class it is joined with."""
     spark = classes.sparkSession
     picked = classes.where(F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1_000_000)) < 1_000_000 * SAMPLE / total).select("v").toPandas()
     sample = matrix(picked["v"] if len(picked) else classes.limit(1).toPandas()["v"], dimensions)
     quantiser = Quantiser.fit(sample / np.linalg.norm(sample, axis=1, keepdims=True), min(isqrt(total) + 1, MOST_LISTS), seed)
     shared = spark.sparkContext.broadcast(quantiser)
-    reach = sqrt(2 - 2 * threshold) * min(1.0, sigmas / sqrt(dimensions))
+    reach = sqrt(2 - 2 * threshold) / 2
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -143,16 +157,15 @@ def _class_links(classes: DataFrame, total: int, dimensions: int, threshold: flo
                 v = matrix(batch["v"], dimensions)
                 v /= np.linalg.norm(v, axis=1, keepdims=True)
                 home = shared.value.home(v)
-                # Each pair of lists is searched from the lower one.
-                later = shared.value.probes(v, home, reach) & (np.arange(len(shared.value.centres)) > home[:, None])
-                yield batch.assign(v=list(v), home=home, probes=[np.flatnonzero(p) for p in later])
+                others = shared.value.probes(v, home, reach) & (np.arange(len(shared.value.centres)) != home[:, None])
+                yield batch.assign(v=list(v), home=home, probes=[np.flatnonzero(p) for p in others])
 
     placed = saved(classes.select("id", "copies", F.xxhash64("label").alias("label"), "v").mapInPandas(assign, "id long, copies long, label long, v array<double>, home int, probes array<int>"))
     # A list is cut into parts, and what searches it into as many, so that a long list becomes a grid of tasks.
     parts = placed.groupBy("label", F.col("home").alias("list")).agg((F.floor(F.count("*") / LIST_PART) + 1).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    columns = ["id", "copies", "label", "v", "list"]
+    columns = ["id", "copies", "label", "v", "home", "list"]
     at_home = placed.withColumn("list", F.col("home")).join(parts, ["label", "list"])
     members = at_home.select(*columns, F.lit(0).alias("role"), own.alias("part"), every.alias("query_part"))
     inside = at_home.select(*columns, F.lit(1).alias("role"), every.alias("part"), own.alias("query_part"))
@@ -163,6 +176,7 @@ def _class_links(classes: DataFrame, total: int, dimensions: int, threshold: flo
     def search(block: pd.DataFrame) -> pd.DataFrame:
         ids, which = np.unique(block["id"].to_numpy(), return_inverse=True)
         copies, role, lists = block["copies"].to_numpy(), block["role"].to_numpy(), block["list"].to_numpy()
+        home = block["home"].to_numpy()
         vectors, links = matrix(block["v"], dimensions), np.zeros(len(ids), np.int64)
         root = np.arange(len(ids))
         for rows in block.groupby(["label", "list", "part", "query_part"]).indices.values():
@@ -171,8 +185,9 @@ def _class_links(classes: DataFrame, total: int, dimensions: int, threshold: flo
             codes, left = shared.value.encode(vectors[held], np.full(len(held), centre))
             for q, m in shared.value.close(vectors[asks], centre, vectors[held], codes, left, threshold):
                 q, m = asks[q], held[m]
-                # Within a list both vectors search; the pair counts once.
-                once = (role[q] == 2) | (which[q] > which[m])
+                # Both vectors of a pair can find it; it counts once.
+                once, far = which[q] > which[m], np.flatnonzero(role[q] == 2)
+                once[far] = shared.value.nearer(vectors, q[far], m[far], home[q[far]], centre)
                 q, m = q[once], m[once]
                 np.add.at(links, which[q], copies[m])
                 np.add.at(links, which[m], copies[q])

@@ -36,6 +36,22 @@ def test_near_duplicate_vectors(table):
     assert near_duplicate_vectors(rows.limit(0)).count() == 0
 
 
+def test_links_across_lists(spark):
+    """Many dimensions, of which the vectors use few: pairs just above the threshold lie on both sides of borders."""
+    rng = np.random.default_rng(4)
+    v = rng.normal(size=(1500, 12))
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    aside = rng.normal(size=v.shape)
+    aside -= (aside * v).sum(axis=1, keepdims=True) * v
+    v = np.r_[v, 0.935 * v + np.sqrt(1 - 0.935**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)]
+    v = v @ np.linalg.qr(rng.normal(size=(768, 12)))[0].T
+    near = (v @ v.T >= 0.93) & ~np.eye(len(v), dtype=bool)
+    roots = local_roots(len(v), *np.nonzero(near))
+    rows = spark.createDataFrame([(i, x, 1) for i, x in enumerate(v.tolist())], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(rows).collect()}
+    assert got == {i: (near[i].sum(), roots[i]) for i in range(len(v))}
+
+
 def test_nearest_neighbours(table):
     v, _, rows = table
     scores = np.array([[(a * b).sum() for b in v] for a in v[::20]])
