@@ -3,31 +3,35 @@
 A text is cut at spaces, which no piece but a run of spaces crosses, and each unit is
 merged on its own: neighbouring pieces wait in an agenda by the rank of the piece they
 would make, the best merge first. When a merge comes up, a keyed hash of the seed, the
-document's variant, the unit and the place decides whether it is skipped for good. So
-one seed always gives one segmentation, other seeds give others, and all of them decode
-to the same text.
+document's id, the unit's place in the text and the merge's turn decides whether it is
+skipped for good. So each occurrence of a word is cut on its own, one seed always gives
+one segmentation, other seeds give others, and all of them decode to the same text.
+
+What a unit becomes depends only on the turns that are skipped. Workers remember it for
+each unit and choice of turns, and draw only the choice for each occurrence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, pairwise
+from math import log
 
 import numpy as np
 import pyarrow as pa
 import regex
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-#: A run of spaces with what follows up to the next space; a line break stands alone.
-UNITS = regex.compile(r" *[^ \n]+| +|\n")
+#: A run of spaces with what follows up to the next space; a line break and a space sign stand alone.
+UNITS = regex.compile(rf" *[^ \n{SPACE}]+| +|\n|{SPACE}")
 #: Texts that are cut into units together.
-STEP_TEXTS = 1000
-#: Units whose ids a worker remembers for each variant.
-CACHE_UNITS = 150_000
+STEP_TEXTS = 250
+#: Ways to cut units that a worker remembers.
+CACHE_CUTS = 500_000
 
 
 @dataclass(frozen=True)
@@ -61,14 +65,17 @@ class Vocabulary:
 #: Rank of a pair that makes no piece or was skipped.
 NO_MERGE = 2**31 - 1
 #: Characters of the longest units that are merged side by side; each longer one stands alone.
-WIDTHS = (8, 12, 16, 24, 48)
+WIDTHS = (8, 12, 16, 24, 48, 96, 192, 384)
+#: Characters that are merged at once, about.
+STEP_CHARACTERS = 1_000_000
+#: Characters of the longest units whose cuts are remembered.
+LONGEST_KEPT = 48
 
 
 class Merger:
     """Merges many units at a time: each row of a matrix is the agenda of one unit."""
 
-    def __init__(self, vocabulary: Vocabulary, dropout: float = 0.0):
-        self.skip_below = int(dropout * 2**32)
+    def __init__(self, vocabulary: Vocabulary):
         self.ids, self.bytes_at = vocabulary.ids, vocabulary.bytes_at
         ranks = vocabulary.ranks
         self.id_of_rank = np.array([self.ids[p] for p in sorted(ranks, key=ranks.get)], np.int64)
@@ -76,51 +83,56 @@ class Merger:
         self.pairs = np.array([*(p[0] for p in pairs), 2**62], np.int64)
         self.pair_ranks = np.array([*(p[1] for p in pairs), NO_MERGE], np.int32)
 
-    def _rank(self, left: np.ndarray, right: np.ndarray, salt: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Rank of the merge of two pieces. Merges that the keyed hash skips get none, so
-        they never come up; nor do those with a negative id."""
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the merge of two pieces; those with a negative id have none."""
         found = np.full(left.shape, NO_MERGE, np.int32)
         real = np.flatnonzero((left >= 0) & (right >= 0))
         wanted = left[real] << 32 | right[real]
         where = np.searchsorted(self.pairs, wanted)
         hit = self.pairs[where] == wanted
-        real, rank = real[hit], self.pair_ranks[where[hit]]
-        if self.skip_below:
-            candidate = salt[real] ^ (rank.astype(np.uint64) << np.uint64(20) | at[real].astype(np.uint64))
-            used = candidate * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32) >= self.skip_below
-            real, rank = real[used], rank[used]
-        found[real] = rank
+        found[real[hit]] = self.pair_ranks[where[hit]]
         return found
 
-    def merge(self, units: list[str], key: int = 0) -> list[bytes]:
-        """For each unit, in which spaces are written as ``SPACE``, its ids as bytes of 32-bit numbers."""
+    def merge(self, units: list[str], skips: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+        """For each unit, in which spaces are written as ``SPACE``, its ids as bytes of 32-bit
+        numbers, and how many merges came up. ``skips``: for each unit a row with the turns,
+        from 0, at which the merge that comes up is skipped; negative numbers are none."""
         found: list[bytes] = [b""] * len(units)
+        turns = np.zeros(len(units), np.int64)
         size = np.fromiter(map(len, units), np.int64, len(units))
         group = np.searchsorted(WIDTHS, size)
         alone = np.flatnonzero(group == len(WIDTHS))
-        for rows in [*(np.flatnonzero(group == g) for g in range(len(WIDTHS))), *alone[:, None]]:
+        together = [(np.flatnonzero(group == g), width) for g, width in enumerate(WIDTHS)]
+        sides = [part for rows, width in together for part in np.array_split(rows, len(rows) * width // STEP_CHARACTERS + 1)]
+        for rows in [*sides, *alone[:, None]]:
             if len(rows):
-                self._merge_rows([units[i] for i in rows], rows, key, found)
-        return found
+                self._merge_rows([units[i] for i in rows], rows, skips[rows], found, turns)
+        return found, turns
 
-    def _merge_rows(self, units: list[str], line: np.ndarray, key: int, found: list[bytes]) -> None:
+    def _merge_rows(self, units: list[str], line: np.ndarray, skips: np.ndarray, found: list[bytes], turns: np.ndarray) -> None:
         width = max(2, *map(len, units))
         padded = np.frombuffer("".join([u.ljust(width, "\0") for u in units]).encode("utf-32-le"), np.uint32)
         letters, which = np.unique(padded, return_inverse=True)
         # A character without a piece of its own is kept as a negative number until the end.
         ids = np.array([self.ids.get(chr(c), -1 - int(c)) for c in letters])[which].reshape(-1, width)
         size = np.fromiter(map(len, units), np.int64, len(units))
-        salt = np.fromiter([xxhash.xxh64_intdigest(u, key) for u in units], np.uint64, len(units))
-        pair = np.tile(np.arange(width - 1), len(units))
-        ranks = self._rank(ids[:, :-1].ravel(), ids[:, 1:].ravel(), np.repeat(salt, width - 1), pair).reshape(-1, width - 1)
+        turn = np.zeros(len(units), np.int64)
+        ranks = self._rank(ids[:, :-1].ravel(), ids[:, 1:].ravel()).reshape(-1, width - 1)
         while len(ids):
             row = np.arange(len(ids))
             at = ranks.argmin(axis=1)
             best = ranks[row, at]
+            skipped = row
+            while len(skipped := skipped[(best[skipped] < NO_MERGE) & (skips[skipped] == turn[skipped, None]).any(axis=1)]):
+                ranks[skipped, at[skipped]] = NO_MERGE
+                turn[skipped] += 1
+                at[skipped] = ranks[skipped].argmin(axis=1)
+                best[skipped] = ranks[skipped, at[skipped]]
             live = best < NO_MERGE
             if not live.all():
                 self._spell(ids[~live], size[~live], line[~live], found)
-                ids, ranks, size, salt, line, at, best = (x[live] for x in (ids, ranks, size, salt, line, at, best))
+                turns[line[~live]] = turn[~live]
+                ids, ranks, size, skips, turn, line, at, best = (x[live] for x in (ids, ranks, size, skips, turn, line, at, best))
                 row = np.arange(len(ids))
             if not len(ids):
                 break
@@ -131,6 +143,7 @@ class Merger:
             stays[row, at + 1] = False
             ids = np.c_[ids[stays].reshape(len(ids), -1), np.full(len(ids), -1)] if ids.shape[1] == 2 else ids[stays].reshape(len(ids), -1)
             size -= 1
+            turn += 1
             if ranks.shape[1] > 1:
                 stays = np.ones(ranks.shape, bool)
                 stays[row, at] = False
@@ -138,9 +151,9 @@ class Merger:
             else:
                 ranks[:] = NO_MERGE
             right = np.flatnonzero(at < ranks.shape[1])
-            ranks[right, at[right]] = self._rank(new[right], ids[right, at[right] + 1], salt[right], at[right])
+            ranks[right, at[right]] = self._rank(new[right], ids[right, at[right] + 1])
             left = np.flatnonzero(at > 0)
-            ranks[left, at[left] - 1] = self._rank(ids[left, at[left] - 1], new[left], salt[left], at[left] - 1)
+            ranks[left, at[left] - 1] = self._rank(ids[left, at[left] - 1], new[left])
 
     def _spell(self, ids: np.ndarray, size: np.ndarray, line: np.ndarray, found: list[bytes]) -> None:
         """Write down the ids of merged units; characters without a piece become bytes."""
@@ -155,26 +168,98 @@ class Merger:
                 found[to] = packed[row * width : row * width + 4 * n]
 
 
-class UnitIds(dict):
-    """Ids of units under one key, as bytes of 32-bit numbers."""
+def mixed(numbers: np.ndarray) -> np.ndarray:
+    """A hash of 64-bit numbers (the last steps of SplitMix64)."""
+    numbers = (numbers ^ numbers >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    numbers = (numbers ^ numbers >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return numbers ^ numbers >> np.uint64(31)
 
-    def __init__(self, merger: Merger, key: int):
-        super().__init__()
-        self.merger, self.key = merger, key
-        self.sign = np.array([merger.bytes_at[b] for b in SPACE.encode()], "<i4").tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        if len(self) > CACHE_UNITS:
+class Cuts:
+    """Ways to cut units, as a tree: below a unit's way without skips are those with a first
+    skip at each turn, below these the ones with a second skip, and so on."""
+
+    def __init__(self, merger: Merger, dropout: float):
+        self.merger, self.dropout = merger, dropout
+        self.sign = np.array([merger.bytes_at[b] for b in SPACE.encode()], "<i4").tobytes()
+        self.clear()
+
+    def clear(self) -> None:
+        #: Ways by unit, and by the way above and the merges that are made before the next skip.
+        self.first: dict[str, int] = {}
+        self.below: dict[int, int] = {}
+        #: For each way its unit, skipped turns and ids, and how many merges come up after the last skip.
+        self.units: list[str] = []
+        self.skips: list[tuple[int, ...]] = []
+        self.ids: list[bytes] = []
+        self.ahead = np.zeros(0, np.int64)
+
+    def _add(self, units: list[str], skips: list[tuple[int, ...]]) -> range:
+        """New ways; those in one call have equally many skips."""
+        ids, turns = self.merger.merge([u.replace(" ", SPACE) for u in units], np.array(skips, np.int64).reshape(len(units), len(skips[0]) if skips else 0))
+        last = np.array([s[-1] + 1 if s else 0 for s in skips], np.int64)
+        return self._keep(units, skips, ids, turns - last)
+
+    def _keep(self, units: list[str], skips: list[tuple[int, ...]], ids: list[bytes], ahead: np.ndarray) -> range:
+        start = len(self.ids)
+        self.units += units
+        self.skips += skips
+        self.ids += ids
+        self.ahead = np.r_[self.ahead, ahead]
+        return range(start, len(self.ids))
+
+    def _made(self, keys: np.ndarray, turn: int | np.ndarray) -> np.ndarray:
+        """How many merges are made before the skip number ``turn``, if each is skipped with the chance ``dropout``."""
+        chance = (mixed(keys + np.asarray(turn, np.uint64) * np.uint64(0xD1342543DE82EF95)) >> np.uint64(11)) * 2.0**-53
+        return np.minimum(np.log1p(-chance) / log(max(1 - self.dropout, 1e-300)), 2**31 - 1).astype(np.int64)
+
+    def _encode_long(self, units: list[str], keys: np.ndarray, long: np.ndarray, found: list[bytes]) -> None:
+        """Cut long units, which seldom come twice alike, with all their skips at once."""
+        long = long[np.argsort([len(units[i]) for i in long], kind="stable")]
+        # Each merge brings two new pairs at most, so no more merges than these come up.
+        most = np.array([3 * len(units[i]) for i in long], np.int64)
+        for part in np.split(np.arange(len(long)), np.flatnonzero(np.diff(np.cumsum(most) // STEP_CHARACTERS)) + 1):
+            if len(part):
+                rows, turns = long[part], most[part].max() if self.dropout else 0
+                skips = np.cumsum(self._made(keys[rows, None], np.arange(turns)) + 1, axis=1) - 1
+                skips = np.where(skips < most[part, None], skips, -1)
+                skips = skips[:, : (skips >= 0).sum(axis=1).max(initial=0)]
+                for row, ids in zip(rows, self.merger.merge([units[i].replace(" ", SPACE) for i in rows], skips)[0]):
+                    found[row] = ids
+
+    def encode(self, texts: list[str | None], keys: np.ndarray) -> list[bytes]:
+        """The ids of each text as bytes of 32-bit numbers. ``keys``: a 64-bit number for each text."""
+        if len(self.ids) > CACHE_CUTS:
             self.clear()
-        units = [UNITS.findall(" " + t) if t else [] for t in texts]
-        new = list(set().union(*units).difference(self))
+        by_text = [UNITS.findall(" " + t) if t else [] for t in texts]
+        size = np.fromiter(map(len, by_text), np.int64, len(texts))
+        ends = np.cumsum(np.r_[0, size])
+        units = list(chain.from_iterable(by_text))
+        new = list(set(units).difference(self.first))
+        short = [u for u in new if len(u) <= LONGEST_KEPT and u != SPACE]
+        self.first.update(zip(short, self._add(short, [()] * len(short))))
         # The space sign itself is no piece of text: it is spelt in bytes.
-        plain = [u for u in new if SPACE not in u]
-        self.update(zip(plain, self.merger.merge([u.replace(" ", SPACE) for u in plain], self.key)))
-        for u in new:
-            if SPACE in u:
-                self[u] = self.sign.join(self.merger.merge([p.replace(" ", SPACE) for p in u.split(SPACE)], self.key))
-        return [b"".join(map(self.__getitem__, u)) for u in units]
+        other = [u for u in new if len(u) > LONGEST_KEPT or u == SPACE]
+        self.first.update(zip(other, self._keep(other, [()] * len(other), [self.sign] * len(other), np.array([-(u != SPACE) for u in other], np.int64))))
+        way = np.fromiter(map(self.first.__getitem__, units), np.int64, len(units))
+        place = np.arange(len(units)) - np.repeat(ends[:-1], size)
+        keys = mixed(np.repeat(keys, size) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        long = np.flatnonzero(self.ahead[way] < 0)
+        open_, turn = np.arange(len(units) if self.dropout else 0), 0
+        while len(open_):
+            made = self._made(keys[open_], turn)
+            skips = made < self.ahead[way[open_]]
+            open_, turn = open_[skips], turn + 1
+            wanted, which = np.unique(way[open_] << 32 | made[skips], return_inverse=True)
+            wanted = wanted.tolist()
+            new = [w for w in wanted if w not in self.below]
+            above = [(w >> 32, w & 2**32 - 1) for w in new]
+            deeper = [(*s, (s[-1] + 1 if s else 0) + n) for s, n in ((self.skips[a], n) for a, n in above)]
+            self.below.update(zip(new, self._add([self.units[a] for a, _ in above], deeper)))
+            way[open_] = np.fromiter(map(self.below.__getitem__, wanted), np.int64, len(wanted))[which]
+        found = list(map(self.ids.__getitem__, way.tolist()))
+        self._encode_long(units, keys, long, found)
+        return [b"".join(found[a:b]) for a, b in pairwise(ends.tolist())]
 
 
 def decode_ids(ids: Sequence[int], raw: tuple[bytes, ...]) -> str:
@@ -182,12 +267,11 @@ def decode_ids(ids: Sequence[int], raw: tuple[bytes, ...]) -> str:
     return b"".join([raw[i] for i in ids]).decode()[1:]
 
 
-def encode_pieces(model: str, text_col: str, key_col: str, spark, dropout: float = 0.1, seed: int = 7, variants: int = 4) -> Column:
+def encode_pieces(model: str, text_col: str, key_col: str, spark, dropout: float = 0.1, seed: int = 7) -> Column:
     """An array of ids for the text in ``text_col``.
 
     ``model``: path, on the driver, of the model file. The value in ``key_col`` (any
-    type, null too) picks one of ``variants`` segmentations, so a word isn't cut alike
-    in all documents, while each worker still cuts frequent words only once for each.
+    type, null too) and a word's place in the text decide how the word is cut.
     ``dropout`` 0 gives the library's own segmentation. Null and empty texts give no ids.
     """
     # The vocabulary has the size of the model file, whatever the corpus.
@@ -195,21 +279,16 @@ def encode_pieces(model: str, text_col: str, key_col: str, spark, dropout: float
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        merger = Merger(shared.value, dropout)
-        found = [UnitIds(merger, seed * variants + v) for v in range(variants)]
-        for texts, variant in batches:
-            variant = variant.to_numpy(zero_copy_only=False)
-            out: list[bytes] = [b""] * len(texts)
+        cuts = Cuts(Merger(shared.value), dropout)
+        for texts, keys in batches:
+            keys = keys.to_numpy(zero_copy_only=False).view(np.uint64)
+            out: list[bytes] = []
             for start in range(0, len(texts), STEP_TEXTS):
-                part = texts.slice(start, STEP_TEXTS).to_pylist()
-                for v, unit_ids in enumerate(found):
-                    rows = np.flatnonzero(variant[start : start + STEP_TEXTS] == v)
-                    for row, ids in zip(rows + start, unit_ids.encode([part[i] for i in rows])):
-                        out[row] = ids
+                out += cuts.encode(texts.slice(start, STEP_TEXTS).to_pylist(), keys[start : start + STEP_TEXTS])
             ends = np.cumsum([0, *map(len, out)]) // 4
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(out), "<i4")))
 
-    return encode(F.col(text_col), F.pmod(F.xxhash64(F.lit(seed), F.col(key_col)), F.lit(variants)).cast("int"))
+    return encode(F.col(text_col), F.xxhash64(F.lit(seed), F.col(key_col)))
 
 
 def decode_pieces(model: str, ids_col: str, spark) -> Column:
