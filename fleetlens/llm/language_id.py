@@ -92,14 +92,18 @@ class WordScores(dict):
 def train_languages(labelled: DataFrame, text_col: str, lang_col: str, most_docs: int = 5_000, most_words: int = 20_000, most_grams: int = 5_000) -> LanguageModel:
     """Learn from rows with a text and a language.
 
-    Of these, a sample of about ``most_docs`` is used, picked by a hash of the text, so
-    reruns agree. Each language keeps its ``most_words`` most frequent words and
+    Of each language, about ``most_docs`` different texts are used, or all if there are
+    fewer, so rare languages are learnt too. They are picked by a hash of the text, so
+    reruns agree, and count as often as they occur. Each language keeps its ``most_words`` most frequent words and
     ``most_grams`` most frequent n-grams of each length, which bounds what is collected.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null")
-    share = most_docs / max(rows.select("lang").count(), 1)
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    words = picked.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(LETTERS), F.lit(0))).alias("entry")).groupBy("lang", "entry").count()
+    # The estimate is off by a few percent, and so is the size of the sample.
+    shares = rows.groupBy(F.col("lang").alias("of")).agg((most_docs / F.approx_count_distinct(F.xxhash64("text"), 0.02)).alias("share"))
+    chance = F.shiftrightunsigned(F.xxhash64("text"), 11) * 2.0**-53
+    picked = rows.join(F.broadcast(shares), F.col("lang") == F.col("of")).where(chance < F.col("share")).groupBy("lang", "text").agg(F.count("*").alias("copies"))
+    entries = picked.select("lang", "copies", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(LETTERS), F.lit(0))).alias("entry"))
+    words = entries.groupBy("lang", "entry").agg(F.sum("copies").alias("count"))
     padded = F.concat(F.lit(" "), "entry", F.lit(" "))
     lengths = F.array(*map(F.lit, range(1, GRAM + 1)))
     grams = F.flatten(F.transform(lengths, lambda n: F.transform(F.sequence(F.lit(1), F.greatest(F.length(padded) - n + 1, F.lit(1))), lambda i: F.struct(n.alias("n"), F.substring(padded, i, n).alias("entry")))))
