@@ -36,11 +36,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest id.
 
-    Of rows that repeat this id, one stays. Rows without an id can't be told apart and stay.
+    Rows that repeat an id under other texts are documents of their own; of rows that
+    repeat id and text, one stays. Rows without an id can't be told apart and stay.
     """
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null"))
+    key = F.xxhash64("doc_id", "text")
+    keyed = docs.where("doc_id is not null").select("doc_id", "text", key.alias("key"))
+    groups = near_duplicate_groups(keyed, "key").select("key", "component_id").distinct()
+    first = keyed.select("doc_id", "key").join(groups, "key").groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("first"))
+    kept = docs.join(first, (docs["doc_id"] == F.col("first.doc_id")) & (key == F.col("first.key")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

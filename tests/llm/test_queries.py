@@ -38,6 +38,14 @@ def test_document_languages(spark, folder):
     assert (held_out["lang_pred"] == held_out["lang"]).mean() > 0.95
 
 
+def test_repeated_ids_keep_their_texts(spark):
+    stone, river = "a stone by the silver river under the old bridge", "every second train runs through the green mountain"
+    rows = [(5, stone), (5, river), (5, river), (3, stone), (7, "paper and light"), (None, stone)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, stone), (5, river), (7, "paper and light"), (None, stone)], key=str)
+
+
 def test_pipeline(spark, folder):
     ids = {r.doc_id for r in queries.documents(spark, folder).select("doc_id").collect()}
     rows = corpus_pipeline.run(spark, folder).collect()
