@@ -43,20 +43,16 @@ class SessionFilter:
 def filter_options(sessions: DataFrame) -> DataFrame:
     """Date bounds and the sorted distinct choices for each list filter.
 
-    Each list is de-duplicated by a distributed aggregation first; only the
-    distinct values reach the final one-row result."""
-    def choices(c: str) -> DataFrame:
-        return sessions.filter(F.col(c).isNotNull()).groupBy(c).count().agg(
-            F.array_sort(F.collect_list(c)).alias(f"{c}s"))
-
-    bounds = sessions.agg(F.min("actual_date").alias("min_date"), F.max("actual_date").alias("max_date"))
-    lists = {c: choices(c).select(F.col(f"{c}s")).scalar() for c in ("customer", "subscription", "epod", "city")}
-    return bounds.select(
-        "min_date", "max_date",
-        F.coalesce(lists["customer"], F.array().cast("array<string>")).alias("customers"),
-        F.coalesce(lists["subscription"], F.array().cast("array<string>")).alias("subscriptions"),
-        F.coalesce(lists["epod"], F.array().cast("array<string>")).alias("epods"),
-        F.coalesce(lists["city"], F.array().cast("array<string>")).alias("cities"),
+    One aggregation reduces the sessions to the distinct values of all lists, with
+    their dates; a second one builds the one-row result from these."""
+    lists = ("customer", "subscription", "epod", "city")
+    value = F.explode(F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("value")) for c in lists])).alias("v")
+    values = sessions.select("actual_date", value).groupBy("v.kind", "v.value").agg(
+        F.min("actual_date").alias("lo"), F.max("actual_date").alias("hi"))
+    return values.agg(
+        F.min("lo").alias("min_date"), F.max("hi").alias("max_date"),
+        *[F.array_sort(F.collect_list(F.when(F.col("kind") == c, F.col("value")))).alias(name) for c, name in
+          zip(lists, ("customers", "subscriptions", "epods", "cities"))],
     )
 
 

@@ -12,7 +12,7 @@ from feeds import booking, make_feeds, shift
 from fleetlens import jobs
 from fleetlens.config import FleetConfig
 from fleetlens.plans import customers, daily, facts, fleet, punctuality
-from fleetlens.plans.filters import SessionFilter
+from fleetlens.plans.filters import SessionFilter, filter_options
 
 
 @pytest.fixture(scope="module")
@@ -111,6 +111,16 @@ def test_empty_session_reports(spark, small):
     assert fleet.vehicle_min_max(none).count() == 0
 
 
+def test_filter_options_stay_on_the_executors(spark):
+    schema = "actual_date date, customer string, subscription string, epod string, city string"
+    rows = [(dt.date(2024, 6, 2), "b", "x", None, None), (dt.date(2024, 6, 1), "a", "x", None, "c"), (dt.date(2024, 6, 3), None, None, None, None)]
+    options = filter_options(spark.createDataFrame(rows, schema))
+    assert tuple(options.first()) == (dt.date(2024, 6, 1), dt.date(2024, 6, 3), ["a", "b"], ["x"], [], ["c"])
+    assert tuple(filter_options(spark.createDataFrame([], schema)).first()) == (None, None, [], [], [], [])
+    # A scalar subquery would bring its list to the driver.
+    assert "subquery" not in options._jdf.queryExecution().toString().lower()
+
+
 def test_laws_between_reports(spark):
     root = data_root("sf0.001")
     overall = jobs.punctuality_overall(spark, root).first()
