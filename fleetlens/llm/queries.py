@@ -10,8 +10,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.alignment import align_tokenizers
+from fleetlens.llm.importance import importance_draw
 from fleetlens.llm.language_id import predict_languages, train_languages
 from fleetlens.llm.mixing import mix_sources
+from fleetlens.llm.notices import find_notices
 from fleetlens.llm.passages import remove_repeated_passages
 from fleetlens.llm.piece_codec import encode_documents
 from fleetlens.llm.secret_scan import RULES, find_secrets, written
@@ -97,3 +100,36 @@ def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds 2048 tokens."""
     return count_tokens(documents(spark, sf_dir), tokenizer_file("word_bpe_49k.json"))
+
+
+#: Notices whose exact places are counted by themselves.
+NAMED_LICENCES = ("gnu general public license", "apache license", "cc by", "mit license")
+
+
+def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence notices of each document: exact places of the best-known names, labels of all
+    notices, and how close the closest one comes to its wording."""
+    found = find_notices(documents(spark, sf_dir).select("doc_id", "text"))
+    exact = F.filter("notices", lambda n: (n["edits"] == 0) & n["notice"].isin(*NAMED_LICENCES))
+    words = F.transform("exact", lambda n: n["word"])
+
+    def labels(notices: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
+
+    closeness = F.array_max(F.transform("notices", lambda n: 1 - n["edits"] / F.length(n["notice"])))
+    return found.withColumn("exact", exact).select(
+        "doc_id", "n_words", F.size("exact").cast("long").alias("n_base"),
+        F.array_min(words).alias("first_word"), F.array_max(words).alias("last_word"),
+        labels("exact").alias("base_labels"), labels("notices").alias("labels"), F.coalesce(closeness, F.lit(0.0)).alias("score"),
+    )
+
+
+def document_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary overlap in each document."""
+    aligned = align_tokenizers(documents(spark, sf_dir), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark texts by single words."""
+    return importance_draw(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), longest=1)
