@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from fleetlens.config import DEFAULT, FleetConfig
 from fleetlens.operators.core import EmptySourceError
 from fleetlens.plans import bookings as booking_plans
-from fleetlens.plans import customers, daily, facts, filters, fleet, km, operator_reports, punctuality, quality
+from fleetlens.plans import conflicts, customers, daily, dashboard, demand, facts, filters, fleet, km, operator_reports, places, punctuality, quality
 from fleetlens.sinks import read_sessions_between, write_csv, write_table
 from fleetlens.sources import api_pages
+from fleetlens.sources.booking_store import BookingHistory, BookingStore, booking_versions
 from fleetlens.sources.tables import Feeds, read_table
 from fleetlens.storage import cut_lineage, shared_dir
 
@@ -390,6 +391,39 @@ def filter_sessions(spark: SparkSession, root: str, flt: filters.SessionFilter |
     return chosen.select("export_row", "actual_date", "customer", "subscription", "epod", "city")
 
 
+#: The choice that the dashboard opens with.
+DASHBOARD_START = filters.SessionFilter(lo=dt.date(2024, 7, 1), hi=dt.date(2024, 9, 30), cities=("Gurugram", "Delhi"))
+
+
+def dashboard_tables(spark: SparkSession, root: str) -> dashboard.DashboardTables:
+    """The tables behind the dashboard, kept in the shared folder for any number of filter changes."""
+    return dashboard.DashboardTables.build(Feeds.load(spark, root), read_table(spark, root, "km_sheets"), keep=cut_lineage)
+
+
+def filtered_dashboard(spark: SparkSession, root: str, only: filters.SessionFilter = DASHBOARD_START,
+                       tables: dashboard.DashboardTables | None = None) -> DataFrame:
+    """Every number of the dashboard for one filter. With ``tables``, the raw feeds aren't read."""
+    return dashboard.dashboard((tables or dashboard_tables(spark, root)).within(only))
+
+
+# --------------------------------------------------------------------------- demand
+
+def _charges(spark: SparkSession, root: str) -> DataFrame:
+    return cut_lineage(demand.running_charges(facts.session_fact(Feeds.load(spark, root), also=["end_ts"])))
+
+
+def vans_needed(spark: SparkSession, root: str) -> DataFrame:
+    return demand.vans_needed(_charges(spark, root))
+
+
+def demand_forecast(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return demand.demand_forecast(_shared_sessions(spark, root, scope))
+
+
+def standby_points(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return places.standby_points(cut_lineage(places.session_places(_sessions(spark, root, scope))))
+
+
 # --------------------------------------------------------------------------- data quality
 
 def duplicate_activities(spark: SparkSession, root: str) -> DataFrame:
@@ -412,6 +446,19 @@ def multi_shift_bookings(spark: SparkSession, root: str) -> DataFrame:
     return quality.multi_shift_bookings(read_table(spark, root, "driver_shifts"))
 
 
+def booking_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return conflicts.booking_conflicts(read_table(spark, root, "bookings"), read_table(spark, root, "driver_shifts"))
+
+
+def cancellation_notice(spark: SparkSession, root: str) -> DataFrame:
+    canceled = conflicts.cancellations_with_notice(read_table(spark, root, "bookings"), read_table(spark, root, "booking_cancellations"))
+    return conflicts.cancellation_notice(cut_lineage(canceled))
+
+
+def van_energy_balance(spark: SparkSession, root: str) -> DataFrame:
+    return conflicts.van_energy_balance(*[read_table(spark, root, name) for name in ("driver_shifts", "vehicles", "plate_fixes")])
+
+
 def plate_normalise(spark: SparkSession, root: str) -> DataFrame:
     return facts.plate_normalise(read_table(spark, root, "driver_shifts"), read_table(spark, root, "plate_fixes"),
                                  read_table(spark, root, "vehicles"))
@@ -497,11 +544,17 @@ def upsert_bookings(spark: SparkSession, root: str, table_path: str | None = Non
     records = api_pages.booking_records(read_table(spark, root, "api_pages"))
     if table_path is None:
         return api_pages.latest_bookings(records)
-    from fleetlens.sources.booking_store import BookingStore
-
     return BookingStore(spark, table_path).merge(records)
 
 
+def booking_history(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Every state of each booking over all fetched pages, with the time it was valid. With
+    ``table_path`` the records are merged into the history stored there."""
+    records = api_pages.booking_records(read_table(spark, root, "api_pages"))
+    history = booking_versions(records) if table_path is None else BookingHistory(spark, table_path).merge(records)
+    return history.drop("seen")
+
+
 # --------------------------------------------------------------------------- exports
 
 def export_reports(spark: SparkSession, root: str, out_dir: str | None = None, scope: Scope = EVERYTHING) -> DataFrame:
@@ -584,4 +637,13 @@ def publish_shift_records(spark: SparkSession, root: str) -> DataFrame:
 def publish_bookings_table(spark: SparkSession, root: str) -> DataFrame:
     """Merge all fetched booking records into the persisted bookings table of this
     feed folder. The table stays in one place, so later runs meet the earlier rows."""
-    return upsert_bookings(spark, root, table_path=f"{output_root(spark)}/bookings_table-{hashlib.md5(root.encode()).hexdigest()[:12]}")
+    return upsert_bookings(spark, root, table_path=_lasting_table(spark, root, "bookings_by_uid"))
+
+
+def publish_booking_history(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all fetched booking records into the persisted history of this feed folder."""
+    return booking_history(spark, root, table_path=_lasting_table(spark, root, "booking_history"))
+
+
+def _lasting_table(spark: SparkSession, root: str, name: str) -> str:
+    return f"{output_root(spark)}/{name}-{hashlib.md5(root.encode()).hexdigest()[:12]}"

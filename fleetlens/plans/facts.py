@@ -23,7 +23,9 @@ dimension tables joined by broadcast after their size is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.config import DEFAULT, FleetConfig
@@ -67,16 +69,26 @@ def van_table(vehicles: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
     return sized_broadcast(vans, cfg.max_broadcast_rows)
 
 
-def booking_dim(bookings: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    """One row per booking uid with the booking-level session columns.
+def _further_columns(cfg: FleetConfig) -> dict[str, tuple[str, Column]]:
+    """Booking columns beside the session fact that some reports ask for: raw column and value."""
+    return {
+        "end_ts": ("optChargeEndTime", C.reach_ts("optChargeEndTime", cfg)),
+        "created": ("created", F.col("created").cast("timestamp_ntz")),
+    }
+
+
+def booking_dim(bookings: DataFrame, cfg: FleetConfig = DEFAULT, also: Sequence[str] = ()) -> DataFrame:
+    """One row per booking uid with the booking-level session columns and those in ``also``.
 
     Re-delivered bookings are identical copies; they are collapsed here, by
     an aggregation that combines map-side, so even a uid delivered a
     million times reaches the join as one row and the join can never emit
     all pairs of copies."""
+    further = _further_columns(cfg)
     b = bookings.select(
         "uid", "firstName", "lastName", "fromTime", "optChargeStartTime", "optBatteryBeforeChrg",
         "optBatteryAfterChrg", "canceled", "cancelledPenalty", "subscriptionName", "location",
+        *[further[c][0] for c in also],
     ).dropDuplicates(["uid"])
     reach = C.reach_ts("optChargeStartTime", cfg)
     return b.select(
@@ -95,6 +107,7 @@ def booking_dim(bookings: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
         F.col("subscriptionName").alias("subscription"),
         F.col("location.lat").alias("lat"),
         F.col("location.long").alias("lon"),
+        *[further[c][1].alias(c) for c in also],
     )
 
 
@@ -140,13 +153,13 @@ def first_per_booking_time(acts: DataFrame) -> DataFrame:
 
 
 def with_bookings(deduped: DataFrame, bookings: DataFrame, cfg: FleetConfig = DEFAULT,
-                  city_first: bool = True) -> DataFrame:
+                  city_first: bool = True, also: Sequence[str] = ()) -> DataFrame:
     """Join de-duplicated activities with their booking's columns (inner:
     an activity whose booking id matches no booking is dropped). With
     ``city_first`` the city rule is applied to the bookings before the join;
     it removes whole (booking, time) groups, so the result is the same and
     the join input shrinks."""
-    dim = booking_dim(bookings, cfg)
+    dim = booking_dim(bookings, cfg, also)
     if city_first:
         dim = dim.filter(F.col("city").isNotNull())
     return deduped.join(dim, deduped["booking_uid"] == dim["b_uid"], "inner").drop("b_uid")
@@ -158,14 +171,14 @@ def finish_candidates(deduped: DataFrame, plate_fixes: DataFrame, cfg: FleetConf
     return with_plate(nonzero, "raw_plate", plate_fixes, cfg)
 
 
-def session_candidates(feeds: Feeds, cfg: FleetConfig = DEFAULT, city_first: bool = True) -> DataFrame:
+def session_candidates(feeds: Feeds, cfg: FleetConfig = DEFAULT, city_first: bool = True, also: Sequence[str] = ()) -> DataFrame:
     """Rows that pass every session rule except the known-van rule, with the
     normalised plate."""
     deduped = first_per_booking_time(dated_activities(feeds.shifts, cfg))
-    return finish_candidates(with_bookings(deduped, feeds.bookings, cfg, city_first), feeds.plate_fixes, cfg)
+    return finish_candidates(with_bookings(deduped, feeds.bookings, cfg, city_first, also), feeds.plate_fixes, cfg)
 
 
-def with_vans(cands: DataFrame, vehicles: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+def with_vans(cands: DataFrame, vehicles: DataFrame, cfg: FleetConfig = DEFAULT, also: Sequence[str] = ()) -> DataFrame:
     """Keep candidates whose plate is a known van and shape the fact."""
     vans = van_table(vehicles, cfg)
     facts = cands.join(vans, cands["plate"] == vans["license_plate"], "inner")
@@ -173,13 +186,14 @@ def with_vans(cands: DataFrame, vehicles: DataFrame, cfg: FleetConfig = DEFAULT)
         F.col("export_row"), "booking_uid", "shift_uid", "operator_uid", "customer_uid", "actual_ts",
         F.to_date("actual_ts").alias("actual_date"), "plate", "epod", "city", "customer", "kwh",
         "booked_ts", "reach_ts", "soc_start_raw", "soc_end_raw", "canceled", "cancel_penalty",
-        "subscription", "lat", "lon",
+        "subscription", "lat", "lon", *also,
     )
 
 
-def session_fact(feeds: Feeds, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    """One row per completed, matched charging session (key ``export_row``)."""
-    return with_vans(session_candidates(feeds, cfg), feeds.vehicles, cfg)
+def session_fact(feeds: Feeds, cfg: FleetConfig = DEFAULT, also: Sequence[str] = ()) -> DataFrame:
+    """One row per completed, matched charging session (key ``export_row``).
+    ``also`` adds booking columns: ``end_ts`` (end of the charge), ``created``."""
+    return with_vans(session_candidates(feeds, cfg, also=also), feeds.vehicles, cfg, also)
 
 
 def checked_feeds(feeds: Feeds) -> Feeds:

@@ -13,7 +13,10 @@ Rejected pages and records are not dropped silently: ``page_quarantine`` and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import columns as C
@@ -28,18 +31,32 @@ _END = "end of page"
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
+@contextmanager
+def _repeated_keys(spark: SparkSession) -> Iterator[None]:
+    """Within, JSON objects that repeat a key are parsed, and the last value counts."""
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before) if before is not None else spark.conf.unset(name)
+
+
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Pages with the parsed body, its record array and a rejection reason
     (NULL for ingestible pages): first of http_error, bad_json, no_data."""
-    framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f', "{_END}"]')))
-    v = F.when(F.try_variant_get(framed, "$[1]", "string") == _END, framed)
-    data = F.try_variant_get(v, "$[0].data", "array<variant>")
+    with _repeated_keys(pages.sparkSession):
+        framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f', "{_END}"]')))
+        # As a generated row, the parsed body isn't worked out again for every column that uses it.
+        parsed = pages.select("*", F.explode(F.array(framed)).alias("v"))
+    parsed = parsed.withColumn("v", F.when(F.try_variant_get("v", "$[1]", "string") == _END, F.col("v")))
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http_error"))
         .when(F.col("v").isNull(), F.lit("bad_json"))
         .when(F.col("data").isNull(), F.lit("no_data"))
     )
-    return pages.withColumn("v", v).withColumn("data", data).withColumn("reason", reason).drop("v")
+    return parsed.withColumn("data", F.try_variant_get("v", "$[0].data", "array<variant>")).withColumn("reason", reason).drop("v")
 
 
 def page_quarantine(pages: DataFrame) -> DataFrame:

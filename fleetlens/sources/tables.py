@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-FEEDS = ("bookings", "driver_shifts", "vehicles", "plate_fixes", "km_sheets", "api_pages")
+FEEDS = ("bookings", "booking_cancellations", "driver_shifts", "vehicles", "plate_fixes", "km_sheets", "api_pages")
 
 
 def table_path(root: str, name: str) -> str:

@@ -3,10 +3,10 @@
 Each micro-batch of pages is parsed and validated like the batch ingest;
 rejected pages go to a quarantine folder. The batch's booking records are
 merged into the bookings table (``BookingStore``): latest fetch wins, ties to
-the larger page id, then record position. The snapshot written by a batch
-is numbered by the batch id, so replaying a batch after a failure rewrites
-the same snapshot, and the merge does not depend on how pages were split
-into batches.
+the larger page id, then record position. The merge depends neither on how
+pages were split into batches nor on repeats, so a batch replayed after a
+failure changes nothing, and it rewrites only the parts of the table that the
+batch's bookings fall into.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ def _store(spark: SparkSession, root: str) -> BookingStore:
 def process_pages(batch: DataFrame, batch_id: int, root: str) -> None:
     spark = batch.sparkSession
     api_pages.page_quarantine(batch).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
-    _store(spark, root).merge(api_pages.booking_records(batch), version=batch_id)
+    _store(spark, root).merge(api_pages.booking_records(batch))
 
 
 def start_pages_stream(spark: SparkSession, landing: str, page_schema: StructType, out_root: str,
@@ -44,5 +44,5 @@ def start_pages_stream(spark: SparkSession, landing: str, page_schema: StructTyp
 
 
 def bookings_table(spark: SparkSession, out_root: str) -> DataFrame:
-    """The current-state bookings table (newest snapshot)."""
+    """The current-state bookings table."""
     return _store(spark, out_root).current()

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-FEED_TABLES = ("bookings", "driver_shifts", "vehicles", "plate_fixes", "km_sheets", "api_pages")
+FEED_TABLES = ("bookings", "booking_cancellations", "driver_shifts", "vehicles", "plate_fixes", "km_sheets", "api_pages")
 
 
 def duck_with_feeds(root: str) -> duckdb.DuckDBPyConnection:

@@ -120,3 +120,14 @@ def test_booking_store_merge_is_idempotent_and_split_free(spark, tmp_path):
     store.merge(records)  # the same records again
     again = {r["uid"]: (r["page_id"], r["record_no"]) for r in store.current().collect()}
     assert once == again == {"U1": (7, 0), "U2": (1, 4)}
+
+
+def test_repeated_keys_count_once_and_are_parsed_once(spark):
+    """The body repeats keys on purpose: the last value counts."""
+    body = '{"data": [1], "data": [{"uid": "U0", "uid": "U9", "location": {"lat": 1, "lat": 2}}]}'
+    made = spark.createDataFrame([(1, "bookings", None, 200, body)], "page_id bigint, endpoint string, fetched_at timestamp_ntz, http_status int, body string")
+    assert api_pages.page_quarantine(made).count() == 0
+    assert [(r["uid"], r["lat"]) for r in api_pages.booking_records(made).collect()] == [("U9", 2.0)]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) in (None, "false")
+    plan = api_pages.page_quarantine(made)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") == 1

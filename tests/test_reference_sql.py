@@ -9,7 +9,7 @@ import pytest
 from compare import assert_frames_match, duck_with_feeds
 from conftest import data_root
 from fleetlens import jobs
-from fleetlens.plans import (bookings, customers, daily, facts, filters, fleet, km, operator_reports, punctuality,
+from fleetlens.plans import (bookings, conflicts, customers, daily, demand, facts, filters, fleet, km, operator_reports, punctuality,
                              quality)
 
 CASES = {
@@ -71,6 +71,10 @@ CASES = {
     "orphan_activities": (jobs.orphan_activities, quality.ORPHAN_ACTIVITIES_SQL),
     "multi_shift_bookings": (jobs.multi_shift_bookings, quality.MULTI_SHIFT_BOOKINGS_SQL),
     "bookings_window": (jobs.bookings_window, bookings.BOOKINGS_WINDOW_SQL),
+    "vans_needed": (jobs.vans_needed, demand.VANS_NEEDED_SQL),
+    "booking_conflicts": (jobs.booking_conflicts, conflicts.BOOKING_CONFLICTS_SQL),
+    "cancellation_notice": (jobs.cancellation_notice, conflicts.CANCELLATION_NOTICE_SQL),
+    "van_energy_balance": (jobs.van_energy_balance, conflicts.VAN_ENERGY_BALANCE_SQL),
     "km_long": (jobs.km_long, km.KM_LONG_SQL),
     "km_vehicle_day": (jobs.km_vehicle_day, km.KM_VEHICLE_DAY_SQL),
     "km_by_date": (jobs.km_by_date, km.KM_BY_DATE_SQL),
