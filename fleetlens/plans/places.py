@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import great_circle_km
@@ -12,20 +13,31 @@ from fleetlens.functions.columns import great_circle_km
 Points = dict[str, list[tuple[float, float]]]
 
 
+def _unit(lat: float, lon: float) -> tuple[float, float, float]:
+    """A place as a point on a sphere of radius 1: straight lines between such points are in
+    the same order as distances along the sphere."""
+    lat, lon = math.radians(lat), math.radians(lon)
+    return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
+
+
 def _nearest(places: DataFrame, points: Points) -> DataFrame:
-    """Places with the number ``i`` of their city's nearest point (the smaller of equally near
-    ones) and the distance to it. The few points are a constant of the plan, not a table to join."""
-    numbered = {city: [{"i": i, "lat": lat, "lon": lon} for i, (lat, lon) in enumerate(of_city, 1)] for city, of_city in points.items()}
-    known = F.from_json(F.lit(json.dumps(numbered)), "map<string,array<struct<i:int,lat:double,lon:double>>>")
-    near = F.transform(known[F.col("city")], lambda p: F.struct(great_circle_km(F.col("lat"), F.col("lon"), p["lat"], p["lon"]).alias("km"), p["i"].alias("i")))
-    return places.withColumn("near", F.array_min(near)).select("city", "lat", "lon", "n", "near.i", "near.km")
+    """Places with the number ``i`` of their city's nearest point, the smaller of equally near
+    ones. The few points are a constant of the plan, not a table to join."""
+    numbered = {city: [{"i": i, **dict(zip("xyz", _unit(*p)))} for i, p in enumerate(of_city, 1)] for city, of_city in points.items()}
+    known = F.from_json(F.lit(json.dumps(numbered)), "map<string,array<struct<i:int,x:double,y:double,z:double>>>")
+
+    def apart(p: Column) -> Column:
+        dx, dy, dz = (F.col(c) - p[c] for c in "xyz")
+        return F.struct(dx * dx + dy * dy + dz * dz, p["i"].alias("i"))
+
+    return places.withColumn("i", F.array_min(F.transform(known[F.col("city")], apart))["i"])
 
 
 def standby_points(places: DataFrame, k: int = 5, rounds: int = 20) -> DataFrame:
     """``k`` waiting points for each city: its sessions are divided among them by distance, and
     each point moves to the middle of its sessions, ``rounds`` times over.
 
-    ``places`` (city, lat, lon, n) counts the sessions at each place; it is read once a round,
+    ``places`` (see ``session_places``) counts the sessions at each place; it is read once a round,
     so it should be a stored table. Between rounds only the points travel.
     Points start evenly spread from the south to the north end of the city. A point that is
     nearest to no session stays. Rows: city, point_no, lat, lon, sessions, mean_km.
@@ -36,14 +48,16 @@ def standby_points(places: DataFrame, k: int = 5, rounds: int = 20) -> DataFrame
         middle = [(F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(c) for c in ("lat", "lon")]
         for r in _nearest(places, points).groupBy("city", "i").agg(*middle).collect():
             points[r["city"]][r["i"] - 1] = (r["lat"], r["lon"])
-    served = _nearest(places, points).groupBy(F.col("city").alias("of_city"), "i").agg(
-        F.sum("n").alias("sessions"), (F.sum(F.col("km") * F.col("n")) / F.sum("n")).alias("mean_km"))
     table = places.sparkSession.createDataFrame([(city, i, *p) for city, of_city in points.items() for i, p in enumerate(of_city, 1)],
-                                  "city string, point_no int, lat double, lon double")
-    return table.join(served, (F.col("city") == F.col("of_city")) & (F.col("point_no") == F.col("i")), "left").select(
-        "city", "point_no", "lat", "lon", F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"), "mean_km")
+                                                "of_city string, point_no int, to_lat double, to_lon double")
+    near = _nearest(places, points).join(F.broadcast(table), (F.col("city") == F.col("of_city")) & (F.col("i") == F.col("point_no")), "right")  # a few points a city
+    km = great_circle_km(F.col("lat"), F.col("lon"), F.col("to_lat"), F.col("to_lon"))
+    return near.groupBy(F.col("of_city").alias("city"), "point_no", F.col("to_lat").alias("lat"), F.col("to_lon").alias("lon")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("sessions"), (F.sum(km * F.col("n")) / F.sum("n")).alias("mean_km"))
 
 
 def session_places(sessions: DataFrame) -> DataFrame:
-    """Sessions at each known place of a city."""
-    return sessions.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).groupBy("city", "lat", "lon").agg(F.count(F.lit(1)).alias("n"))
+    """Sessions at each known place of a city, with the place on a sphere of radius 1."""
+    lat, lon = F.radians("lat"), F.radians("lon")
+    counted = sessions.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).groupBy("city", "lat", "lon").agg(F.count(F.lit(1)).alias("n"))
+    return counted.select("*", (F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z"))
