@@ -471,7 +471,8 @@ def plate_fix_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def bookings_window(spark: SparkSession, root: str, lo: dt.date = dt.date(2024, 6, 1), hi: dt.date = dt.date(2024, 12, 30),
                     limit: int = 300_000) -> DataFrame:
-    return booking_plans.bookings_window(read_table(spark, root, "bookings"), lo, hi, limit)
+    window = cut_lineage(booking_plans.charged_between(read_table(spark, root, "bookings"), lo, hi))
+    return booking_plans.newest_bookings(window, limit)
 
 
 # --------------------------------------------------------------------------- kilometres

@@ -8,18 +8,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bookings_window(bookings: DataFrame, lo: dt.date = dt.date(2024, 6, 1), hi: dt.date = dt.date(2024, 12, 30),
-                    limit: int = 300_000) -> DataFrame:
-    """The most recently created bookings charged between ``lo`` 00:00 and
-    the end of ``hi``, at most ``limit`` rows (the cap is the request's own).
-    ``orderBy(...).limit`` plans as a distributed top-k, not a full sort."""
+def charged_between(bookings: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Bookings (uid, created, chargedAt) charged from ``lo`` 00:00 to the end of ``hi``."""
     if lo > hi:
         raise ValueError(f"empty date range: {lo} > {hi}")
     start = F.lit(dt.datetime.combine(lo, dt.time())).cast("timestamp_ntz")
     end = F.lit(dt.datetime.combine(hi + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
-    b = bookings.select("uid", "created", "chargedAt").dropDuplicates(["uid"])
-    window = b.filter(F.col("chargedAt").isNotNull() & (F.col("chargedAt") >= start) & (F.col("chargedAt") < end))
-    return window.orderBy(F.col("created").desc(), F.col("uid").desc()).limit(limit)
+    charged = bookings.select("uid", "created", "chargedAt").filter((F.col("chargedAt") >= start) & (F.col("chargedAt") < end))
+    return charged.dropDuplicates(["uid"])
+
+
+def newest_bookings(window: DataFrame, limit: int = 300_000) -> DataFrame:
+    """The ``limit`` bookings created last, newest first, ties to the larger uid.
+
+    Counts by day, then by second of the day on which the limit is reached, find the second
+    at which to stop. Only the bookings of that second are ranked in one task; the rest is
+    sorted by all. ``window`` is read several times, so it should be a stored table.
+    """
+    second = F.floor(F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), F.col("created")) / 1e6)
+    newest = [F.col("created").desc(), F.col("uid").desc()]
+    rows = window.withColumn("second", second)
+    room, inside, newer = limit, F.lit(True), F.lit(False)
+    for unit in (F.floor(F.col("second") / 86_400), F.col("second")):
+        for r in rows.filter(inside).groupBy(unit.alias("at")).count().orderBy(F.desc("at")).collect():  # at most one row a day or second
+            if r["count"] > room:
+                newer, inside = newer | (inside & (unit > r["at"])), inside & (unit == r["at"])
+                break
+            room -= r["count"]
+        else:
+            return window.orderBy(*newest)
+    last = rows.filter(inside).orderBy(*newest).limit(room)
+    return rows.filter(newer).unionByName(last).select("uid", "created", "chargedAt").orderBy(*newest)
 
 
 def distinct_customers_approx(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -160,8 +160,11 @@ def with_bookings(deduped: DataFrame, bookings: DataFrame, cfg: FleetConfig = DE
     it removes whole (booking, time) groups, so the result is the same and
     the join input shrinks."""
     dim = booking_dim(bookings, cfg, also)
-    if city_first:
-        dim = dim.filter(F.col("city").isNotNull())
+    return with_booking_columns(deduped, dim.filter(F.col("city").isNotNull()) if city_first else dim)
+
+
+def with_booking_columns(deduped: DataFrame, dim: DataFrame) -> DataFrame:
+    """Activities with the columns of their booking in ``dim`` (see ``booking_dim``)."""
     return deduped.join(dim, deduped["booking_uid"] == dim["b_uid"], "inner").drop("b_uid")
 
 

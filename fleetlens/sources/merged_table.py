@@ -53,6 +53,14 @@ class MergedTable:
         """The table, or None before the first merge."""
         return self._read(self._runs()[1])
 
+    def holding(self, keys: Column, rows: DataFrame) -> DataFrame:
+        """The parts of the table that can hold the ``keys`` of some rows. Few keys open few
+        parts. The table must have been merged into before."""
+        runs = self._runs()[1]
+        wanted = {r["part"] for r in rows.select(F.pmod(F.xxhash64(keys), F.lit(self.parts)).alias("part")).distinct().collect()}
+        found = self._read({part: run for part, run in runs.items() if part in wanted})
+        return self._read(runs).limit(0) if found is None else found
+
     def unused(self) -> list[str]:
         """Folders below the path that hold replaced parts."""
         lists = existing_table(self.spark, f"{self.path}/merges")

@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -48,3 +49,16 @@ def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
+
+
+def files_mark(df: DataFrame) -> str | None:
+    """A short text that changes with the files that ``df`` reads (names, sizes, times), or None
+    if it reads none. No column is read for it."""
+    try:
+        files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    except AnalysisException as error:
+        if error.getCondition() != "UNRESOLVED_COLUMN.WITH_SUGGESTION":
+            raise
+        return None
+    n, mixed = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()
+    return f"{n}-{(mixed or 0) & (1 << 64) - 1:016x}"

@@ -4,7 +4,9 @@ Shift activities land as files in export order; a Structured Streaming query
 reads them and runs each micro-batch through ``foreachBatch``:
 
 1. within the batch, the earliest exported completed, dated activity per
-   (booking, booked time) is kept, and joined with the (static) bookings;
+   (booking, booked time) is kept, and joined with its booking. Bookings are
+   reduced to the columns that sessions need once for each export, and dealt
+   over parts by their id, so a small batch opens only a few of them;
 2. keys already claimed by an earlier batch are removed with an anti-join
    against the dedupe ledger, read only for the batch's date range;
 3. the batch's new keys are written to the ledger, and the rows that pass
@@ -20,6 +22,7 @@ each batch reads of it.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +33,12 @@ from pyspark.sql.types import StructType
 from fleetlens.config import DEFAULT, FleetConfig
 from fleetlens.functions import columns as C
 from fleetlens.plans import facts
+from fleetlens.sources.merged_table import MergedTable
 from fleetlens.sources.tables import Feeds
-from fleetlens.storage import existing_table
+from fleetlens.storage import existing_table, files_mark
 
+#: Parts that bookings are dealt over.
+BOOKING_PARTS = 64
 DAILY_STREAM_COUNTS = ["d_sessions", "delay", "t15", "t30", "on_time", "subscriber", "adhoc"]
 
 
@@ -70,12 +76,22 @@ def _daily_counts(sessions: DataFrame, cfg: FleetConfig) -> DataFrame:
     )
 
 
-def process_batch(batch: DataFrame, batch_id: int, static: Feeds, paths: SessionStreamPaths,
+def prepared_bookings(bookings: DataFrame, paths: SessionStreamPaths, cfg: FleetConfig = DEFAULT) -> MergedTable:
+    """The session columns of an export of bookings, by booking id. They are kept beside the
+    output and made anew only when the export's files have changed."""
+    mark = files_mark(bookings) or uuid.uuid4().hex
+    table = MergedTable(bookings.sparkSession, f"{paths.root}/bookings-{mark}", "b_uid", lambda rows: rows.dropDuplicates(["b_uid"]), parts=BOOKING_PARTS)
+    if table.current() is None:
+        table.merge(facts.booking_dim(bookings, cfg).filter(F.col("city").isNotNull()))
+    return table
+
+
+def process_batch(batch: DataFrame, batch_id: int, static: Feeds, bookings: MergedTable, paths: SessionStreamPaths,
                   cfg: FleetConfig = DEFAULT) -> None:
-    """Apply one micro-batch of shift activities (see module docstring)."""
+    """Apply one micro-batch of shift activities (see module docstring). ``bookings``: see ``prepared_bookings``."""
     spark = batch.sparkSession
-    deduped = facts.with_bookings(
-        facts.first_per_booking_time(facts.dated_activities(batch, cfg)), static.bookings, cfg).persist()
+    earliest = facts.first_per_booking_time(facts.dated_activities(batch, cfg)).persist()
+    deduped = facts.with_booking_columns(earliest, bookings.holding(F.col("booking_uid"), earliest)).persist()
     try:
         bounds = deduped.agg(F.min("actual_ts").alias("lo"), F.max("actual_ts").alias("hi")).first()
         fresh = deduped
@@ -96,6 +112,7 @@ def process_batch(batch: DataFrame, batch_id: int, static: Feeds, paths: Session
         fresh.unpersist()
     finally:
         deduped.unpersist()
+        earliest.unpersist()
 
 
 def start_session_stream(spark: SparkSession, landing: str, shift_schema: StructType, static: Feeds,
@@ -108,8 +125,9 @@ def start_session_stream(spark: SparkSession, landing: str, shift_schema: Struct
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(landing)
+    bookings = prepared_bookings(static.bookings, paths, cfg)
     return (
-        stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, static, paths, cfg))
+        stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, static, bookings, paths, cfg))
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -57,9 +57,24 @@ def test_replayed_batch_is_idempotent(spark, tmp_path):
     lo, hi = shifts.agg(F.min("exportRow"), F.max("exportRow")).first()
     mid = (lo + hi) // 2
     first, second = shifts.filter(F.col("exportRow") <= mid), shifts.filter(F.col("exportRow") > mid)
-    session_stream.process_batch(first, 0, static, paths)
-    session_stream.process_batch(second, 1, static, paths)
-    session_stream.process_batch(second, 1, static, paths)  # replay
+    bookings = session_stream.prepared_bookings(static.bookings, paths)
+    session_stream.process_batch(first, 0, static, bookings, paths)
+    session_stream.process_batch(second, 1, static, bookings, paths)
+    session_stream.process_batch(second, 1, static, bookings, paths)  # replay
     got = session_stream.session_table(spark, paths.root)
     want = jobs.session_fact(spark, root)
     assert_frames_match(got.select(*want.columns).toPandas(), want.toPandas())
+
+
+def test_bookings_are_prepared_once_and_read_in_parts(spark, tmp_path):
+    export, paths = str(tmp_path / "bookings"), session_stream.SessionStreamPaths(str(tmp_path / "out"))
+    bookings = read_table(spark, data_root("sf0.001"), "bookings")
+    bookings.write.parquet(export)
+    table = session_stream.prepared_bookings(spark.read.parquet(export), paths)
+    assert session_stream.prepared_bookings(spark.read.parquet(export), paths).path == table.path
+    assert len(list((tmp_path / "out").glob("bookings-*/merges/merge=*"))) == 1
+    one = table.current().select("b_uid").limit(1)
+    opened = table.holding(F.col("b_uid"), one)
+    assert len(opened.inputFiles()) == 1 < len(table.current().inputFiles()) and opened.join(one, "b_uid").count() == 1
+    bookings.limit(5).write.mode("append").parquet(export)  # a newer export
+    assert session_stream.prepared_bookings(spark.read.parquet(export), paths).path != table.path
