@@ -29,9 +29,10 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a (small, aggregated) report as CSV with a header row. Key
-    columns stay in the file; one file per report keeps downloads simple."""
-    df.coalesce(1).write.mode(mode).option("header", True).csv(path)
+    """Write a report as CSV with a header row; key columns stay in the file.
+    A sorted report is written by as many tasks as its size asks for, in order of
+    the file names: a small one is a single file, which keeps downloads simple."""
+    df.write.mode(mode).option("header", True).csv(path)
 
 
 def read_sessions_between(spark: SparkSession, path: str, lo: dt.date, hi: dt.date) -> DataFrame:
