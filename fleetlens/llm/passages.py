@@ -124,9 +124,11 @@ def repeated_windows(doc: np.ndarray, at: np.ndarray, place: np.ndarray, codes:
 
 def _ranges(doc: np.ndarray, at: np.ndarray) -> pd.DataFrame:
     """Neighbouring windows of a document as one row (id, at, windows)."""
+    if not len(doc):
+        return pd.DataFrame({"id": doc, "at": at, "windows": at})
     order = np.lexsort((at, doc))
     doc, at = doc[order], at[order]
-    new = np.r_[True, (doc[1:] != doc[:-1]) | (at[1:] > at[:-1] + 1)] if len(doc) else np.zeros(0, bool)
+    new = np.r_[True, (doc[1:] != doc[:-1]) | (at[1:] > at[:-1] + 1)]
     head = np.flatnonzero(new)
     tail = np.r_[head[1:], len(doc)] - 1
     return pd.DataFrame({"id": doc[head], "at": at[head], "windows": at[tail] - at[head] + 1})

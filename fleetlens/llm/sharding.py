@@ -43,8 +43,9 @@ def place_on_shards(docs: DataFrame, shards: Sequence[str], key_cols: Sequence[s
     spark = docs.sparkSession
     owners = spark.createDataFrame([(i, shards[s]) for i, s in enumerate(slot_table(shards, slots))], "slot_of_key long, shard string")
     slot = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(slots)).alias("slot_of_key")
-    placed = docs.drop("shard").select("*", slot).join(F.broadcast(owners), "slot_of_key")
-    return placed.drop("slot_of_key")
+    # As one struct, the columns can't clash with those of the table.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != "shard"]).alias("row")
+    return docs.select(row, slot).join(F.broadcast(owners), "slot_of_key").select("row.*", "shard")
 
 
 def write_shards(placed: DataFrame, path: str) -> None:

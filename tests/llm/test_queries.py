@@ -4,6 +4,7 @@ import hashlib
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fleetlens.llm import queries
@@ -50,3 +51,15 @@ def test_pipeline(spark, folder):
     ids = {r.doc_id for r in queries.documents(spark, folder).select("doc_id").collect()}
     rows = corpus_pipeline.run(spark, folder).collect()
     assert rows and {r.doc_id for r in rows} <= ids and all(r.n_pieces == len(r.pieces) > 0 for r in rows)
+
+
+def test_stages_keep_columns_named_like_their_own(spark, folder):
+    """Every stage but the last gives back the columns of its input, whatever their names."""
+    names = ["copy", "copies", "first", "key", "id", "doc", "of", "component_id", "secrets", "p", "row", "size", "col", "kinds"]
+    docs = queries.documents(spark, folder)
+    wide = docs.select("*", *[F.col("doc_id").alias(n) for n in names])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, wide, folder)
+        assert found.columns == wide.columns, name
+        rows = found.select("doc_id", *names).collect()
+        assert rows and all(set(r) == {r.doc_id} for r in rows), name
