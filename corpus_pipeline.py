@@ -43,16 +43,20 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     keyed = docs.where("doc_id is not null").select("doc_id", "text", key.alias("key"))
     groups = near_duplicate_groups(keyed, "key").select("key", "component_id").distinct()
     first = keyed.select("doc_id", "key").join(groups, "key").groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("first"))
-    kept = docs.join(first, (docs["doc_id"] == F.col("first.doc_id")) & (key == F.col("first.key")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))
+    # As one struct, the columns of the documents can't clash with those of the groups.
+    packed = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("of"), key.alias("of_key"))
+    kept = packed.join(first, (F.col("of") == F.col("first.doc_id")) & (F.col("of_key") == F.col("first.key")), "left_semi")
+    return kept.select("doc.*").dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark. No document goes."""
-    found = find_secrets(docs)
-    text = redact("text", "secrets")
-    changed = {"text": text, "n_chars": F.when(F.size("secrets") > 0, F.length(text).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))}
-    return found.select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    found = find_secrets(docs.select("doc_id", "text", F.struct(*others).alias("others")))
+    n_chars = F.when(F.size("secrets") > 0, F.length("new_text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("others.n_chars"))
+    values = {"doc_id": F.col("doc_id"), "text": F.col("new_text"), "n_chars": n_chars}
+    marked = found.withColumn("new_text", redact("text", "secrets"))
+    return marked.select(*[values.get(c, F.col(f"others.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +65,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     A document that is taken twice gives two rows. Rows that repeat an id share its draw.
     """
     copies = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["id"]))
-    return taken.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).select(*docs.columns)
+    taken = docs.select(F.struct(*docs.columns).alias("doc")).join(copies, F.col("doc.doc_id").eqNullSafe(F.col("id")))
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
