@@ -183,7 +183,7 @@ EARTH_KM = 6371.0
 
 def great_circle_km(lat: Column, lon: Column, to_lat: Column, to_lon: Column) -> Column:
     """Distance on a sphere between places in degrees. The haversine form keeps its
-    accuracy for places a metre apart."""
+    accuracy for places a metre apart. NULL when a coordinate is."""
     half_lat, half_lon = F.sin(F.radians(to_lat - lat) / 2), F.sin(F.radians(to_lon - lon) / 2)
     part = half_lat * half_lat + F.cos(F.radians(lat)) * F.cos(F.radians(to_lat)) * half_lon * half_lon
-    return 2 * EARTH_KM * F.asin(F.sqrt(F.least(part, F.lit(1.0))))
+    return 2 * EARTH_KM * F.asin(F.sqrt(F.when(part > 1, 1.0).otherwise(part)))

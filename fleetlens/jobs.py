@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from fleetlens.config import DEFAULT, FleetConfig
 from fleetlens.operators.core import EmptySourceError
 from fleetlens.plans import bookings as booking_plans
-from fleetlens.plans import conflicts, customers, daily, dashboard, demand, facts, filters, fleet, km, operator_reports, places, punctuality, quality
+from fleetlens.plans import conflicts, customers, daily, dashboard, demand, facts, filters, fleet, km, operator_reports, places, plates, punctuality, quality, risk
 from fleetlens.sinks import read_sessions_between, write_csv, write_table
 from fleetlens.sources import api_pages
 from fleetlens.sources.booking_store import BookingHistory, BookingStore, booking_versions
+from fleetlens.sources.page_refresh import PageRefresh
 from fleetlens.sources.tables import Feeds, read_table
 from fleetlens.storage import cut_lineage, shared_dir
 
@@ -416,6 +417,32 @@ def vans_needed(spark: SparkSession, root: str) -> DataFrame:
     return demand.vans_needed(_charges(spark, root))
 
 
+def roster_coverage(spark: SparkSession, root: str) -> DataFrame:
+    duty = cut_lineage(demand.duty_times(read_table(spark, root, "driver_shifts")))
+    return demand.roster_coverage(duty, _charges(spark, root))
+
+
+def lost_demand(spark: SparkSession, root: str) -> DataFrame:
+    return demand.lost_demand(read_table(spark, root, "bookings"), read_table(spark, root, "driver_shifts"))
+
+
+def dispatch_plan(spark: SparkSession, root: str) -> DataFrame:
+    return places.dispatch_plan(demand.running_charges(facts.session_fact(Feeds.load(spark, root), also=["end_ts"])))
+
+
+def van_route_km(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return places.van_route_km(_sessions(spark, root, scope), _km_long(spark, root, scope))
+
+
+def late_risk(spark: SparkSession, root: str, scope: Scope = EVERYTHING, learned_path: str | None = None) -> DataFrame:
+    """Past sessions with their chance to be late. With ``learned_path``, the counts behind the
+    chances are written there; ``risk.late_chances`` of that table scores new bookings."""
+    sessions = _shared_sessions(spark, root, scope)
+    learned = risk.lateness_by_month(sessions)
+    learned = cut_lineage(learned) if learned_path is None else write_table(learned, learned_path)
+    return risk.late_risk(sessions, risk.late_chances(learned))
+
+
 def demand_forecast(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
     return demand.demand_forecast(_shared_sessions(spark, root, scope))
 
@@ -459,6 +486,12 @@ def van_energy_balance(spark: SparkSession, root: str) -> DataFrame:
     return conflicts.van_energy_balance(*[read_table(spark, root, name) for name in ("driver_shifts", "vehicles", "plate_fixes")])
 
 
+def plate_fix_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    vehicles = read_table(spark, root, "vehicles")
+    by_shift = plates.plates_by_shift(read_table(spark, root, "driver_shifts"), read_table(spark, root, "plate_fixes"), vehicles)
+    return plates.plate_fix_suggestions(cut_lineage(by_shift), vehicles)
+
+
 def plate_normalise(spark: SparkSession, root: str) -> DataFrame:
     return facts.plate_normalise(read_table(spark, root, "driver_shifts"), read_table(spark, root, "plate_fixes"),
                                  read_table(spark, root, "vehicles"))
@@ -556,6 +589,14 @@ def booking_history(spark: SparkSession, root: str, table_path: str | None = Non
     return history.drop("seen")
 
 
+def refresh_from_pages(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Load the fetched pages of both feeds into the tables kept at ``table_path`` (default: the
+    lasting tables of this feed folder), and return punctuality per city and day."""
+    refresh = PageRefresh(spark, table_path or _lasting_table(spark, root, "page_refresh"))
+    refresh.load(read_table(spark, root, "api_pages"))
+    return refresh.punctuality(read_table(spark, root, "vehicles"), read_table(spark, root, "plate_fixes"))
+
+
 # --------------------------------------------------------------------------- exports
 
 def export_reports(spark: SparkSession, root: str, out_dir: str | None = None, scope: Scope = EVERYTHING) -> DataFrame:
@@ -615,6 +656,11 @@ def publish_session_fact(spark: SparkSession, root: str) -> DataFrame:
     return session_fact(spark, root, out_dir=publish_dir(spark, "sessions"))
 
 
+def publish_late_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Chances to be late, with what was learned written as a table."""
+    return late_risk(spark, root, learned_path=publish_dir(spark, "lateness_by_month"))
+
+
 def publish_daily_kpi(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPI table, also written as a CSV file with header."""
     return daily_kpi(spark, root, out_dir=publish_dir(spark, "daily_kpi"))

@@ -154,12 +154,15 @@ def record_quarantine(pages: DataFrame) -> DataFrame:
     return out
 
 
-def latest_bookings(records: DataFrame) -> DataFrame:
-    """Current state per booking uid: the record of the latest fetch; ties go
-    to the larger page id, then the larger record position. A max over a
-    struct is order-independent, so any split or order of the input pages
-    gives the same table."""
-    cols = [c for c in records.columns if c not in ("uid", "fetched_at", "page_id", "record_no")]
+def latest_records(records: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` the record of the latest fetch; ties go to the larger page id, then the
+    larger record position. A max over a struct is order-independent, so any split or order
+    of the input pages gives the same table."""
+    cols = [c for c in records.columns if c not in (key, "fetched_at", "page_id", "record_no")]
     best = F.max(F.struct("fetched_at", "page_id", "record_no", *cols)).alias("r")
-    return records.groupBy("uid").agg(best).select(
-        "uid", "r.page_id", "r.record_no", "r.fetched_at", *[f"r.{c}" for c in cols])
+    return records.groupBy(key).agg(best).select(key, "r.page_id", "r.record_no", "r.fetched_at", *[f"r.{c}" for c in cols])
+
+
+def latest_bookings(records: DataFrame) -> DataFrame:
+    """Current state per booking uid."""
+    return latest_records(records, "uid")

@@ -9,7 +9,7 @@ import pytest
 from compare import assert_frames_match, duck_with_feeds
 from conftest import data_root
 from fleetlens import jobs
-from fleetlens.plans import (bookings, conflicts, customers, daily, demand, facts, filters, fleet, km, operator_reports, punctuality,
+from fleetlens.plans import (bookings, conflicts, customers, daily, demand, facts, filters, fleet, km, operator_reports, places, plates, punctuality,
                              quality)
 
 CASES = {
@@ -72,6 +72,10 @@ CASES = {
     "multi_shift_bookings": (jobs.multi_shift_bookings, quality.MULTI_SHIFT_BOOKINGS_SQL),
     "bookings_window": (jobs.bookings_window, bookings.BOOKINGS_WINDOW_SQL),
     "vans_needed": (jobs.vans_needed, demand.VANS_NEEDED_SQL),
+    "plate_fix_suggestions": (jobs.plate_fix_suggestions, plates.PLATE_FIX_SUGGESTIONS_SQL),
+    "roster_coverage": (jobs.roster_coverage, demand.ROSTER_COVERAGE_SQL),
+    "lost_demand": (jobs.lost_demand, demand.LOST_DEMAND_SQL),
+    "van_route_km": (jobs.van_route_km, places.VAN_ROUTE_KM_SQL),
     "booking_conflicts": (jobs.booking_conflicts, conflicts.BOOKING_CONFLICTS_SQL),
     "cancellation_notice": (jobs.cancellation_notice, conflicts.CANCELLATION_NOTICE_SQL),
     "van_energy_balance": (jobs.van_energy_balance, conflicts.VAN_ENERGY_BALANCE_SQL),
