@@ -21,6 +21,8 @@ from fleetlens.llm.vectors import main_dimensions, matrix, usable
 #: Vectors and queries that meet in one task.
 VECTOR_BLOCK = 20_000
 QUERY_BLOCK = 5_000
+#: Vectors compared exactly at first, for each neighbour that is asked for.
+FIRST_RATED = 25
 #: Queries whose estimates are held at once.
 STEP_QUERIES = 128
 
@@ -36,6 +38,10 @@ def one_bit_codes(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np
     return np.packbits(turned > 0, axis=1), length, np.abs(turned).sum(axis=1) / length / np.sqrt(vectors.shape[1])
 
 
+def kth_best(scores: np.ndarray, k: int) -> float:
+    return np.partition(scores, -k)[-k] if len(scores) >= k else -np.inf
+
+
 def nearest_in_block(
     ids: np.ndarray, vectors: np.ndarray, codes: tuple[np.ndarray, np.ndarray, np.ndarray], query_ids: np.ndarray, queries: np.ndarray, turn: np.ndarray, k: int, sigmas: float
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -52,11 +58,16 @@ def nearest_in_block(
         for query_id, query, estimate in zip(query_ids[start:], part, estimates):
             others = ids != query_id
             estimate[~others] = -np.inf
-            sure = np.argpartition(-estimate, k - 1)[:k] if len(ids) > k else np.arange(len(ids))
+            # Exact scores of the most promising vectors set the bar: k of them reach it.
+            first = FIRST_RATED * k
+            sure = np.argpartition(-estimate, first - 1)[:first] if len(ids) > first else np.arange(len(ids))
             sure = sure[others[sure]]
-            bar = (vectors[sure] * query).sum(axis=1).min() if len(sure) == k else -np.inf
+            bar = kth_best(vectors[sure] @ query, k)
             near = np.flatnonzero((estimate + spread * np.linalg.norm(query) >= bar) & others)
-            near = np.union1d(near, sure)
+            # Products of whole matrices are fast, but may differ in their last bits between equal
+            # vectors; those that can be among the k best are worked out one by one.
+            products = vectors[near] @ query
+            near = near[products >= kth_best(products, k) - 1e-9 * np.linalg.norm(query) * length.max()]
             scores = (vectors[near] * query).sum(axis=1)
             best = np.lexsort((ids[near], -scores))[:k]
             yield query_id, ids[near[best]], scores[best]
