@@ -13,6 +13,7 @@ each unit and choice of turns, and draw only the choice for each occurrence.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
@@ -20,14 +21,13 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 #: A run of spaces with what follows up to the next space; a line break and a space sign stand alone.
-UNITS = regex.compile(rf" *[^ \n{SPACE}]+| +|\n|{SPACE}")
+UNITS = re.compile(rf" *[^ \n{SPACE}]+| +|\n|{SPACE}")
 #: Texts that are cut into units together.
 STEP_TEXTS = 250
 #: Ways to cut units that a worker remembers.
@@ -139,15 +139,14 @@ class Merger:
             # Every unit left merges one pair, so all rows get shorter by one.
             new = self.id_of_rank[best]
             ids[row, at] = new
-            stays = np.ones(ids.shape, bool)
-            stays[row, at + 1] = False
-            ids = np.c_[ids[stays].reshape(len(ids), -1), np.full(len(ids), -1)] if ids.shape[1] == 2 else ids[stays].reshape(len(ids), -1)
+            if ids.shape[1] > 2:
+                ids = np.where(np.arange(ids.shape[1] - 1) <= at[:, None], ids[:, :-1], ids[:, 1:])
+            else:
+                ids[:, 1] = -1
             size -= 1
             turn += 1
             if ranks.shape[1] > 1:
-                stays = np.ones(ranks.shape, bool)
-                stays[row, at] = False
-                ranks = ranks[stays].reshape(len(ids), -1)
+                ranks = np.where(np.arange(ranks.shape[1] - 1) < at[:, None], ranks[:, :-1], ranks[:, 1:])
             else:
                 ranks[:] = NO_MERGE
             right = np.flatnonzero(at < ranks.shape[1])
