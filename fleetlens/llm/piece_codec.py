@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain
 from math import log
 
 import numpy as np
@@ -29,9 +29,9 @@ SPACE = "▁"
 #: A run of spaces with what follows up to the next space; a line break and a space sign stand alone.
 UNITS = re.compile(rf" *[^ \n{SPACE}]+| +|\n|{SPACE}")
 #: Texts that are cut into units together.
-STEP_TEXTS = 250
+STEP_TEXTS = 500
 #: Ways to cut units that a worker remembers.
-CACHE_CUTS = 500_000
+CACHE_CUTS = 800_000
 
 
 @dataclass(frozen=True)
@@ -72,13 +72,39 @@ STEP_CHARACTERS = 1_000_000
 LONGEST_KEPT = 48
 
 
+def ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """All places of the ranges [start, start + length), one range after the other."""
+    return np.arange(length.sum()) + np.repeat(start - np.cumsum(length) + length, length)
+
+
+class Numbers:
+    """A number array that grows at its end."""
+
+    def __init__(self, dtype: type):
+        self._room, self.size = np.zeros(1024, dtype), 0
+
+    def add(self, new: np.ndarray) -> None:
+        end = self.size + len(new)
+        if end > len(self._room):
+            self._room = np.r_[self._room[: self.size], np.zeros(end, self._room.dtype)]
+        self._room[self.size : end] = new
+        self.size = end
+
+    def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        return self._room[places]
+
+
 class Merger:
     """Merges many units at a time: each row of a matrix is the agenda of one unit."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.ids, self.bytes_at = vocabulary.ids, vocabulary.bytes_at
+        self.ids, self.bytes_at = vocabulary.ids, np.array(vocabulary.bytes_at, np.int32)
         ranks = vocabulary.ranks
-        self.id_of_rank = np.array([self.ids[p] for p in sorted(ranks, key=ranks.get)], np.int64)
+        self.id_of_rank = np.array([self.ids[p] for p in sorted(ranks, key=ranks.get)], np.int32)
+        # A character without a piece of its own is kept as a negative number until the end.
+        self.id_of_letter = -1 - np.arange(0x110000, dtype=np.int32)
+        letters = [p for p in self.ids if len(p) == 1]
+        self.id_of_letter[[ord(p) for p in letters]] = [self.ids[p] for p in letters]
         pairs = sorted((self.ids[p[:i]] << 32 | self.ids[p[i:]], r) for p, r in ranks.items() for i in range(1, len(p)) if p[:i] in ranks and p[i:] in ranks)
         self.pairs = np.array([*(p[0] for p in pairs), 2**62], np.int64)
         self.pair_ranks = np.array([*(p[1] for p in pairs), NO_MERGE], np.int32)
@@ -87,17 +113,16 @@ class Merger:
         """Rank of the merge of two pieces; those with a negative id have none."""
         found = np.full(left.shape, NO_MERGE, np.int32)
         real = np.flatnonzero((left >= 0) & (right >= 0))
-        wanted = left[real] << 32 | right[real]
+        wanted = left[real].astype(np.int64) << 32 | right[real]
         where = np.searchsorted(self.pairs, wanted)
-        hit = self.pairs[where] == wanted
-        found[real[hit]] = self.pair_ranks[where[hit]]
+        found[real] = np.where(self.pairs[where] == wanted, self.pair_ranks[where], NO_MERGE)
         return found
 
-    def merge(self, units: list[str], skips: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-        """For each unit, in which spaces are written as ``SPACE``, its ids as bytes of 32-bit
-        numbers, and how many merges came up. ``skips``: for each unit a row with the turns,
-        from 0, at which the merge that comes up is skipped; negative numbers are none."""
-        found: list[bytes] = [b""] * len(units)
+    def merge(self, units: list[str], skips: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all units, in which spaces are written as ``SPACE``; for each unit, where its ids
+        start and how many they are; and how many merges came up. ``skips``: for each unit a row with
+        the turns, from 0, at which the merge that comes up is skipped; negative numbers are none."""
+        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         turns = np.zeros(len(units), np.int64)
         size = np.fromiter(map(len, units), np.int64, len(units))
         group = np.searchsorted(WIDTHS, size)
@@ -107,14 +132,17 @@ class Merger:
         for rows in [*sides, *alone[:, None]]:
             if len(rows):
                 self._merge_rows([units[i] for i in rows], rows, skips[rows], found, turns)
-        return found, turns
-
-    def _merge_rows(self, units: list[str], line: np.ndarray, skips: np.ndarray, found: list[bytes], turns: np.ndarray) -> None:
+        start, n_ids = np.zeros((2, len(units)), np.int64)
+        if not found:
+            return np.zeros(0, np.int32), start, n_ids, turns
+        line, in_line, ids = map(np.concatenate, zip(*found))
+        start[line], n_ids[line] = np.cumsum(in_line) - in_line, in_line
+        return ids, start, n_ids, turns
+
+    def _merge_rows(self, units: list[str], line: np.ndarray, skips: np.ndarray, found: list, turns: np.ndarray) -> None:
         width = max(2, *map(len, units))
         padded = np.frombuffer("".join([u.ljust(width, "\0") for u in units]).encode("utf-32-le"), np.uint32)
-        letters, which = np.unique(padded, return_inverse=True)
-        # A character without a piece of its own is kept as a negative number until the end.
-        ids = np.array([self.ids.get(chr(c), -1 - int(c)) for c in letters])[which].reshape(-1, width)
+        ids = self.id_of_letter[padded].reshape(-1, width)
         size = np.fromiter(map(len, units), np.int64, len(units))
         turn = np.zeros(len(units), np.int64)
         ranks = self._rank(ids[:, :-1].ravel(), ids[:, 1:].ravel()).reshape(-1, width - 1)
@@ -130,7 +158,7 @@ class Merger:
                 best[skipped] = ranks[skipped, at[skipped]]
             live = best < NO_MERGE
             if not live.all():
-                self._spell(ids[~live], size[~live], line[~live], found)
+                found.append((line[~live], *self._spell(ids[~live], size[~live])))
                 turns[line[~live]] = turn[~live]
                 ids, ranks, size, skips, turn, line, at, best = (x[live] for x in (ids, ranks, size, skips, turn, line, at, best))
                 row = np.arange(len(ids))
@@ -154,17 +182,19 @@ class Merger:
             left = np.flatnonzero(at > 0)
             ranks[left, at[left] - 1] = self._rank(ids[left, at[left] - 1], new[left])
 
-    def _spell(self, ids: np.ndarray, size: np.ndarray, line: np.ndarray, found: list[bytes]) -> None:
-        """Write down the ids of merged units; characters without a piece become bytes."""
-        inside = np.arange(ids.shape[1]) < size[:, None]
-        in_bytes = ((ids < 0) & inside).any(axis=1)
-        packed, width = ids.astype("<i4").tobytes(), 4 * ids.shape[1]
-        for row, (to, n, odd) in enumerate(zip(line.tolist(), size.tolist(), in_bytes.tolist())):
-            if odd:
-                spelt = [j for i in ids[row, :n].tolist() for j in ([i] if i >= 0 else [self.bytes_at[b] for b in chr(-1 - i).encode()])]
-                found[to] = np.array(spelt, "<i4").tobytes()
-            else:
-                found[to] = packed[row * width : row * width + 4 * n]
+    def _spell(self, ids: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids merged units have, and these ids; characters without a piece become bytes."""
+        spelt = ids[np.arange(ids.shape[1]) < size[:, None]]
+        odd = np.flatnonzero(spelt < 0)
+        if not len(odd):
+            return size, spelt
+        letters = [chr(-1 - i).encode() for i in spelt[odd].tolist()]
+        width = np.ones(len(spelt), np.int64)
+        width[odd] = list(map(len, letters))
+        longer = np.repeat(spelt, width)
+        longer[ranges((np.cumsum(width) - width)[odd], width[odd])] = self.bytes_at[np.frombuffer(b"".join(letters), np.uint8)]
+        ends = np.r_[0, np.cumsum(width)][np.r_[0, np.cumsum(size)]]
+        return np.diff(ends), longer
 
 
 def mixed(numbers: np.ndarray) -> np.ndarray:
@@ -180,40 +210,43 @@ class Cuts:
 
     def __init__(self, merger: Merger, dropout: float):
         self.merger, self.dropout = merger, dropout
-        self.sign = np.array([merger.bytes_at[b] for b in SPACE.encode()], "<i4").tobytes()
         self.clear()
 
     def clear(self) -> None:
         #: Ways by unit, and by the way above and the merges that are made before the next skip.
         self.first: dict[str, int] = {}
         self.below: dict[int, int] = {}
-        #: For each way its unit, skipped turns and ids, and how many merges come up after the last skip.
+        #: For each way its unit, its skipped turns, where its ids start in ``ids``, how many
+        #: they are, and how many merges come up after the last skip.
         self.units: list[str] = []
         self.skips: list[tuple[int, ...]] = []
-        self.ids: list[bytes] = []
-        self.ahead = np.zeros(0, np.int64)
+        self.start, self.n_ids, self.ahead = Numbers(np.int64), Numbers(np.int64), Numbers(np.int64)
+        self.ids = Numbers(np.int32)
 
     def _add(self, units: list[str], skips: list[tuple[int, ...]]) -> range:
         """New ways; those in one call have equally many skips."""
-        ids, turns = self.merger.merge([u.replace(" ", SPACE) for u in units], np.array(skips, np.int64).reshape(len(units), len(skips[0]) if skips else 0))
+        ids, start, n_ids, turns = self.merger.merge([u.replace(" ", SPACE) for u in units], np.array(skips, np.int64).reshape(len(units), len(skips[0]) if skips else 0))
         last = np.array([s[-1] + 1 if s else 0 for s in skips], np.int64)
-        return self._keep(units, skips, ids, turns - last)
+        return self._keep(units, skips, ids, start, n_ids, turns - last)
 
-    def _keep(self, units: list[str], skips: list[tuple[int, ...]], ids: list[bytes], ahead: np.ndarray) -> range:
-        start = len(self.ids)
+    def _keep(self, units: list[str], skips: list[tuple[int, ...]], ids: np.ndarray, start: np.ndarray, n_ids: np.ndarray, ahead: np.ndarray) -> range:
+        first = len(self.units)
         self.units += units
         self.skips += skips
-        self.ids += ids
-        self.ahead = np.r_[self.ahead, ahead]
-        return range(start, len(self.ids))
+        self.start.add(self.ids.size + start)
+        self.ids.add(ids)
+        self.n_ids.add(n_ids)
+        self.ahead.add(ahead)
+        return range(first, len(self.units))
 
     def _made(self, keys: np.ndarray, turn: int | np.ndarray) -> np.ndarray:
         """How many merges are made before the skip number ``turn``, if each is skipped with the chance ``dropout``."""
         chance = (mixed(keys + np.asarray(turn, np.uint64) * np.uint64(0xD1342543DE82EF95)) >> np.uint64(11)) * 2.0**-53
         return np.minimum(np.log1p(-chance) / log(max(1 - self.dropout, 1e-300)), 2**31 - 1).astype(np.int64)
 
-    def _encode_long(self, units: list[str], keys: np.ndarray, long: np.ndarray, found: list[bytes]) -> None:
-        """Cut long units, which seldom come twice alike, with all their skips at once."""
+    def _encode_long(self, units: list[str], keys: np.ndarray, long: np.ndarray, start: np.ndarray, n_ids: np.ndarray) -> None:
+        """Cut long units, which seldom come twice alike, with all their skips at once. Their ids are
+        put at the end of ``ids``; ``start`` and ``n_ids`` are set for them."""
         long = long[np.argsort([len(units[i]) for i in long], kind="stable")]
         # Each merge brings two new pairs at most, so no more merges than these come up.
         most = np.array([3 * len(units[i]) for i in long], np.int64)
@@ -223,12 +256,13 @@ class Cuts:
                 skips = np.cumsum(self._made(keys[rows, None], np.arange(turns)) + 1, axis=1) - 1
                 skips = np.where(skips < most[part, None], skips, -1)
                 skips = skips[:, : (skips >= 0).sum(axis=1).max(initial=0)]
-                for row, ids in zip(rows, self.merger.merge([units[i].replace(" ", SPACE) for i in rows], skips)[0]):
-                    found[row] = ids
+                ids, at, n_ids[rows], _ = self.merger.merge([units[i].replace(" ", SPACE) for i in rows], skips)
+                start[rows] = self.ids.size + at
+                self.ids.add(ids)
 
-    def encode(self, texts: list[str | None], keys: np.ndarray) -> list[bytes]:
-        """The ids of each text as bytes of 32-bit numbers. ``keys``: a 64-bit number for each text."""
-        if len(self.ids) > CACHE_CUTS:
+    def encode(self, texts: list[str | None], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each text has. ``keys``: a 64-bit number for each text."""
+        if len(self.units) > CACHE_CUTS:
             self.clear()
         by_text = [UNITS.findall(" " + t) if t else [] for t in texts]
         size = np.fromiter(map(len, by_text), np.int64, len(texts))
@@ -237,9 +271,11 @@ class Cuts:
         new = list(set(units).difference(self.first))
         short = [u for u in new if len(u) <= LONGEST_KEPT and u != SPACE]
         self.first.update(zip(short, self._add(short, [()] * len(short))))
-        # The space sign itself is no piece of text: it is spelt in bytes.
+        # The space sign itself is no piece of text: it is spelt in bytes. Long units get their ids below.
         other = [u for u in new if len(u) > LONGEST_KEPT or u == SPACE]
-        self.first.update(zip(other, self._keep(other, [()] * len(other), [self.sign] * len(other), np.array([-(u != SPACE) for u in other], np.int64))))
+        sign = self.merger.bytes_at[list(SPACE.encode())]
+        is_sign = np.array([u == SPACE for u in other], np.int64)
+        self.first.update(zip(other, self._keep(other, [()] * len(other), sign, 0 * is_sign, len(sign) * is_sign, is_sign - 1)))
         way = np.fromiter(map(self.first.__getitem__, units), np.int64, len(units))
         place = np.arange(len(units)) - np.repeat(ends[:-1], size)
         keys = mixed(np.repeat(keys, size) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -256,9 +292,12 @@ class Cuts:
             deeper = [(*s, (s[-1] + 1 if s else 0) + n) for s, n in ((self.skips[a], n) for a, n in above)]
             self.below.update(zip(new, self._add([self.units[a] for a, _ in above], deeper)))
             way[open_] = np.fromiter(map(self.below.__getitem__, wanted), np.int64, len(wanted))[which]
-        found = list(map(self.ids.__getitem__, way.tolist()))
-        self._encode_long(units, keys, long, found)
-        return [b"".join(found[a:b]) for a, b in pairwise(ends.tolist())]
+        start, n_ids = self.start[way], self.n_ids[way]
+        kept = self.ids.size
+        self._encode_long(units, keys, long, start, n_ids)
+        ids = self.ids[ranges(start, n_ids)]
+        self.ids.size = kept
+        return ids, np.diff(np.r_[0, np.cumsum(n_ids)][ends])
 
 
 def decode_ids(ids: Sequence[int], raw: tuple[bytes, ...]) -> str:
@@ -281,11 +320,9 @@ def encode_pieces(model: str, text_col: str, key_col: str, spark, dropout: float
         cuts = Cuts(Merger(shared.value), dropout)
         for texts, keys in batches:
             keys = keys.to_numpy(zero_copy_only=False).view(np.uint64)
-            out: list[bytes] = []
-            for start in range(0, len(texts), STEP_TEXTS):
-                out += cuts.encode(texts.slice(start, STEP_TEXTS).to_pylist(), keys[start : start + STEP_TEXTS])
-            ends = np.cumsum([0, *map(len, out)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(out), "<i4")))
+            steps = [cuts.encode(texts.slice(i, STEP_TEXTS).to_pylist(), keys[i : i + STEP_TEXTS]) for i in range(0, max(1, len(texts)), STEP_TEXTS)]
+            ids, n_ids = map(np.concatenate, zip(*steps))
+            yield pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n_ids)], pa.int32()), pa.array(ids))
 
     return encode(F.col(text_col), F.xxhash64(F.lit(seed), F.col(key_col)))
 
