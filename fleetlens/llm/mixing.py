@@ -5,6 +5,10 @@ its source's target over its source's size, adjusted by a preference where one i
 given. Whole copies are certain; for the remaining fraction p, documents are ranked by
 their random odds u / (1 - u) over their inclusion odds p / (1 - p), and the first ones
 are taken until the source's target is met.
+
+What is known of each source is stored as a table with one row a source. Spark knows the
+size of stored tables: small ones go to the documents, so no source's documents have to
+meet in one task.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.saved import saved
+from fleetlens.llm.saved import saved, stored
 
 WORDS = r"[^\x20\x09-\x0D]+"
 #: Ranks are first summed over this many ranges a source, then one by one in the range that meets the target.
@@ -85,7 +89,7 @@ def mix_sources(
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("preference")).alias("preferred"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = source_targets(sizes.drop("preferred"), weights, share, most_copies).join(sizes.select("source", F.try_divide("preferred", "source_size").alias("mean")), "source")
-    plan = saved(plan.withColumn("whole", F.floor(rate + 1e-12)).withColumn("part", F.greatest(rate - F.col("whole"), F.lit(0.0))))
+    plan = stored(plan.withColumn("whole", F.floor(rate + 1e-12)).withColumn("part", F.greatest(rate - F.col("whole"), F.lit(0.0))))
 
     chance = F.least(F.col("part") * F.try_divide("preference", "mean"), F.lit(1 - 1e-9))
     rank = F.when(F.col("part") > 1e-12, F.col("u") / (1 - F.col("u")) * (1 - chance) / chance)
@@ -96,11 +100,11 @@ def mix_sources(
     wanted = plan.select("source", (F.col("part") * F.col("source_size")).alias("wanted"))
     ranges = ranked.where("rank is not null").groupBy("source", "range").agg(F.sum("size").alias("words"))
     ranges = ranges.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0))).join(wanted, "source")
-    meeting = ranges.where("before <= wanted and before + words > wanted").select("source", F.col("range").alias("last_range"), "before", "wanted")
+    meeting = stored(ranges.where("before <= wanted and before + words > wanted").select("source", F.col("range").alias("last_range"), "before", "wanted"))
     one_by_one = Window.partitionBy("source").orderBy("rank")
     reached = ranked.join(meeting, "source").where("range = last_range").withColumn("words", F.col("before") + F.sum("size").over(one_by_one))
     fits = F.col("words") <= F.col("wanted")
-    cuts = saved(
+    cuts = stored(
         reached.groupBy("source").agg(
             F.first("last_range").alias("last_range"),
             F.max(F.when(fits, F.col("rank"))).alias("last_rank"),
@@ -112,7 +116,8 @@ def mix_sources(
 
     # The last place goes to the document that closes the gap best, if one does.
     misses = F.abs(F.col("size") - F.col("gap"))
-    closing = drawn.where(~F.col("drawn") & F.col("rank").isNotNull() & (misses < F.col("gap"))).groupBy("source").agg(F.min(F.struct(misses, "rank", "id")).alias("closing"))
+    closing = drawn.where(~F.col("drawn") & F.col("rank").isNotNull() & (misses < F.col("gap"))).groupBy("source")
+    closing = stored(closing.agg(F.min(F.struct(misses.alias("misses"), "rank", "id")).alias("closing")))
     is_closing = F.coalesce((F.col("closing.rank") == F.col("rank")) & (F.col("closing.id") == F.col("id")), F.lit(False))
     copies = (F.col("whole") + (F.col("drawn") | is_closing).cast("long")).alias("copies")
     mixed = drawn.join(closing, "source", "left").select(F.col("id").alias(id_col), "size", "source_size", "target", copies)
