@@ -9,6 +9,11 @@ and a partner's score is the sum of a few table entries. As the length of what t
 leave out is stored, no partner is missed by them; those that can reach the threshold
 are compared exactly.
 
+A label's vectors lie in one task, its cell, and none is sent twice. Only a label with more
+vectors than a task shall hold has several cells, of neighbouring lists; there a vector is
+sent once to each cell that it searches. A task holds the members of one cell at a time, and
+the vectors that search it pass by in steps.
+
 Equal vectors are compared once and counted as often as they occur.
 """
 
@@ -16,7 +21,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby
 from math import isqrt, sqrt
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -24,17 +32,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components, local_roots
-from fleetlens.llm.saved import saved
+from fleetlens.llm.saved import saved, stored
 from fleetlens.llm.vectors import main_dimensions, matrix, usable
 
 #: Vectors on which the index is fitted, about.
 SAMPLE = 20_000
 #: Centres, subspaces and codewords of each.
 MOST_LISTS, SUBSPACES, CODEWORDS = 1024, 8, 256
-#: Vectors of one list that a task compares with others; longer lists are cut.
-LIST_PART = 4096
-#: Scores that are held at once.
-STEP_SCORES = 4_000_000
+#: Members of a cell, and numbers in their vectors, at most.
+CELL_VECTORS, CELL_NUMBERS = 65_536, 8_000_000
+#: Scores that are held at once, and vectors that search at once.
+STEP_SCORES, STEP_VECTORS = 4_000_000, 4096
 
 
 def cluster(points: np.ndarray, k: int, rng: np.random.Generator, passes: int = 8) -> np.ndarray:
@@ -59,6 +67,9 @@ class Quantiser:
     def fit(cls, sample: np.ndarray, lists: int, seed: int) -> Quantiser:
         rng = np.random.default_rng(seed)
         centres = cluster(sample, lists, rng)
+        # Along their main direction, so that lists with near numbers are mostly neighbours.
+        middle = centres - centres.mean(axis=0)
+        centres = centres[np.argsort(middle @ np.linalg.svd(middle, full_matrices=False)[2][0])]
         rest = sample - centres[cls(centres, ()).home(sample)]
         parts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         return cls(centres, tuple((p, cluster(rest[:, p], CODEWORDS, rng)) for p in parts))
@@ -66,25 +77,30 @@ class Quantiser:
     def home(self, vectors: np.ndarray) -> np.ndarray:
         return (vectors @ self.centres.T - (self.centres**2).sum(axis=1) / 2).argmax(axis=1)
 
+    @cached_property
+    def apart(self) -> np.ndarray:
+        """Distances between the centres."""
+        size = (self.centres**2).sum(axis=1)
+        return np.sqrt(np.maximum(size[:, None] + size - 2 * self.centres @ self.centres.T, 0))
+
     def probes(self, vectors: np.ndarray, home: np.ndarray, reach: float) -> np.ndarray:
-        """For each vector and list, whether the border to the list lies within ``reach``."""
+        """For each vector and list, whether the border to the list lies within ``reach``; it does for its own list."""
         power = vectors @ self.centres.T - (self.centres**2).sum(axis=1) / 2
-        apart = np.sqrt(((self.centres[:, None] - self.centres[None]) ** 2).sum(axis=2))
         # Rounding must not leave out a list.
-        return power[np.arange(len(vectors)), home][:, None] - power <= reach * apart[home] + 1e-9
+        return power[np.arange(len(vectors)), home][:, None] - power <= reach * self.apart[home] + 1e-7
 
-    def nearer(self, vectors: np.ndarray, query: np.ndarray, member: np.ndarray, home: np.ndarray, centre: int) -> np.ndarray:
+    def nearer(self, queries: np.ndarray, members: np.ndarray, query: np.ndarray, member: np.ndarray, home: np.ndarray, centre: int) -> np.ndarray:
         """For pairs of a query from the list ``home`` and a member of the list ``centre``,
         whether the query is the one nearer to the border. Seen from the other list, the
         answer is the opposite, so each pair counts in one list."""
         size, found = (self.centres**2).sum(axis=1), np.zeros(len(query), bool)
         low, high = np.minimum(home, centre), np.maximum(home, centre)
-        step = STEP_SCORES // vectors.shape[1] + 1
+        step = STEP_SCORES // queries.shape[1] // 4 + 1
         for at in range(0, len(query), step):
             part = slice(at, at + step)
             a, b = low[part], high[part]
             # The side on which the middle of the pair lies.
-            beyond = ((vectors[query[part]] + vectors[member[part]]) * (self.centres[b] - self.centres[a])).sum(axis=1) > size[b] - size[a]
+            beyond = ((queries[query[part]] + members[member[part]]) * (self.centres[b] - self.centres[a])).sum(axis=1) > size[b] - size[a]
             found[part] = beyond == (b == centre)
         return found
 
@@ -112,6 +128,69 @@ class Quantiser:
                 yield x[exact] + start, y[exact]
 
 
+def unit(column: pd.Series, dimensions: int) -> np.ndarray:
+    vectors = matrix(column, dimensions)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors
+
+
+class Cell:
+    """Members of one label, by list, and the links found so far."""
+
+    def __init__(self, quantiser: Quantiser, threshold: float, steps: Iterator[pd.DataFrame]):
+        self.quantiser, self.threshold, dimensions = quantiser, threshold, quantiser.centres.shape[1]
+        self.reach = sqrt(2 - 2 * threshold) / 2
+        parts = []
+        for rows in steps:
+            vectors, home = unit(rows["v"], dimensions), rows["home"].to_numpy()
+            parts.append((rows["id"].to_numpy(), rows["copies"].to_numpy(), home, vectors, *quantiser.encode(vectors, home)))
+        ids, copies, home, vectors, codes, left = map(np.concatenate, zip(*parts))
+        order = np.argsort(home, kind="stable")
+        self.ids, self.copies, self.home, self.vectors, self.codes, self.left = (x[order] for x in (ids, copies, home, vectors, codes, left))
+        self.links, self.root = np.zeros(len(ids), np.int64), np.arange(len(ids))
+
+    def members(self) -> Iterator[pd.DataFrame]:
+        """Links among the members themselves."""
+        for at in range(0, len(self.ids), STEP_VECTORS):
+            part = slice(at, at + STEP_VECTORS)
+            yield self.search(self.ids[part], self.copies[part], self.home[part], self.vectors[part])
+
+    def search(self, ids: np.ndarray, copies: np.ndarray, home: np.ndarray, vectors: np.ndarray) -> pd.DataFrame:
+        """Links of some vectors with members; the members' side is kept until ``rest``."""
+        links, n = np.zeros(len(ids), np.int64), len(self.ids)
+        # Members come first, so that each vector hangs below a member.
+        root, open_, n_open = np.r_[self.root, n + np.arange(len(ids))], [], 0
+        reached = self.quantiser.probes(vectors, home, self.reach)
+        lists, starts = np.unique(self.home, return_index=True)
+        for centre, start, end in zip(lists.tolist(), starts, [*starts[1:], n]):
+            asks = np.flatnonzero(reached[:, centre])
+            for q, m in self.quantiser.close(vectors[asks], centre, self.vectors[start:end], self.codes[start:end], self.left[start:end], self.threshold):
+                q, m = asks[q], m + start
+                # Both vectors of a pair find it; it counts once.
+                once, far = ids[q] > self.ids[m], np.flatnonzero(home[q] != centre)
+                once[far] = self.quantiser.nearer(vectors, self.vectors, q[far], m[far], home[q[far]], centre)
+                q, m = q[once], m[once]
+                np.add.at(links, q, self.copies[m])
+                np.add.at(self.links, m, copies[q])
+                open_.append((n + q, m))
+                n_open += len(q)
+                if n_open > STEP_SCORES // 8:
+                    root, open_, n_open = self._joined(root, open_), [], 0
+        root = self._joined(root, open_) if n_open else root
+        self.root, seen = root[:n], links > 0
+        return pd.DataFrame({"id": ids[seen], "links": links[seen], "root": self.ids[root[n:][seen]]})
+
+    @staticmethod
+    def _joined(root: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        now = np.flatnonzero(root != np.arange(len(root)))
+        a, b = map(np.concatenate, zip((now, root[now]), *pairs))
+        return local_roots(len(root), a, b)
+
+    def rest(self) -> pd.DataFrame:
+        seen = self.links > 0
+        return pd.DataFrame({"id": self.ids[seen], "links": self.links[seen], "root": self.ids[self.root[seen]]})
+
+
 def near_duplicate_vectors(
     vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", threshold: float = 0.93, seed: int = 7
 ) -> DataFrame:
@@ -124,14 +203,20 @@ def near_duplicate_vectors(
     No link is missed, however many dimensions there are.
     """
     dimensions = main_dimensions(vectors, vector_col)
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).cast("array<double>").alias("v"))
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("v"))
+    if rows.schema["v"].dataType.elementType.typeName() != "float":  # these stay as short as they are
+        rows = rows.withColumn("v", F.col("v").cast("array<double>"))
     good = usable(F.col("v"), dimensions) & F.col("label").isNotNull() & F.col("id").isNotNull()
     # Two hashes of label and vector stand for both.
-    same = [F.when(good, F.xxhash64(F.lit(i), "label", "v")).alias(f"same{i}") for i in (1, 2)]
+    same = [F.when(good, F.xxhash64(F.lit(i), "label", F.col("v").cast("array<double>"))).alias(f"same{i}") for i in (1, 2)]
     keyed = rows.select("*", *same)
-    classes = saved(keyed.where("same1 is not null").groupBy("same1", "same2").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("v").alias("v")))
-    total = classes.count()
-    found = _class_links(classes, total, dimensions, threshold, seed) if total else classes.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("root"))
+    alike = keyed.where("same1 is not null").groupBy("same1", "same2")
+    total = alike.agg(F.lit(1)).count()
+    if not total:
+        return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+    quantiser = _fitted(keyed.where("same1 is not null"), total, dimensions, seed)
+    classes = _at_home(alike.agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.xxhash64(F.first("label")).alias("label"), F.first("v").alias("v")), quantiser, dimensions)
+    found = _class_links(classes, total, quantiser, threshold)
     found = saved(found)
     reached = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -142,59 +227,94 @@ def near_duplicate_vectors(
     return out.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
 
-def _class_links(classes: DataFrame, total: int, dimensions: int, threshold: float, seed: int) -> DataFrame:
+def _fitted(rows: DataFrame, total: int, dimensions: int, seed: int) -> Quantiser:
+    """An index fitted on a sample of the different vectors."""
+    share = F.pmod(F.xxhash64(F.lit(seed), "same1"), F.lit(1_000_000)) < 1_000_000 * SAMPLE / total
+    picked = rows.where(share).groupBy("same1", "same2").agg(F.first("v").alias("v")).select("v").toPandas()
+    sample = unit(picked["v"] if len(picked) else rows.select("v").limit(1).toPandas()["v"], dimensions)
+    return Quantiser.fit(sample, min(isqrt(total) + 1, MOST_LISTS), seed)
+
+
+def _at_home(classes: DataFrame, quantiser: Quantiser, dimensions: int) -> DataFrame:
+    """Store vectors with the list next to each, so that every later step sees the same list."""
+    shared = classes.sparkSession.sparkContext.broadcast(quantiser)
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            homes = [shared.value.home(unit(batch["v"].iloc[i : i + STEP_VECTORS], dimensions)) for i in range(0, len(batch), STEP_VECTORS)]
+            if homes:
+                yield batch.assign(home=np.concatenate(homes))
+
+    kind = classes.schema["v"].dataType.simpleString()
+    return stored(classes.mapInPandas(place, f"same1 long, same2 long, id long, copies long, label long, v {kind}, home int"))
+
+
+def cell_size(dimensions: int) -> int:
+    return max(1, min(CELL_VECTORS, CELL_NUMBERS // dimensions))
+
+
+def in_cells(classes: DataFrame, quantiser: Quantiser, threshold: float) -> DataFrame:
+    """Vectors (id, copies, label, v, home) with each cell that they search, and whether it holds them."""
+    dimensions, shared = quantiser.centres.shape[1], classes.sparkSession.sparkContext.broadcast(quantiser)
+    most = cell_size(dimensions)
+    large = [r["label"] for r in classes.groupBy("label").count().where(F.col("count") > most).collect()]
+    is_large = F.col("label").isin(large)
+    # The vectors of a large label stand in a row, list by list; each cell is a stretch of it.
+    starts = {label: np.zeros(len(quantiser.centres) + 1, np.int64) for label in large}
+    for r in classes.where(is_large).groupBy("label", "home").count().collect() if large else ():
+        starts[r["label"]][r["home"] + 1] = r["count"]
+    starts = {label: np.cumsum(counts) for label, counts in starts.items()}
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for label, rows in batch.groupby("label"):
+                start = starts[label]
+                for at in range(0, len(rows), STEP_VECTORS):
+                    part = rows.iloc[at : at + STEP_VECTORS]
+                    home = part["home"].to_numpy()
+                    own = (start[home] + part["place"].to_numpy() % (start[home + 1] - start[home])) // most
+                    reached = shared.value.probes(unit(part["v"], dimensions), home, sqrt(2 - 2 * threshold) / 2)
+                    for cell in range((start[-1] - 1) // most + 1):
+                        lists = slice(np.searchsorted(start, cell * most, "right") - 1, np.searchsorted(start, (cell + 1) * most))
+                        asks = reached[:, lists].any(axis=1)
+                        yield part[asks].assign(cell=cell, held=own[asks] == cell).drop(columns="place")
+
+    columns = ["id", "copies", "label", "v", "home"]
+    dealt = classes.where(~is_large).select(*columns, F.lit(0).alias("cell"), F.lit(True).alias("held"))
+    if large:
+        kind = classes.schema["v"].dataType.simpleString()
+        ranked = classes.where(is_large).select(*columns, F.pmod(F.xxhash64("id"), F.lit(2**62)).alias("place"))
+        dealt = dealt.unionByName(ranked.mapInPandas(deal, f"id long, copies long, label long, v {kind}, home int, cell int, held boolean"))
+    return dealt
+
+
+def _class_links(classes: DataFrame, total: int, quantiser: Quantiser, threshold: float) -> DataFrame:
     """Rows (id, links, root): linked copies that a task found for a class, and a class it is joined with."""
-    spark = classes.sparkSession
-    picked = classes.where(F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1_000_000)) < 1_000_000 * SAMPLE / total).select("v").toPandas()
-    sample = matrix(picked["v"] if len(picked) else classes.limit(1).toPandas()["v"], dimensions)
-    quantiser = Quantiser.fit(sample / np.linalg.norm(sample, axis=1, keepdims=True), min(isqrt(total) + 1, MOST_LISTS), seed)
+    spark, dimensions = classes.sparkSession, quantiser.centres.shape[1]
     shared = spark.sparkContext.broadcast(quantiser)
-    reach = sqrt(2 - 2 * threshold) / 2
 
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                v = matrix(batch["v"], dimensions)
-                v /= np.linalg.norm(v, axis=1, keepdims=True)
-                home = shared.value.home(v)
-                others = shared.value.probes(v, home, reach) & (np.arange(len(shared.value.centres)) != home[:, None])
-                yield batch.assign(v=list(v), home=home, probes=[np.flatnonzero(p) for p in others])
-
-    placed = saved(classes.select("id", "copies", F.xxhash64("label").alias("label"), "v").mapInPandas(assign, "id long, copies long, label long, v array<double>, home int, probes array<int>"))
-    # A list is cut into parts, and what searches it into as many, so that a long list becomes a grid of tasks.
-    parts = placed.groupBy("label", F.col("home").alias("list")).agg((F.floor(F.count("*") / LIST_PART) + 1).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    columns = ["id", "copies", "label", "v", "home", "list"]
-    at_home = placed.withColumn("list", F.col("home")).join(parts, ["label", "list"])
-    members = at_home.select(*columns, F.lit(0).alias("role"), own.alias("part"), every.alias("query_part"))
-    inside = at_home.select(*columns, F.lit(1).alias("role"), every.alias("part"), own.alias("query_part"))
-    across = placed.withColumn("list", F.explode("probes")).join(parts, ["label", "list"]).select(*columns, F.lit(2).alias("role"), every.alias("part"), own.alias("query_part"))
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // (4 * LIST_PART) + 1)
-    task = F.pmod(F.xxhash64("label", "list", "part", "query_part"), F.lit(tasks))
-
-    def search(block: pd.DataFrame) -> pd.DataFrame:
-        ids, which = np.unique(block["id"].to_numpy(), return_inverse=True)
-        copies, role, lists = block["copies"].to_numpy(), block["role"].to_numpy(), block["list"].to_numpy()
-        home = block["home"].to_numpy()
-        vectors, links = matrix(block["v"], dimensions), np.zeros(len(ids), np.int64)
-        root = np.arange(len(ids))
-        for rows in block.groupby(["label", "list", "part", "query_part"]).indices.values():
-            held, asks = rows[role[rows] == 0], rows[role[rows] > 0]
-            centre = lists[rows[0]]
-            codes, left = shared.value.encode(vectors[held], np.full(len(held), centre))
-            for q, m in shared.value.close(vectors[asks], centre, vectors[held], codes, left, threshold):
-                q, m = asks[q], held[m]
-                # Both vectors of a pair can find it; it counts once.
-                once, far = which[q] > which[m], np.flatnonzero(role[q] == 2)
-                once[far] = shared.value.nearer(vectors, q[far], m[far], home[q[far]], centre)
-                q, m = q[once], m[once]
-                np.add.at(links, which[q], copies[m])
-                np.add.at(links, which[m], copies[q])
-                now = np.flatnonzero(root != np.arange(len(ids)))
-                root = local_roots(len(ids), np.r_[now, which[q]], np.r_[root[now], which[m]])
-        seen = links > 0
-        return pd.DataFrame({"id": ids[seen], "links": links[seen], "root": ids[root[seen]]})
-
-    asked = members.unionByName(inside).unionByName(across)
-    return asked.withColumn("task", task).groupBy("task").applyInPandas(search, "id long, links long, root long")
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        steps = (
+            (key, rows.iloc[at : at + STEP_VECTORS])
+            for batch in batches
+            for key, rows in batch.groupby(["label", "cell", "held"], sort=False)
+            for at in range(0, len(rows), STEP_VECTORS)
+        )
+        cell, of = None, None
+        for (*key, held), found in groupby(steps, itemgetter(0)):
+            rows = map(itemgetter(1), found)
+            if held:
+                if cell:
+                    yield cell.rest()
+                cell, of = Cell(shared.value, threshold, rows), key
+                yield from cell.members()
+            elif key == of:
+                for part in rows:
+                    yield cell.search(part["id"].to_numpy(), part["copies"].to_numpy(), part["home"].to_numpy(), unit(part["v"], dimensions))
+        if cell:
+            yield cell.rest()
+
+    # Many partitions, so that large cells seldom share one.
+    tasks = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * total // cell_size(dimensions))
+    cells = in_cells(classes, quantiser, threshold).repartition(tasks, "label", "cell").sortWithinPartitions("label", "cell", F.desc("held"))
+    return cells.mapInPandas(search, "id long, links long, root long")

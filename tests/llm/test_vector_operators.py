@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.llm import vector_dedup
 from fleetlens.llm.components import local_roots
 from fleetlens.llm.vector_dedup import near_duplicate_vectors
 from fleetlens.llm.vector_search import nearest_neighbours
@@ -65,3 +66,20 @@ def test_nearest_neighbours(table):
     assert np.mean([len(set(found[q]) & set(want[q])) / 20 for q in want]) > 0.99
     few = nearest_neighbours(rows.where("vec_id in (0, 1, 2, 1000)"), F.col("vec_id") == 0)
     assert few.count() == 2 and nearest_neighbours(rows.limit(0), F.lit(True)).count() == 0
+
+
+def test_cells_of_a_large_label(table, monkeypatch):
+    """A label with more vectors than a task holds is cut into cells, and all rows stay the same."""
+    _, _, rows = table
+    want = sorted(map(tuple, near_duplicate_vectors(rows).collect()))
+    monkeypatch.setattr(vector_dedup, "CELL_VECTORS", 37)
+    monkeypatch.setattr(vector_dedup, "STEP_VECTORS", 10)
+    assert sorted(map(tuple, near_duplicate_vectors(rows).collect())) == want
+
+
+def test_vectors_are_sent_once(spark):
+    """Vectors without structure, whose neighbourhoods cross many lists."""
+    v = np.random.default_rng(5).normal(size=(3000, 32))
+    rows = spark.createDataFrame([(i, 1, i % 5, 1, x, i % 7) for i, x in enumerate(v.tolist())], "id long, copies long, label long, n int, v array<double>, home int")
+    sent = vector_dedup.in_cells(rows, vector_dedup.Quantiser.fit(v / np.linalg.norm(v, axis=1, keepdims=True), 7, 1), 0.93)
+    assert sent.count() == 3000
