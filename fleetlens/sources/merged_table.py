@@ -71,17 +71,28 @@ class MergedTable:
     def _part(self) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
 
+    def _write(self, folded: DataFrame) -> str:
+        run = f"r{uuid.uuid4().hex}"
+        folded.withColumn("part", self._part()).hint("rebalance", F.col("part")).write.partitionBy("part").parquet(f"{self.path}/rows/run={run}")
+        return run
+
     def merge(self, rows: DataFrame) -> DataFrame:
         """Merge input rows and return the table."""
         last, runs = self._runs()
-        rows = cut_lineage(rows)
-        touched = {r["part"] for r in rows.select(self._part().alias("part")).distinct().collect()}  # at most ``parts``
-        if not touched:
-            return self.fold(rows) if not runs else self._read(runs)
-        old = self._read({part: run for part, run in runs.items() if part in touched})
-        folded = self.fold(rows if old is None else self.unfold(old).select(*rows.columns).unionByName(rows))
-        run = f"r{uuid.uuid4().hex}"
-        folded.withColumn("part", self._part()).hint("rebalance", F.col("part")).write.partitionBy("part").parquet(f"{self.path}/rows/run={run}")
+        if runs:
+            rows = cut_lineage(rows)
+            touched = {r["part"] for r in rows.select(self._part().alias("part")).distinct().collect()}  # at most ``parts``
+            if not touched:
+                return self._read(runs)
+            old = self._read({part: run for part, run in runs.items() if part in touched})
+            run = self._write(self.fold(rows if old is None else self.unfold(old).select(*rows.columns).unionByName(rows)))
+        else:
+            # Nothing stored has to be found for the rows, so they are written only once.
+            run = self._write(self.fold(rows))
+            written = existing_table(self.spark, f"{self.path}/rows/run={run}")
+            if written is None:
+                return self.fold(rows)
+            touched = {r["part"] for r in written.select("part").distinct().collect()}
         runs |= dict.fromkeys(touched, run)
         entries = self.spark.createDataFrame([(part, run, self.parts) for part, run in runs.items()], "part int, run string, parts int")
         entries.coalesce(1).write.mode("append").parquet(f"{self.path}/merges/merge={last + 1}")

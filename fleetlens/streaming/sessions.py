@@ -80,8 +80,8 @@ def prepared_bookings(bookings: DataFrame, paths: SessionStreamPaths, cfg: Fleet
     """The session columns of an export of bookings, by booking id. They are kept beside the
     output and made anew only when the export's files have changed."""
     mark = files_mark(bookings) or uuid.uuid4().hex
-    table = MergedTable(bookings.sparkSession, f"{paths.root}/bookings-{mark}", "b_uid", lambda rows: rows.dropDuplicates(["b_uid"]), parts=BOOKING_PARTS)
-    if table.current() is None:
+    table = MergedTable(bookings.sparkSession, f"{paths.root}/bookings-{mark}", "b_uid", lambda rows: rows, parts=BOOKING_PARTS)
+    if table.current() is None:  # the only merge, of rows that hold each booking once
         table.merge(facts.booking_dim(bookings, cfg).filter(F.col("city").isNotNull()))
     return table
 

@@ -2,13 +2,16 @@
 the final tables equal the batch facts."""
 
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from compare import assert_frames_match
 from conftest import data_root
+from feeds import booking, make_feeds
 from fleetlens import jobs
 from fleetlens.sources.tables import Feeds, read_table
+from fleetlens.storage import shared_dir
 from fleetlens.streaming import km as km_stream
 from fleetlens.streaming import sessions as session_stream
 
@@ -78,3 +81,12 @@ def test_bookings_are_prepared_once_and_read_in_parts(spark, tmp_path):
     assert len(opened.inputFiles()) == 1 < len(table.current().inputFiles()) and opened.join(one, "b_uid").count() == 1
     bookings.limit(5).write.mode("append").parquet(export)  # a newer export
     assert session_stream.prepared_bookings(spark.read.parquet(export), paths).path != table.path
+
+
+def test_bookings_are_written_once_when_prepared(spark, tmp_path):
+    copies = Path(shared_dir(spark).removeprefix("file:"), "fleetlens-tables")
+    before = set(copies.glob("*"))
+    bookings = make_feeds(spark, [], [booking(u) for u in ("B1", "B2", "B2", "B3")]).bookings
+    table = session_stream.prepared_bookings(bookings, session_stream.SessionStreamPaths(str(tmp_path / "out")))
+    assert set(copies.glob("*")) == before
+    assert sorted(r.b_uid for r in table.current().collect()) == ["B1", "B2", "B3"]
