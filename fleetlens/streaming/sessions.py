@@ -4,11 +4,12 @@ Shift activities land as files in export order; a Structured Streaming query
 reads them and runs each micro-batch through ``foreachBatch``:
 
 1. within the batch, the earliest exported completed, dated activity per
-   (booking, booked time) is kept, and joined with its booking. Bookings are
-   reduced to the columns that sessions need once for each export, and dealt
-   over parts by their id, so a small batch opens only a few of them;
-2. keys already claimed by an earlier batch are removed with an anti-join
-   against the dedupe ledger, read only for the batch's date range;
+   (booking, booked time) is kept. Keys already claimed by an earlier batch are
+   removed with an anti-join against the dedupe ledger, read only for the batch's
+   date range; both sides are grouped alike, so the activities stay in place;
+2. what is left is joined with its booking. Bookings are reduced to the columns
+   that sessions need once for each export, and dealt over parts by their id, so
+   a small batch opens only a few of them;
 3. the batch's new keys are written to the ledger, and the rows that pass
    the remaining rules (energy, plate, van, city) to the session table;
 4. per-date counts of the new sessions are written as daily deltas.
@@ -91,27 +92,27 @@ def process_batch(batch: DataFrame, batch_id: int, static: Feeds, bookings: Merg
     """Apply one micro-batch of shift activities (see module docstring). ``bookings``: see ``prepared_bookings``."""
     spark = batch.sparkSession
     earliest = facts.first_per_booking_time(facts.dated_activities(batch, cfg)).persist()
-    deduped = facts.with_booking_columns(earliest, bookings.holding(F.col("booking_uid"), earliest)).persist()
+    fresh = None
     try:
-        bounds = deduped.agg(F.min("actual_ts").alias("lo"), F.max("actual_ts").alias("hi")).first()
-        fresh = deduped
+        bounds = earliest.agg(F.min("actual_ts").alias("lo"), F.max("actual_ts").alias("hi")).first()
+        unclaimed = earliest
         ledger = existing_table(spark, paths.ledger)
         if bounds["lo"] is not None and ledger is not None:
             claimed = ledger.filter(
                 (F.col("batch_id") < batch_id)
                 & F.col("actual_date").between(F.lit(bounds["lo"].date()), F.lit(bounds["hi"].date()))
             ).select("booking_uid", "actual_ts")
-            fresh = deduped.join(claimed, ["booking_uid", "actual_ts"], "left_anti")
-        fresh = fresh.persist()
+            unclaimed = earliest.join(claimed, ["booking_uid", "actual_ts"], "left_anti")
+        fresh = facts.with_booking_columns(unclaimed, bookings.holding(F.col("booking_uid"), earliest)).persist()
         (fresh.select("booking_uid", "actual_ts", F.to_date("actual_ts").alias("actual_date"))
          .write.mode("overwrite").parquet(f"{paths.ledger}/batch_id={batch_id}"))
         sessions = facts.with_vans(facts.finish_candidates(fresh, static.plate_fixes, cfg), static.vehicles, cfg)
         sessions.write.mode("overwrite").parquet(f"{paths.sessions}/batch_id={batch_id}")
         written = spark.read.parquet(f"{paths.sessions}/batch_id={batch_id}")
         _daily_counts(written, cfg).write.mode("overwrite").parquet(f"{paths.daily}/batch_id={batch_id}")
-        fresh.unpersist()
     finally:
-        deduped.unpersist()
+        if fresh is not None:
+            fresh.unpersist()
         earliest.unpersist()
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from compare import assert_frames_match
 from conftest import data_root
-from feeds import booking, make_feeds
+from feeds import booking, make_feeds, shift
 from fleetlens import jobs
+from fleetlens.plans import facts
 from fleetlens.sources.tables import Feeds, read_table
 from fleetlens.storage import shared_dir
 from fleetlens.streaming import km as km_stream
@@ -90,3 +91,14 @@ def test_bookings_are_written_once_when_prepared(spark, tmp_path):
     table = session_stream.prepared_bookings(bookings, session_stream.SessionStreamPaths(str(tmp_path / "out")))
     assert set(copies.glob("*")) == before
     assert sorted(r.b_uid for r in table.current().collect()) == ["B1", "B2", "B3"]
+
+
+def test_claimed_activities_do_not_meet_bookings_again(spark, tmp_path, monkeypatch):
+    feeds = make_feeds(spark, [shift(i, bookingUid=f"B{i}", bookingFromTime="2024-06-03 10:00:00") for i in range(3)], [booking(f"B{i}") for i in range(3)])
+    paths = session_stream.SessionStreamPaths(str(tmp_path / "out"))
+    bookings = session_stream.prepared_bookings(feeds.bookings, paths)
+    met, join = [], facts.with_booking_columns
+    monkeypatch.setattr(facts, "with_booking_columns", lambda acts, dim: met.append(acts.count()) or join(acts, dim))
+    for batch_id in range(2):  # the same export lands twice
+        session_stream.process_batch(feeds.shifts, batch_id, feeds, bookings, paths)
+    assert met == [3, 0] and session_stream.session_table(spark, paths.root).count() == 3
