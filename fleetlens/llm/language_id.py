@@ -139,4 +139,5 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
             found = [scores.predict(t.as_py()) for t in texts]
             yield pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang", "score"])
 
-    return predict(F.col(text_col).cast("binary"))
+    # Else a filter on the result would predict every text a second time, in workers of its own.
+    return predict.asNondeterministic()(F.col(text_col).cast("binary"))

@@ -63,3 +63,13 @@ def test_stages_keep_columns_named_like_their_own(spark, folder):
         assert found.columns == wide.columns, name
         rows = found.select("doc_id", *names).collect()
         assert rows and all(set(r) == {r.doc_id} for r in rows), name
+
+
+def test_languages_are_predicted_once(spark, capsys):
+    """The pipeline filters by the predicted language and also names it."""
+    rows = [(i, t, lang) for i, (t, lang) in enumerate([("the cat and the dog", "en"), ("der Hund und die Katze", "de"), ("the dog", None), ("12", None)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = corpus_pipeline.known_language(spark, docs, "")
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert {r.doc_id: r.lang for r in found.collect()} == {0: "en", 1: "de", 2: "en"}
