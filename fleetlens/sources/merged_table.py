@@ -9,6 +9,8 @@ repeated.
 Replaced parts stay on disk, so readers that began earlier aren't disturbed; ``unused``
 names them for the clean-up of the storage. One merge at a time: the lists of two that
 run together are told apart, and the table then refuses to be read.
+
+``BucketedTable`` is for rows that are merged once and joined by their key many times.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlens.storage import cut_lineage, existing_table
 
@@ -49,6 +52,9 @@ class MergedTable:
         folders = [f"{self.path}/rows/run={run}/part={part}" for part, run in sorted(runs.items())]
         return self.spark.read.option("basePath", f"{self.path}/rows").parquet(*folders).drop("run", "part") if folders else None
 
+    def _read_for_join(self, runs: dict[int, str]) -> DataFrame | None:
+        return self._read(runs)
+
     def current(self) -> DataFrame | None:
         """The table, or None before the first merge."""
         return self._read(self._runs()[1])
@@ -57,8 +63,8 @@ class MergedTable:
         """The parts of the table that can hold the ``keys`` of some rows. Few keys open few
         parts. The table must have been merged into before."""
         runs = self._runs()[1]
-        wanted = {r["part"] for r in rows.select(F.pmod(F.xxhash64(keys), F.lit(self.parts)).alias("part")).distinct().collect()}
-        found = self._read({part: run for part, run in runs.items() if part in wanted})
+        wanted = {r["part"] for r in rows.select(self._part(keys).alias("part")).distinct().collect()}
+        found = self._read_for_join({part: run for part, run in runs.items() if part in wanted})
         return self._read(runs).limit(0) if found is None else found
 
     def unused(self) -> list[str]:
@@ -68,8 +74,8 @@ class MergedTable:
         named = set() if lists is None else {(r["part"], r["run"]) for r in lists.select("part", "run").distinct().collect()}
         return sorted(f"{self.path}/rows/run={run}/part={part}" for part, run in named - set(runs.items()))
 
-    def _part(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
+    def _part(self, key: Column | None = None) -> Column:
+        return F.pmod(F.xxhash64(self.key if key is None else key), F.lit(self.parts)).cast("int")
 
     def _write(self, folded: DataFrame) -> str:
         run = f"r{uuid.uuid4().hex}"
@@ -97,3 +103,48 @@ class MergedTable:
         entries = self.spark.createDataFrame([(part, run, self.parts) for part, run in runs.items()], "part int, run string, parts int")
         entries.coalesce(1).write.mode("append").parquet(f"{self.path}/merges/merge={last + 1}")
         return self._read(runs)
+
+
+class BucketedTable(MergedTable):
+    """A table of one merge, whose rows must hold each key once. Each part is a bucket of a
+    table in the session's catalog, so a join by the key leaves the stored rows where they are.
+
+    There are as many parts as a shuffle makes, or a multiple of that, so rows that were
+    just grouped by the key are written without another shuffle."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, parts: int = 64):
+        shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        super().__init__(spark, path, key, lambda rows: rows, parts=shuffled * -(-parts // shuffled))
+        self._written: tuple[int, dict[int, str]] = (0, {})
+
+    def _part(self, key: Column | None = None) -> Column:
+        return F.pmod(F.hash(self.key if key is None else key), F.lit(self.parts)).cast("int")
+
+    def _runs(self) -> tuple[int, dict[int, str]]:
+        # There is one merge at most, so what it wrote needs to be looked up only once.
+        if not self._written[1]:
+            self._written = super()._runs()
+        return self._written[0], dict(self._written[1])
+
+    def _name(self, run: str, schema: StructType) -> None:
+        """Enter the rows of a run in the catalog."""
+        columns = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in schema if c.name != "part")
+        place = f"{self.path}/rows/run={run}".replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE {run} ({columns}, part int) USING parquet PARTITIONED BY (part) "
+                       f"CLUSTERED BY (`{self.key}`) INTO {self.parts} BUCKETS LOCATION '{place}'")
+
+    def _write(self, folded: DataFrame) -> str:
+        run = f"r{uuid.uuid4().hex}"
+        self._name(run, folded.schema)
+        folded.withColumn("part", self._part()).write.insertInto(run)
+        return run
+
+    def _read_for_join(self, runs: dict[int, str]) -> DataFrame | None:
+        found = self._read(runs)
+        if found is None or runs != self._runs()[1]:
+            return found  # few parts are read alone
+        run = next(iter(runs.values()))
+        if not self.spark.catalog.tableExists(run):  # written by an earlier session
+            self._name(run, found.schema)
+            self.spark.catalog.recoverPartitions(run)
+        return self.spark.table(run).drop("part")

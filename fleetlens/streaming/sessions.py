@@ -8,8 +8,9 @@ reads them and runs each micro-batch through ``foreachBatch``:
    removed with an anti-join against the dedupe ledger, read only for the batch's
    date range; both sides are grouped alike, so the activities stay in place;
 2. what is left is joined with its booking. Bookings are reduced to the columns
-   that sessions need once for each export, and dealt over parts by their id, so
-   a small batch opens only a few of them;
+   that sessions need once for each export, and stored in buckets by their id: a
+   small batch opens only a few of them, and a large one reads them in place,
+   without shuffling them again;
 3. the batch's new keys are written to the ledger, and the rows that pass
    the remaining rules (energy, plate, van, city) to the session table;
 4. per-date counts of the new sessions are written as daily deltas.
@@ -34,11 +35,11 @@ from pyspark.sql.types import StructType
 from fleetlens.config import DEFAULT, FleetConfig
 from fleetlens.functions import columns as C
 from fleetlens.plans import facts
-from fleetlens.sources.merged_table import MergedTable
+from fleetlens.sources.merged_table import BucketedTable
 from fleetlens.sources.tables import Feeds
 from fleetlens.storage import existing_table, files_mark
 
-#: Parts that bookings are dealt over.
+#: Parts that bookings are dealt over, at least.
 BOOKING_PARTS = 64
 DAILY_STREAM_COUNTS = ["d_sessions", "delay", "t15", "t30", "on_time", "subscriber", "adhoc"]
 
@@ -77,17 +78,17 @@ def _daily_counts(sessions: DataFrame, cfg: FleetConfig) -> DataFrame:
     )
 
 
-def prepared_bookings(bookings: DataFrame, paths: SessionStreamPaths, cfg: FleetConfig = DEFAULT) -> MergedTable:
+def prepared_bookings(bookings: DataFrame, paths: SessionStreamPaths, cfg: FleetConfig = DEFAULT) -> BucketedTable:
     """The session columns of an export of bookings, by booking id. They are kept beside the
     output and made anew only when the export's files have changed."""
     mark = files_mark(bookings) or uuid.uuid4().hex
-    table = MergedTable(bookings.sparkSession, f"{paths.root}/bookings-{mark}", "b_uid", lambda rows: rows, parts=BOOKING_PARTS)
+    table = BucketedTable(bookings.sparkSession, f"{paths.root}/bookings-{mark}", "b_uid", parts=BOOKING_PARTS)
     if table.current() is None:  # the only merge, of rows that hold each booking once
         table.merge(facts.booking_dim(bookings, cfg).filter(F.col("city").isNotNull()))
     return table
 
 
-def process_batch(batch: DataFrame, batch_id: int, static: Feeds, bookings: MergedTable, paths: SessionStreamPaths,
+def process_batch(batch: DataFrame, batch_id: int, static: Feeds, bookings: BucketedTable, paths: SessionStreamPaths,
                   cfg: FleetConfig = DEFAULT) -> None:
     """Apply one micro-batch of shift activities (see module docstring). ``bookings``: see ``prepared_bookings``."""
     spark = batch.sparkSession

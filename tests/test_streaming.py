@@ -102,3 +102,25 @@ def test_claimed_activities_do_not_meet_bookings_again(spark, tmp_path, monkeypa
     for batch_id in range(2):  # the same export lands twice
         session_stream.process_batch(feeds.shifts, batch_id, feeds, bookings, paths)
     assert met == [3, 0] and session_stream.session_table(spark, paths.root).count() == 3
+
+
+def test_stored_bookings_are_joined_in_place(spark, tmp_path, capsys):
+    bookings = read_table(spark, data_root("sf0.001"), "bookings")
+    paths = session_stream.SessionStreamPaths(str(tmp_path / "it's out"))
+    table = session_stream.prepared_bookings(bookings, paths)
+    want = {r.b_uid for r in table.current().collect()}
+    bookings.select(F.col("uid").alias("booking_uid")).distinct().write.parquet(str(tmp_path / "keys"))
+    keys = spark.read.parquet(str(tmp_path / "keys"))
+
+    def joined():
+        return facts.with_booking_columns(keys.hint("merge"), session_stream.prepared_bookings(bookings, paths).holding(F.col("booking_uid"), keys))
+
+    capsys.readouterr()
+    joined().explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == 1  # only the keys move
+    assert {r.booking_uid for r in joined().collect()} == want and len(want) > 500
+    # The catalog of a new session knows nothing of the stored rows, which are found all the same.
+    for folder in tmp_path.glob("*/bookings-*/rows/run=*"):
+        spark.sql(f"DROP TABLE {folder.name.removeprefix('run=')}")
+    assert {r.booking_uid for r in joined().collect()} == want
