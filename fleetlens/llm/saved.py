@@ -24,10 +24,11 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, *by: str) -> DataFrame:
     """Like ``saved``, as a Parquet table: smaller for rows with long lists of numbers, and
-    later steps read only the columns that they use."""
+    later steps read only the columns that they use, and of the columns ``by`` only the values."""
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
+    # With its schema, as a table without rows has no files when it is partitioned.
+    return spark.read.schema(df.schema).parquet(path)

@@ -83,3 +83,15 @@ def test_vectors_are_sent_once(spark):
     rows = spark.createDataFrame([(i, 1, i % 5, 1, x, i % 7) for i, x in enumerate(v.tolist())], "id long, copies long, label long, n int, v array<double>, home int")
     sent = vector_dedup.in_cells(rows, vector_dedup.Quantiser.fit(v / np.linalg.norm(v, axis=1, keepdims=True), 7, 1), 0.93)
     assert sent.count() == 3000
+
+
+def test_large_labels_are_sent_once(spark, monkeypatch):
+    """A label of many cells, most of which its vectors search."""
+    v = np.random.default_rng(5).normal(size=(3000, 32))
+    rows = spark.createDataFrame([(i, 1, 1, x) for i, x in enumerate(v.tolist())], "id long, copies long, label long, v array<double>")
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    quantiser = vector_dedup.Quantiser.fit(unit, 7, 1)
+    home = spark.createDataFrame(list(enumerate(quantiser.home(unit).tolist())), "id long, home int")
+    monkeypatch.setattr(vector_dedup, "CELL_VECTORS", 100)
+    sent = vector_dedup.in_cells(rows.join(home, "id"), quantiser, 0.93)
+    assert sent.count() == 3000 and sent.select("cell").distinct().count() == 30
